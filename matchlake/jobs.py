@@ -11,18 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators.lookup import materialize
+from matchlake import schemas
 from matchlake.plans import (
     audits,
+    cleaning,
     dashboards,
     dimensions,
     event_analytics,
     facts,
+    incremental,
     match_analytics,
+    ratings,
     reporting,
     sketches,
+    validation,
+    warehouse,
 )
 from matchlake.plans.model import FeedModel
-from matchlake.sources import feeds
+from matchlake.session import fresh_path, work_path
+from matchlake.sources import feeds, lake
 
 
 def _matches(spark: SparkSession, root: str) -> DataFrame:
@@ -273,6 +280,118 @@ def approx_heavy_hitter_players(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_heavy_hitter_players(_events(spark, root))
 
 
+# Cleaning and validation ------------------------------------------------
+
+
+def column_upper_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Upper median, values and gaps of each numeric passenger column."""
+    return cleaning.column_upper_medians(feeds.read_passengers(spark, root))
+
+
+def clean_passenger_list(spark: SparkSession, root: str) -> DataFrame:
+    """Six numeric passenger columns with gaps filled, written as Parquet and read back."""
+    out = fresh_path(spark, "clean_passenger_list")
+    return cleaning.clean_passenger_list(feeds.read_passengers(spark, root), out)
+
+
+def validate_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Rule counts of the match feed; failing rows quarantined, the rest passed on."""
+    base = fresh_path(spark, "validate_matches")
+    return validation.validate_matches(_matches(spark, root), f"{base}/quarantine", f"{base}/accepted")
+
+
+def validate_match_events(spark: SparkSession, root: str) -> DataFrame:
+    """Rule counts of the event feed; failing rows quarantined, the rest landed."""
+    base = fresh_path(spark, "validate_match_events")
+    return validation.validate_match_events(
+        _matches(spark, root), _events(spark, root), f"{base}/quarantine", f"{base}/accepted"
+    )
+
+
+# Team graph and ratings ---------------------------------------------------
+
+
+def team_connected_groups(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_connected_groups(_matches(spark, root))
+
+
+def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_elo_ratings(_matches(spark, root))
+
+
+# Warehouse builds ---------------------------------------------------------
+
+
+def model_dimensions_and_event_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five dimensions and the range-partitioned event fact."""
+    return warehouse.model_dimensions_and_event_fact(spark, root)
+
+
+def event_fact_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Partitions of the event fact written in match_id ranges."""
+    return warehouse.event_fact_partitions(spark, root)
+
+
+def build_match_models(spark: SparkSession, root: str) -> DataFrame:
+    """Write match_dim and match_fact from the written dimensions."""
+    return warehouse.match_models(spark, root)
+
+
+def build_player_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write player_aggregated_fact from the written event fact and player dimension."""
+    return warehouse.player_fact(spark, root)
+
+
+def build_reporting_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Store event_fact_reporting and define the match_fact_reporting view."""
+    return warehouse.reporting_layer(spark, root)
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all eleven warehouse outputs in dependency order."""
+    return warehouse.refresh_warehouse(spark, root)
+
+
+# Landing, export and incremental merges -----------------------------------
+
+
+def ingest_feeds_to_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Land the three feeds as conformed, tagged Parquet datasets."""
+    lake_root = work_path(spark, "lake", warehouse.database_for(root))
+    return lake.land_feeds(
+        feeds.read_competitions(spark, root), _matches(spark, root), _events(spark, root), lake_root
+    )
+
+
+def export_matches_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The match feed written as CSV with a header and read back."""
+    out = fresh_path(spark, "matches_csv")
+    lake.export_csv(_matches(spark, root).select(*schemas.MATCH_FEED_COLUMNS), out)
+    schema = schemas.MATCHES.__class__([schemas.MATCHES[c] for c in schemas.MATCH_FEED_COLUMNS])
+    return lake.read_csv(spark, out, schema)
+
+
+UPSERT_PERIOD = "quarter"
+MERGE_PERIOD = "quarter"
+
+
+def upsert_matches_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Match deliveries merged quarter by quarter of last_updated into a current table."""
+    matches = _matches(spark, root)
+    table = lake.VersionedTable(spark, fresh_path(spark, "matches_latest"))
+    keys = incremental.batch_keys(matches, "last_updated", UPSERT_PERIOD)
+    batches = ((k, matches.where(incremental.in_batch("last_updated", UPSERT_PERIOD, k))) for k in keys)
+    return incremental.upsert_matches(table, batches)
+
+
+def merge_event_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Event batches by quarter of ingested_at merged in load order into the event fact."""
+    model = FeedModel(spark, root)
+    return incremental.merge_event_batches(
+        spark, model.events, model.teams, fresh_path(spark, "event_fact_incremental"), MERGE_PERIOD
+    )
+
+
 __all__ = sorted(
     name
     for name, value in dict(globals()).items()

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.session import ensure_checkpoint_dir
+
 MAX_ROUNDS = 200
 
 
@@ -32,6 +34,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``vertices`` has one column ``vertex``; ``edges`` has ``src`` and ``dst``.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = vertices.select("vertex").distinct().withColumn("label", F.col("vertex"))
     labels = labels.checkpoint(eager=True)
