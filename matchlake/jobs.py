@@ -21,6 +21,7 @@ from matchlake.plans import (
     facts,
     incremental,
     match_analytics,
+    models,
     ratings,
     reporting,
     sketches,
@@ -319,6 +320,24 @@ def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.team_elo_ratings(_matches(spark, root))
 
 
+# Learned models -----------------------------------------------------------
+
+
+def expected_goals_model(spark: SparkSession, root: str) -> DataFrame:
+    """Expected against actual goals per team from a shot model."""
+    return models.expected_goals_model(_events(spark, root))
+
+
+def passenger_survival_model(spark: SparkSession, root: str) -> DataFrame:
+    """Survival probability of held-out passengers."""
+    return models.passenger_survival_model(feeds.read_passengers(spark, root))
+
+
+def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Home win, draw and away win probabilities of every rated match."""
+    return models.match_outcome_model(_matches(spark, root), _events(spark, root))
+
+
 # Warehouse builds ---------------------------------------------------------
 
 

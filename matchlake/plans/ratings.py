@@ -55,7 +55,8 @@ def _with_components(m: DataFrame) -> DataFrame:
 REPLAY_SCHEMA = (
     "match_id bigint, home_team string, away_team string, home_before double, away_before double, "
     "home_after double, away_after double, home_played bigint, away_played bigint, "
-    "home_points_before double, away_points_before double, home_gd_before double, away_gd_before double"
+    "home_points_before double, away_points_before double, home_gd_before double, away_gd_before double, "
+    "home_shots_before double, away_shots_before double"
 )
 
 
@@ -67,6 +68,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     played: dict[str, int] = {}
     pts: dict[str, float] = {}
     gd: dict[str, float] = {}
+    shots: dict[str, float] = {}
     rows = []
     for r in pdf.itertuples(index=False):
         h, a = r.home_team, r.away_team
@@ -76,6 +78,10 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         mean_pts_a = pts.get(a, 0.0) / pa if pa else 0.0
         mean_gd_h = gd.get(h, 0.0) / ph if ph else 0.0
         mean_gd_a = gd.get(a, 0.0) / pa if pa else 0.0
+        mean_sh_h = shots.get(h, 0.0) / ph if ph else 0.0
+        mean_sh_a = shots.get(a, 0.0) / pa if pa else 0.0
+        shots[h] = shots.get(h, 0.0) + float(r.home_shots)
+        shots[a] = shots.get(a, 0.0) + float(r.away_shots)
         expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / 400.0))
         hs, as_ = int(r.home_score), int(r.away_score)
         score = 1.0 if hs > as_ else 0.5 if hs == as_ else 0.0
@@ -87,15 +93,29 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         gd[h] = gd.get(h, 0.0) + hs - as_
         gd[a] = gd.get(a, 0.0) + as_ - hs
         rows.append(
-            (r.match_id, h, a, rh, ra, rating[h], rating[a], ph, pa, mean_pts_h, mean_pts_a, mean_gd_h, mean_gd_a)
+            (
+                r.match_id, h, a, rh, ra, rating[h], rating[a], ph, pa,
+                mean_pts_h, mean_pts_a, mean_gd_h, mean_gd_a, mean_sh_h, mean_sh_a,
+            )
         )
     return pd.DataFrame(rows, columns=[c.split()[0] for c in REPLAY_SCHEMA.split(", ")])
 
 
-def replay_matches(matches: DataFrame) -> DataFrame:
-    """Per rated match: both teams' ratings and form before and after it."""
-    m = _with_components(rated_matches(matches))
-    return m.groupBy("component").applyInPandas(_replay, REPLAY_SCHEMA)
+def replay_matches(matches: DataFrame, shots: DataFrame | None = None) -> DataFrame:
+    """Per rated match: both teams' ratings and form before and after it.
+
+    ``shots`` optionally gives (match_id, team, shots) from the event feed so
+    that the replay also tracks each team's mean shots in earlier matches.
+    """
+    m = rated_matches(matches)
+    if shots is None:
+        m = m.withColumn("home_shots", F.lit(0)).withColumn("away_shots", F.lit(0))
+    else:
+        hs = shots.select("match_id", F.col("team").alias("home_team"), F.col("shots").alias("home_shots"))
+        as_ = shots.select("match_id", F.col("team").alias("away_team"), F.col("shots").alias("away_shots"))
+        m = m.join(hs, ["match_id", "home_team"], "left").join(as_, ["match_id", "away_team"], "left")
+        m = m.fillna(0, ["home_shots", "away_shots"])
+    return _with_components(m).groupBy("component").applyInPandas(_replay, REPLAY_SCHEMA)
 
 
 def team_elo_ratings(matches: DataFrame) -> DataFrame:
