@@ -18,9 +18,13 @@ from matchlake.sources.feeds import conform_events, feed_events
 SEASON = ["competition_id", "season_id"]
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Distinct feed events with the ``'NA'`` mark read as null."""
-    return feed_events(conform_events(events))
+def distinct_events(events: DataFrame, absent_as_null: bool = False) -> DataFrame:
+    """Distinct feed events; with ``absent_as_null`` the ``'NA'`` mark is read as null first.
+
+    Rows that differ only in holding ``'NA'`` or null are one event when the
+    mark is read as null, and two otherwise.
+    """
+    return feed_events(conform_events(events) if absent_as_null else events)
 
 
 def is_type(name: str):
@@ -41,7 +45,7 @@ def is_red():
 
 def team_match_stats(events: DataFrame) -> DataFrame:
     """Per match and acting team: events, passes, shots, goals, fouls, cards, possessions."""
-    ev = distinct_events(events)
+    ev = distinct_events(events, absent_as_null=True)
     stats = ev.groupBy("match_id", "team").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(is_type("Pass")).alias("passes"),
@@ -214,7 +218,7 @@ def referee_discipline(matches: DataFrame, events: DataFrame) -> DataFrame:
     """Fouls and cards per referee, and cards per match."""
     refs = latest_deliveries(matches).where(F.col("referee").isNotNull()).select("match_id", "referee")
     per_ref = refs.groupBy("referee").agg(F.count(F.lit(1)).alias("matches"))
-    ev = distinct_events(events).join(refs, "match_id", "inner")
+    ev = distinct_events(events, absent_as_null=True).join(refs, "match_id", "inner")
     cards = ev.groupBy("referee").agg(
         F.count_if(is_type("Foul Committed")).alias("fouls"),
         F.count_if(is_yellow()).alias("yellow_cards"),

@@ -69,14 +69,16 @@ def _run(query_df: DataFrame, mode: str, sink, checkpoint_dir: str, name: str) -
         raise RuntimeError(str(q.exception()))
 
 
-def distinct_event_stream(stream: DataFrame) -> DataFrame:
-    """The stream with ``'NA'`` read as null and every distinct feed event once."""
-    return conform_events(stream).dropDuplicates(schemas.EVENT_FEED_COLUMNS)
+def distinct_event_stream(stream: DataFrame, absent_as_null: bool) -> DataFrame:
+    """Every distinct feed event once; optionally with ``'NA'`` read as null first."""
+    stream = conform_events(stream) if absent_as_null else stream
+    return stream.dropDuplicates(schemas.EVENT_FEED_COLUMNS)
 
 
 def stream_player_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str) -> DataFrame:
     """Running per-player counts of distinct events; returns the table after the stream."""
-    ev = distinct_event_stream(read_event_stream(spark, source_dir)).where(F.col("player_id").isNotNull())
+    ev = distinct_event_stream(read_event_stream(spark, source_dir), absent_as_null=True)
+    ev = ev.where(F.col("player_id").isNotNull())
     counts = ev.groupBy(F.col("player_id").cast("bigint").alias("player_id")).agg(
         F.min("player").alias("player"),
         F.count(F.lit(1)).alias("events"),
@@ -93,7 +95,7 @@ def stream_player_counts(spark: SparkSession, source_dir: str, checkpoint_dir: s
 
 def stream_live_scores(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str) -> DataFrame:
     """Running goals per match and acting team; returns the final tallies."""
-    ev = distinct_event_stream(read_event_stream(spark, source_dir))
+    ev = distinct_event_stream(read_event_stream(spark, source_dir), absent_as_null=False)
     goal = F.col("shot_outcome") == "Goal"
     tallies = ev.groupBy("match_id", "team").agg(
         F.count_if(goal).alias("goals"),
