@@ -104,12 +104,13 @@ def land_feeds(
     return spark.createDataFrame(rows, "dataset string, rows bigint, na_replaced bigint")
 
 
+# Quotes are doubled inside quoted fields; leading and trailing spaces are kept;
+# null is an empty field and the empty text is written as a quoted "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -118,9 +119,23 @@ CSV_OPTIONS = {
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header; spaces, quotes and commas survive, null is empty."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
+
+
+# Placeholder the reader gives a quoted empty field, so that it is told apart from
+# an empty (null) field and turned back into the empty text.
+_EMPTY_MARK = "\u0001"
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV folder written by ``export_csv`` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", mode="FAILFAST").csv(path)
+    df = spark.read.schema(schema).options(
+        **CSV_OPTIONS, emptyValue=_EMPTY_MARK, multiLine="true", mode="FAILFAST"
+    ).csv(path)
+    text = {f.name for f in schema.fields if f.dataType.typeName() == "string"}
+    return df.select(
+        *[
+            F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
+            for c in df.columns
+        ]
+    )
