@@ -1,5 +1,8 @@
 """Streaming jobs: a feed arriving in two parts, with a stop and restart between them."""
 
+import os
+import shutil
+import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -11,8 +14,14 @@ from matchlake.streaming import feeds as streams
 
 
 def _stage(events, path, parts):
+    """Write ``events`` as a few ingested_at-ordered files and add them to the folder ``path``."""
+    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ordered = events.repartitionByRange(parts, "ingested_at").sortWithinPartitions("ingested_at")
-    ordered.write.parquet(path)
+    ordered.write.mode("overwrite").parquet(f"{staging}/files")
+    os.makedirs(path, exist_ok=True)
+    for name in sorted(os.listdir(f"{staging}/files")):
+        if name.endswith(".parquet"):
+            shutil.copy(f"{staging}/files/{name}", f"{path}/{os.path.basename(staging)}-{name}")
 
 
 def test_player_counts_survive_restart(spark, small_lake, scratch):
@@ -21,10 +30,10 @@ def test_player_counts_survive_restart(spark, small_lake, scratch):
     early = events.where(F.unix_micros(F.col("ingested_at").cast("timestamp")) <= cut)
     late = events.where(F.unix_micros(F.col("ingested_at").cast("timestamp")) > cut)
     src, ckpt, table = f"{scratch}/src", f"{scratch}/ckpt", f"{scratch}/table"
-    _stage(early, f"{src}/a", 3)
+    _stage(early, src, 3)
     streams.stream_player_counts(spark, src, ckpt, table)
     # Restart on the same checkpoint after more files arrived, repeating one early file's rows too.
-    _stage(late.unionByName(early.limit(50)), f"{src}/b", 3)
+    _stage(late.unionByName(early.limit(50)), src, 3)
     got = streams.stream_player_counts(spark, src, ckpt, table)
     ev = distinct_events(events, absent_as_null=True).where("player_id is not null")
     want = ev.groupBy(F.col("player_id").cast("bigint").alias("player_id")).agg(
