@@ -127,20 +127,60 @@ def ingest_rate_windows(spark: SparkSession, source_dir: str, checkpoint_dir: st
     return table.read()
 
 
+LANDING_INTERVAL = 100
+
+
+def merge_landed_events(spark: SparkSession, path: str, updates: DataFrame) -> None:
+    """Merge (event, earliest load time) rows into the landed folder, one match range at a time.
+
+    The landed folder is partitioned by match_id range; only the partitions
+    the micro-batch touches are read, merged (earliest load time wins) and
+    rewritten with dynamic partition overwrite. Merging is idempotent, so a
+    re-executed micro-batch leaves the same rows.
+    """
+    from matchlake.plans.warehouse import BUCKET_COLUMN, RANGE_END, RANGE_START, range_bucket
+    from matchlake.session import ensure_checkpoint_dir
+
+    bucket = range_bucket("match_id", RANGE_START, RANGE_END, LANDING_INTERVAL)
+    batch = updates.withColumn(BUCKET_COLUMN, bucket)
+    touched = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
+    rows = batch
+    try:
+        current = spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        current = None
+    if current is not None:
+        ids = [b for b in touched if b is not None]
+        cond = F.col(BUCKET_COLUMN).isin(ids)
+        if None in touched:
+            cond = cond | F.col(BUCKET_COLUMN).isNull()
+        rows = current.where(cond).select(*batch.columns).unionByName(batch)
+    merged = rows.groupBy(*schemas.EVENT_FEED_COLUMNS, "source", BUCKET_COLUMN).agg(
+        F.min("ingested_at").alias("ingested_at")
+    )
+    ensure_checkpoint_dir(spark)
+    cached = merged.persist()
+    merged = cached.checkpoint(eager=True)
+    cached.unpersist()
+    (
+        merged.repartition(BUCKET_COLUMN)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COLUMN)
+        .parquet(path)
+    )
+
+
 def stream_events_to_lake(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str) -> DataFrame:
-    """Each distinct event landed once with its earliest load time."""
+    """Each distinct event landed once with its earliest load time, in match-range partitions."""
     ev = conform_events(read_event_stream(spark, source_dir))
     landed = ev.groupBy(*schemas.EVENT_FEED_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
     landed = landed.select(*schemas.EVENT_FEED_COLUMNS, F.lit("match_events").alias("source"), "ingested_at")
-    table = VersionedTable(spark, table_dir)
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        previous = [v for v, _, _ in table.commits() if v < version]
-        current = table.read(previous[-1]) if previous else None
-        both = updates if current is None else current.unionByName(updates)
-        merged = both.groupBy(*schemas.EVENT_FEED_COLUMNS, "source").agg(F.min("ingested_at").alias("ingested_at"))
-        table.commit(merged.select(*schemas.MATCH_EVENTS.fieldNames()), version, f"batch-{batch_id}")
+        merge_landed_events(spark, table_dir, updates)
 
     _run(landed, "update", sink, checkpoint_dir, "events_to_lake")
-    return table.read()
+    return spark.read.parquet(table_dir).select(*schemas.MATCH_EVENTS.fieldNames())
