@@ -1,9 +1,13 @@
 """Keep one row per key by an explicit, total order.
 
 Ties on the key are broken on every remaining column, so the survivor never
-depends on input order or partitioning. Spark plans ``row_number() == 1`` as a
-partial window group limit before the shuffle, so repeats are thinned out
-map-side and only one candidate per key and partition crosses the network.
+depends on input order or partitioning. By default Spark plans
+``row_number() == 1`` with a partial window group limit before the shuffle,
+so repeats of a key are thinned out map-side and only one candidate per key
+and task crosses the network; that keeps a key holding a large share of the
+rows from flooding one task. For keys that are hashes with a handful of rows
+each, that map-side sort buys nothing, and ``prethin=False`` shuffles on the
+key first and sorts only once, on the reduce side.
 """
 
 from __future__ import annotations
@@ -20,16 +24,20 @@ def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], prethin: bool = True
+) -> DataFrame:
     """The first row of every key under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
+    if not prethin:
+        df = df.repartition(*keys)
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
-def smallest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def smallest_per_key(df: DataFrame, keys: Sequence[str], prethin: bool = True) -> DataFrame:
     """Per key, the row smallest on the remaining columns in order, ascending, nulls last."""
     rest = [c for c in df.columns if c not in keys]
-    return first_per_key(df, keys, ascending_nulls_last(rest))
+    return first_per_key(df, keys, ascending_nulls_last(rest), prethin)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -60,8 +60,12 @@ def event_candidates(events: DataFrame, teams: Dimension) -> DataFrame:
 
 
 def event_fact(events: DataFrame, teams: Dimension) -> DataFrame:
-    """One row per event key: of rows sharing it, the smallest on the output columns."""
-    return smallest_per_key(event_candidates(events, teams), ["event_id"])
+    """One row per event key: of rows sharing it, the smallest on the output columns.
+
+    Event keys are MD5 hashes held by one to a few candidate rows, so the
+    rows are shuffled on the key and sorted once on the reduce side.
+    """
+    return smallest_per_key(event_candidates(events, teams), ["event_id"], prethin=False)
 
 
 def match_dim(matches: DataFrame) -> DataFrame:

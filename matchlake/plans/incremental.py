@@ -94,7 +94,7 @@ def merge_event_batch(
         rows = current.unionByName(batch)
     else:
         rows = batch
-    merged = smallest_per_key(rows.drop(BUCKET_COLUMN), ["event_id"]).withColumn(
+    merged = smallest_per_key(rows.drop(BUCKET_COLUMN), ["event_id"], prethin=False).withColumn(
         BUCKET_COLUMN, range_bucket("match_id", start, end, interval)
     )
     ensure_checkpoint_dir(spark)
