@@ -85,28 +85,39 @@ def player_match_stats(events: DataFrame) -> DataFrame:
     )
 
 
-def _mode(ev: DataFrame, keys: list[str], col: str) -> DataFrame:
-    """Per key, the most frequent value of ``col``; ties go to the smallest text."""
-    counted = ev.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("__n"))
-    return counted.groupBy(*keys).agg(
-        F.min_by(col, F.struct((-F.col("__n")).alias("n"), F.col(col).alias("v"))).alias(col)
+def _mode(counted: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Per key, the value of ``col`` with the largest count ``n``; ties go to the smallest text."""
+    per_value = counted.groupBy(*keys, col).agg(F.sum("n").alias("n"))
+    return per_value.groupBy(*keys).agg(
+        F.min_by(col, F.struct((-F.col("n")).alias("n"), F.col(col).alias("v"))).alias(col)
     )
 
 
 def possession_summary(events: DataFrame) -> DataFrame:
-    """One row per possession sequence of a match."""
-    ev = distinct_events(events)
+    """One row per possession sequence of a match.
+
+    The distinct events are aggregated once, per possession and (owning
+    team, play pattern); the totals and both most frequent values are then
+    read off that small table.
+    """
     keys = ["match_id", "possession"]
-    base = ev.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("events"),
+    fine = distinct_events(events).groupBy(*keys, "possession_team", "play_pattern").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(is_type("Pass")).alias("passes"),
         F.min("minute").alias("start_minute"),
         F.max("minute").alias("end_minute"),
         F.max(is_type("Shot")).alias("has_shot"),
     )
-    team = _mode(ev, keys, "possession_team")
-    pattern = _mode(ev, keys, "play_pattern")
-    joined = base.join(team, keys, "left").join(pattern, keys, "left")
+    base = fine.groupBy(*keys).agg(
+        F.sum("n").alias("events"),
+        F.sum("passes").alias("passes"),
+        F.min("start_minute").alias("start_minute"),
+        F.max("end_minute").alias("end_minute"),
+        F.max("has_shot").alias("has_shot"),
+    )
+    joined = base.join(_mode(fine, keys, "possession_team"), keys, "left").join(
+        _mode(fine, keys, "play_pattern"), keys, "left"
+    )
     return joined.select(
         *keys,
         "possession_team",
