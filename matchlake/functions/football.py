@@ -17,17 +17,19 @@ def first_coordinate(location: Column) -> Column:
     return F.get(location, 0)
 
 
-def pitch_zone(location: Column) -> Column:
+def pitch_zone(location: Column, unknown: str = "Defense") -> Column:
     """``Attack`` from x = 80, ``Midfield`` from x = 40, otherwise ``Defense``.
 
-    A missing location, an empty array, a null x and NaN all fall to ``Defense``.
+    A missing location, an empty array, a null x and NaN get ``unknown``,
+    which is ``Defense`` unless another label is asked for.
     """
     x = first_coordinate(location)
     valid = x.isNotNull() & ~F.isnan(x)
     return (
         F.when(valid & (x >= ATTACK_FROM), F.lit("Attack"))
         .when(valid & (x >= MIDFIELD_FROM), F.lit("Midfield"))
-        .otherwise(F.lit("Defense"))
+        .when(valid, F.lit("Defense"))
+        .otherwise(F.lit(unknown))
     )
 
 
@@ -36,15 +38,27 @@ def goals_scored(home: Column, away: Column) -> Column:
     return home + away
 
 
-def penalties_status(stage: Column, goals: Column) -> Column:
+def penalties_status(
+    stage: Column, goals: Column, home: Column | None = None, away: Column | None = None, rule: str = "goalless"
+) -> Column:
     """Penalty flag of a match.
 
-    Group matches cannot go to penalties; a goalless knockout match is taken
-    to be settled on penalties; everything else, a null stage included, is not.
+    Group matches cannot go to penalties. Under the default ``goalless`` rule
+    only a goalless knockout match is taken to be settled on penalties; under
+    ``rule="level"`` every level knockout match is (pass both scores). Every
+    other match, a null stage included, is not.
     """
+    if rule == "level":
+        if home is None or away is None:
+            raise ValueError("rule='level' needs both scores")
+        decided = home == away
+    elif rule == "goalless":
+        decided = goals == F.lit(0)
+    else:
+        raise ValueError(f"unknown penalty rule {rule!r}")
     return (
         F.when(stage == F.lit(GROUP_STAGE), F.lit("No_Penalties_Allowed"))
-        .when(goals == F.lit(0), F.lit("Penalties_Finished"))
+        .when(decided, F.lit("Penalties_Finished"))
         .otherwise(F.lit("No_Penalties_Finished"))
     )
 

@@ -23,14 +23,23 @@ def team_ids_from_events(events: DataFrame) -> DataFrame:
     )
 
 
-def team_dim(matches: DataFrame, team_ids: DataFrame) -> DataFrame:
+def _members(matches: DataFrame, home: str, away: str, alias: str, sides: str) -> DataFrame:
+    if sides == "home":
+        return matches.select(F.col(home).alias(alias))
+    if sides == "both":
+        return matches.select(F.explode(F.array(home, away)).alias(alias))
+    raise ValueError(f"sides must be 'home' or 'both', not {sides!r}")
+
+
+def team_dim(matches: DataFrame, team_ids: DataFrame, sides: str = "home") -> DataFrame:
     """Home teams with their provider ids; teams the events never identify get filler ids.
 
     ``team_ids`` is ``team_ids_from_events``. A team with two stated ids gets
     two rows. Filler ids continue after the largest stated id of any member
-    (0 if none), in name order.
+    (0 if none), in name order. ``sides="both"`` also admits teams seen only
+    away.
     """
-    members = matches.select(F.col("home_team").alias("team")).distinct()
+    members = _members(matches, "home_team", "away_team", "team", sides).distinct()
     known = members.join(team_ids, "team", "inner").select(
         F.col("team_id").cast("int").alias("team_id"), "team"
     )
@@ -52,10 +61,13 @@ def referee_dim(matches: DataFrame) -> DataFrame:
     return name_ordered_ids(matches, "referee", "referee_id").select("referee_id", "referee")
 
 
-def manager_dim(matches: DataFrame) -> DataFrame:
-    """Every distinct home manager text, never split, numbered in name order."""
-    homes = matches.select(F.col("home_managers").alias("manager"))
-    return name_ordered_ids(homes, "manager", "manager_id").select("manager", "manager_id")
+def manager_dim(matches: DataFrame, sides: str = "home") -> DataFrame:
+    """Every distinct home manager text, never split, numbered in name order.
+
+    ``sides="both"`` also admits managers seen only away.
+    """
+    texts = _members(matches, "home_managers", "away_managers", "manager", sides)
+    return name_ordered_ids(texts, "manager", "manager_id").select("manager", "manager_id")
 
 
 def player_dim(events: DataFrame) -> DataFrame:

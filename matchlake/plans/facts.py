@@ -13,10 +13,6 @@ from matchlake.operators.dedupe import latest_deliveries, smallest_per_key
 from matchlake.operators.lookup import Dimension, lookup_ids
 from matchlake.sources.feeds import conform_events
 
-# Columns that make up the event key, in key order (the minute is not part of it).
-EVENT_KEY_PARTS = ["player_id", "match_id", "team_id", "type", "timestamp"]
-
-
 def event_candidates(events: DataFrame, teams: Dimension) -> DataFrame:
     """Player events shaped as event_fact rows, before deduplication on the key.
 
@@ -28,6 +24,7 @@ def event_candidates(events: DataFrame, teams: Dimension) -> DataFrame:
     ev = lookup_ids(ev, teams, "team", "team", "team_id", "team_id")
     ev = lookup_ids(ev, teams, "possession_team", "team", "team_id", "possession_team_id")
     player_id = F.col("player_id").try_cast("bigint")
+    # The key is player, match, looked-up team, type and clock text; the minute is not part of it.
     return ev.select(
         hash_key(
             player_id, F.col("match_id"), F.col("team_id"), F.col("type"), F.col("timestamp")

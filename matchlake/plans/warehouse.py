@@ -65,6 +65,13 @@ def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(f"`{database}`.`{name}`")
 
 
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run ``sql`` with each keyword frame registered as a temporary view of that name."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def range_bucket(col: str, start: int, end: int, interval: int) -> F.Column:
     """Bucket of a half-open id range; null (the overflow partition) outside [start, end)."""
     c = F.col(col).cast("bigint")

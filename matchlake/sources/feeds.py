@@ -75,6 +75,32 @@ def tag_source(df: DataFrame, tag: str) -> DataFrame:
     return df.withColumn("source", F.lit(tag))
 
 
+def matches_of_season(matches: DataFrame, competition_id: int, season_id: int) -> DataFrame:
+    """The match feed rows of one competition season (filter pushed to the scan)."""
+    return matches.where(
+        (F.col("competition_id") == F.lit(competition_id)) & (F.col("season_id") == F.lit(season_id))
+    )
+
+
+def events_of_matches(events: DataFrame, matches: DataFrame) -> DataFrame:
+    """Event rows whose match is among ``matches``; each event row is kept once."""
+    return events.join(matches.select("match_id").distinct(), "match_id", "left_semi")
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping repeats; a column one frame lacks is null there.
+
+    Files whose column types disagree should each be read with the declared
+    schema first (``read_parquet``), so that the union has one type per column.
+    """
+    if not frames:
+        raise ValueError("union_by_name needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def feed_events(events: DataFrame) -> DataFrame:
     """Distinct events over the 27 feed columns: repeats and re-deliveries count once."""
     return events.select(*schemas.EVENT_FEED_COLUMNS).distinct()

@@ -86,3 +86,17 @@ def test_rolling_form_matches_a_python_window(spark):
     pts = [3 if r[7] > r[8] else 1 if r[7] == r[8] else 0 for r in ordered]
     want = {r[0]: (sum(pts[max(0, k - 4): k + 1]), min(k + 1, 5)) for k, r in enumerate(ordered)}
     assert {r["match_id"]: (r["form_points"], r["window_matches"]) for r in got} == want
+
+
+def test_options_for_level_knockouts_and_both_sides(spark):
+    from matchlake.functions.football import pitch_zone
+    from matchlake.plans import dimensions
+
+    df = spark.createDataFrame([("Final", 1, 1), ("Final", 0, 0), ("Group Stage", 1, 1)], "stage string, h int, a int")
+    level = penalties_status(F.col("stage"), F.col("h") + F.col("a"), F.col("h"), F.col("a"), rule="level")
+    assert [r[0] for r in df.select(level).collect()] == ["Penalties_Finished", "Penalties_Finished", "No_Penalties_Allowed"]
+    m = matches_df(spark, [match_row(home_team="A", away_team="B", home_managers="MA", away_managers="MB")])
+    assert {r["manager"] for r in dimensions.manager_dim(m).collect()} == {"MA"}
+    assert {r["manager"] for r in dimensions.manager_dim(m, sides="both").collect()} == {"MA", "MB"}
+    z = spark.createDataFrame([(None,)], "location array<double>").select(pitch_zone(F.col("location"), unknown="Unknown"))
+    assert z.first()[0] == "Unknown"
