@@ -42,6 +42,15 @@ def upsert_matches(table: VersionedTable, batches: Iterable[tuple[str, DataFrame
     return table.read()
 
 
+PERIOD_LENGTH = {
+    "day": "INTERVAL 1 DAY",
+    "week": "INTERVAL 7 DAYS",
+    "month": "INTERVAL 1 MONTH",
+    "quarter": "INTERVAL 3 MONTHS",
+    "year": "INTERVAL 1 YEAR",
+}
+
+
 def batch_keys(df: DataFrame, column: str, period: str) -> list[str]:
     """Distinct calendar periods of ``column``, oldest first (bounded by the calendar)."""
     key = F.date_trunc(period, F.col(column)).cast("string")
@@ -49,7 +58,10 @@ def batch_keys(df: DataFrame, column: str, period: str) -> list[str]:
 
 
 def in_batch(column: str, period: str, key: str) -> F.Column:
-    return F.date_trunc(period, F.col(column)).cast("string") == F.lit(key)
+    """Rows of one period as a half-open time range, which Parquet scans can skip on."""
+    start = F.lit(key).cast("timestamp_ntz")
+    end = start + F.expr(PERIOD_LENGTH[period])
+    return (F.col(column) >= start) & (F.col(column) < end)
 
 
 def _committed_batches(spark: SparkSession, path: str) -> set[str]:
