@@ -100,8 +100,11 @@ def late_event_arrivals(events: DataFrame, lateness_days: int = LATENESS_DAYS) -
 
     A late row is a duplicate when a row equal in all 27 feed columns arrived
     in time; that is decided by grouping on the feed columns, so no pairwise
-    comparison is made.
+    comparison is made. Rows are hash-partitioned on match_id once; the
+    per-match bounds, the join with them and both groupings all reuse that
+    partitioning. A match holds a bounded number of events, so no key is hot.
     """
+    events = events.repartition("match_id")
     firsts = events.groupBy("match_id").agg(
         F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at")
     )

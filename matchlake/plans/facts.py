@@ -197,9 +197,15 @@ def duplicate_event_keys(candidates: DataFrame) -> DataFrame:
     """Per event key held by two or more candidate rows: how many, how many distinct, minute span.
 
     Identical candidates are first combined by grouping on all columns, so
-    the audit never compares rows pairwise.
+    the audit never compares rows pairwise. Rows are hash-partitioned on the
+    event key once; both groupings are finer than or equal to it, so neither
+    needs another shuffle.
     """
-    same = candidates.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("__n"))
+    same = (
+        candidates.repartition("event_id")
+        .groupBy(*candidates.columns)
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
     per_key = same.groupBy("event_id").agg(
         F.sum("__n").alias("candidate_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
