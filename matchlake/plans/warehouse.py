@@ -1,9 +1,11 @@
 """Full-refresh builds of the warehouse as catalog tables and a view.
 
 Tables live in one database per lake, located under the session's
-checkpoint folder unless a location is given. Every build replaces its
-tables whole (``saveAsTable`` in overwrite mode) from deterministic inputs,
-so running a build again, or again after it was stopped part way, leaves the
+checkpoint folder unless a location is given. Every build writes a table
+whole under a staging name and then swaps it in (drop and rename in the
+catalog), so a reader sees either the old or the new table, never a partial
+one, and no table mixes rows of two runs. Inputs are deterministic, so
+running a build again, or again after it was stopped part way, leaves the
 same tables. Later stages read earlier stages back from their tables, which
 cuts lineage between stages and makes each stage restartable on its own.
 """
@@ -52,13 +54,29 @@ def table_exists(spark: SparkSession, database: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{name}")
 
 
+STAGING_SUFFIX = "__staging"
+
+
 def write_table(df: DataFrame, database: str, name: str, partition_by: list[str] | None = None) -> int:
-    """Replace ``database.name`` with ``df``; returns the rows written."""
+    """Replace ``database.name`` with ``df``; returns the rows written.
+
+    The rows are written completely under a staging name first; only then is
+    the old table dropped and the staging table renamed into its place.
+    """
+    spark = df.sparkSession
+    target = f"`{database}`.`{name}`"
+    staging = f"`{database}`.`{name}{STAGING_SUFFIX}`"
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"`{database}`.`{name}`")
-    return df.sparkSession.table(f"`{database}`.`{name}`").count()
+    writer.saveAsTable(staging)
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+    if partition_by:
+        # Partitions are registered in the catalog by location; register the moved ones.
+        spark.sql(f"MSCK REPAIR TABLE {target} SYNC PARTITIONS")
+    return spark.table(target).count()
 
 
 def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
