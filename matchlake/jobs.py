@@ -179,6 +179,11 @@ def team_form_rolling(spark: SparkSession, root: str) -> DataFrame:
     return match_analytics.team_form_rolling(_matches(spark, root))
 
 
+def season_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per competition season: size, scoring and level knockouts."""
+    return match_analytics.season_summary(_matches(spark, root), _events(spark, root))
+
+
 def matches_without_events(spark: SparkSession, root: str) -> DataFrame:
     return match_analytics.matches_without_events(_matches(spark, root), _events(spark, root))
 

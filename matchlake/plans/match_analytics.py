@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake import schemas
 from matchlake.functions.dates import parse_date
 from matchlake.functions.football import GROUP_STAGE, points, side_outcome
 from matchlake.operators.dedupe import latest_deliveries
@@ -236,3 +237,41 @@ def matches_without_events(matches: DataFrame, events: DataFrame) -> DataFrame:
     return latest_deliveries(matches).join(seen, "match_id", "left_anti").select(
         "match_id", "match_date", "home_team", "away_team"
     )
+
+
+def season_summary(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """Per competition season: matches, teams, players, events, goals per match, level knockouts.
+
+    Matches are taken at their latest delivery; events are the distinct feed
+    events of those matches. ``level_knockout_share`` is the share of scored
+    knockout matches that ended level, the ones a shoot-out would decide.
+    """
+    m = latest_deliveries(matches)
+    scored = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    knockout = F.col("competition_stage") != GROUP_STAGE
+    per_match = m.groupBy(*SEASON).agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(scored).alias("scored_matches"),
+        F.sum(F.when(scored, F.col("home_score") + F.col("away_score"))).alias("goals"),
+        F.count_if(scored & knockout).alias("knockouts"),
+        F.count_if(scored & knockout & (F.col("home_score") == F.col("away_score"))).alias("level"),
+    )
+    teams = (
+        match_sides(m, *SEASON)
+        .groupBy(*SEASON)
+        .agg(F.count_distinct("team").alias("teams"))
+    )
+    ev = events.select(*schemas.EVENT_FEED_COLUMNS).distinct()
+    per_event = ev.join(m.select("match_id", *SEASON), "match_id", "inner").groupBy(*SEASON).agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("player_id").alias("players")
+    )
+    out = per_match.join(teams, SEASON, "left").join(per_event, SEASON, "left")
+    return out.select(
+        *SEASON,
+        "matches",
+        "teams",
+        F.coalesce("players", F.lit(0)).alias("players"),
+        F.coalesce("events", F.lit(0)).alias("events"),
+        F.try_divide(F.coalesce("goals", F.lit(0)), F.col("scored_matches")).cast("double").alias("goals_per_match"),
+        F.try_divide(F.col("level"), F.col("knockouts")).cast("double").alias("level_knockout_share"),
+    )
