@@ -104,9 +104,9 @@ def upper_medians(
                 "column_name string, lo double, hi double",
             )
             width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
-            bucket = F.least(
-                F.floor((F.col("value") - F.col("lo")) / width).cast("int"), F.lit(buckets - 1)
-            )
+            # A range too narrow to divide puts every value in bucket 0.
+            raw = F.coalesce(F.try_divide(F.col("value") - F.col("lo"), width), F.lit(0.0))
+            bucket = F.least(F.floor(raw).cast("int"), F.lit(buckets - 1))
             hist = (
                 long.join(F.broadcast(bounds), "column_name")
                 .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
