@@ -121,6 +121,7 @@ def upper_medians(
             by_col: dict[str, list] = {}
             for r in hist:
                 by_col.setdefault(r["column_name"], []).append(r)
+            stuck = []
             for c, rows in by_col.items():
                 lo, hi, below, want, _inside = open_[c]
                 seen = below
@@ -129,11 +130,36 @@ def upper_medians(
                         open_[c] = [r["vmin"], r["vmax"], seen, want, r["n"]]
                         break
                     seen += r["n"]
+                if open_[c][0] == lo and open_[c][1] == hi and open_[c][0] != open_[c][1]:
+                    stuck.append(c)
+            if stuck:
+                _finish_by_value_counts(long, stuck, open_, result)
+        if open_:
+            raise RuntimeError(f"upper median selection did not finish for {sorted(open_)}")
         return result
     finally:
         long.unpersist()
 
 
+def _finish_by_value_counts(long: DataFrame, cols: list[str], open_: dict, result: dict) -> None:
+    """For a range too narrow to split (adjacent doubles), count each distinct value in it."""
+    for c in cols:
+        lo, hi, below, want, _inside = open_[c]
+        counts = (
+            long.where((F.col("column_name") == c) & F.col("value").between(lo, hi))
+            .groupBy("value")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        )
+        seen = below
+        for r in sorted(counts, key=lambda r: r["value"]):
+            if seen + r["n"] > want:
+                result[c] = r["value"]
+                break
+            seen += r["n"]
+        del open_[c]
+
+
 def _finish_by_sorting(long: DataFrame, cols: list[str], open_: dict, result: dict) -> None:
     """Collect the few values left in each column's range and pick the wanted one."""
     cond = None
