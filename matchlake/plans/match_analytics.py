@@ -9,7 +9,7 @@ from matchlake import schemas
 from matchlake.functions.dates import parse_date
 from matchlake.functions.football import GROUP_STAGE, points, side_outcome
 from matchlake.operators.dedupe import latest_deliveries
-from matchlake.operators.ids import dense_index
+from matchlake.operators.rolling import trailing_sums
 
 SEASON = ["competition_id", "season_id"]
 
@@ -185,12 +185,9 @@ FORM_LENGTH = 5
 def team_form_rolling(matches: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
     """Each side's result and its points over its last ``length`` matches.
 
-    A team can play a large share of all matches, so the rolling sum is not a
-    window partitioned by team. Instead every side gets its global position
-    in (team, date, kick-off, match) order from a distributed sort, its
-    position within the team follows from the team's first position, and the
-    window becomes an equi-join on (team, position) with ``length`` offsets,
-    which spreads one team's matches over all tasks.
+    A team can play a large share of all matches, so the rolling sum uses
+    ``trailing_sums`` (a distributed sort and an equi-join on the team's
+    match position) rather than a window partitioned by team.
     """
     m = both_scored(latest_deliveries(matches)).withColumn("d", parse_date(F.col("match_date")))
     m = m.where(F.col("d").isNotNull())
@@ -201,32 +198,19 @@ def team_form_rolling(matches: DataFrame, length: int = FORM_LENGTH) -> DataFram
         "team", "match_id", "d", "kick_off", "result", points(F.col("result")).alias("points")
     )
     order = [
-        F.col("team").asc(),
         F.col("d").asc(),
         F.col("kick_off").asc_nulls_first(),
         F.col("match_id").asc(),
         F.col("result").asc(),
     ]
-    ranked = dense_index(sides, order, "g")
-    starts = ranked.groupBy("team").agg(F.min("g").alias("g0"))
-    ranked = ranked.join(starts, "team").withColumn("pos", F.col("g") - F.col("g0")).drop("g", "g0")
-    # Each side contributes its points to itself and to the next length-1 sides of its team.
-    contributions = ranked.select(
-        "team",
-        "pos",
-        F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("step"),
-        F.col("points").alias("p"),
-    ).select("team", (F.col("pos") + F.col("step")).alias("pos"), "p")
-    window = contributions.groupBy("team", "pos").agg(
-        F.sum("p").alias("form_points"), F.count(F.lit(1)).alias("window_matches")
-    )
-    return ranked.join(window, ["team", "pos"]).select(
+    rolled = trailing_sums(sides, "team", order, ["points"], length, count_col="window_matches")
+    return rolled.select(
         "team",
         "match_id",
         F.col("d").alias("match_date"),
         "result",
         F.col("points").cast("int").alias("points"),
-        F.col("form_points").cast("int").alias("form_points"),
+        F.col("points_trailing").cast("int").alias("form_points"),
         F.col("window_matches").cast("int").alias("window_matches"),
     )
 
