@@ -223,6 +223,11 @@ def windowed_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return event_analytics.windowed_event_counts(_events(spark, root))
 
 
+def player_form_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's goals and shots over their last five matches."""
+    return event_analytics.player_form_rolling(_matches(spark, root), _events(spark, root))
+
+
 def top_scorers(spark: SparkSession, root: str) -> DataFrame:
     return event_analytics.top_scorers(_matches(spark, root), _events(spark, root))
 

@@ -245,3 +245,44 @@ def referee_discipline(matches: DataFrame, events: DataFrame) -> DataFrame:
     return out.withColumn(
         "cards_per_match", (F.col("yellow_cards") + F.col("red_cards")) / F.col("matches")
     )
+
+
+PLAYER_FORM_LENGTH = 5
+
+
+def player_form_rolling(matches: DataFrame, events: DataFrame, length: int = PLAYER_FORM_LENGTH) -> DataFrame:
+    """Each player's goals and shots per match and over their last ``length`` matches.
+
+    Events are the distinct feed events with a player; a match counts when it
+    is in the match feed with a valid date at its latest delivery. A player's
+    matches are ordered by date, kick-off text (nulls first) and match id.
+    Frequent players are spread over all tasks by ``trailing_sums`` instead
+    of a window partitioned by player.
+    """
+    from matchlake.functions.dates import parse_date
+    from matchlake.operators.rolling import trailing_sums
+
+    per_match = (
+        distinct_events(events)
+        .where(F.col("player_id").isNotNull())
+        .groupBy("match_id", F.col("player_id").try_cast("bigint").alias("player_id"))
+        .agg(F.count_if(is_goal()).alias("goals"), F.count_if(is_type("Shot")).alias("shots"))
+    )
+    dated = (
+        latest_deliveries(matches)
+        .select("match_id", parse_date(F.col("match_date")).alias("match_date"), "kick_off")
+        .where(F.col("match_date").isNotNull())
+    )
+    rows = per_match.join(dated, "match_id", "inner")
+    order = [F.col("match_date").asc(), F.col("kick_off").asc_nulls_first(), F.col("match_id").asc()]
+    rolled = trailing_sums(rows, "player_id", order, ["goals", "shots"], length, count_col="window_matches")
+    return rolled.select(
+        "player_id",
+        "match_id",
+        "match_date",
+        "goals",
+        "shots",
+        F.col("goals_trailing").alias("form_goals"),
+        F.col("shots_trailing").alias("form_shots"),
+        F.col("window_matches").cast("int").alias("window_matches"),
+    )
