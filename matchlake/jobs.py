@@ -396,7 +396,7 @@ def export_matches_csv(spark: SparkSession, root: str) -> DataFrame:
     """The match feed written as CSV with a header and read back."""
     out = fresh_path(spark, "matches_csv")
     lake.export_csv(_matches(spark, root).select(*schemas.MATCH_FEED_COLUMNS), out)
-    schema = schemas.MATCHES.__class__([schemas.MATCHES[c] for c in schemas.MATCH_FEED_COLUMNS])
+    schema = schemas.MATCH_FEED
     return lake.read_csv(spark, out, schema)
 
 

@@ -77,6 +77,9 @@ MATCHES = _struct(
     ("source", _S),
 )
 
+# The fifteen match columns as exported to CSV.
+MATCH_FEED = T.StructType([MATCHES[c] for c in MATCH_FEED_COLUMNS])
+
 # The 27 provider columns of an event, in feed order.
 EVENT_FEED = _struct(
     ("player", _S),

@@ -13,7 +13,7 @@ def test_csv_round_trip_keeps_text_byte_for_byte(spark, scratch):
     rows = [match_row(match_id=i, stadium=n) for i, n in enumerate(names)]
     df = matches_df(spark, rows).select(*schemas.MATCH_FEED_COLUMNS)
     lake.export_csv(df, f"{scratch}/csv")
-    schema = schemas.MATCHES.__class__([schemas.MATCHES[c] for c in schemas.MATCH_FEED_COLUMNS])
+    schema = schemas.MATCH_FEED
     back = lake.read_csv(spark, f"{scratch}/csv", schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
