@@ -95,7 +95,17 @@ def merge_event_batch(
     merged and rewritten (dynamic partition overwrite). The merged rows are
     checkpointed first, which detaches them from the files they replace.
     """
-    batch = candidates.withColumn(BUCKET_COLUMN, range_bucket("match_id", start, end, interval))
+    # The batch is read twice (its partitions, then the merge); compute it once.
+    batch = candidates.withColumn(BUCKET_COLUMN, range_bucket("match_id", start, end, interval)).persist()
+    try:
+        _merge_into_partitions(spark, fact_path, batch, has_table, start, end, interval)
+    finally:
+        batch.unpersist()
+
+
+def _merge_into_partitions(
+    spark: SparkSession, fact_path: str, batch: DataFrame, has_table: bool, start: int, end: int, interval: int
+) -> None:
     touched = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
     if has_table:
         ids = [b for b in touched if b is not None]
