@@ -45,7 +45,7 @@ def fill_with_upper_medians(
 
 
 def clean_passenger_list(passengers: DataFrame, output_path: str) -> DataFrame:
-    """Fill the six numeric passenger columns, write them as one Parquet dataset, read it back."""
+    """Fill the six numeric passenger columns, write them as one new Parquet dataset, read it back."""
     filled = fill_with_upper_medians(passengers, PASSENGER_NUMERIC, PASSENGER_KEY)
-    filled.write.mode("overwrite").parquet(output_path)
+    filled.write.mode("errorifexists").parquet(output_path)
     return passengers.sparkSession.read.parquet(output_path)

@@ -8,6 +8,7 @@ applied twice after a restart.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,6 +155,7 @@ def merge_event_batches(
         merge_event_batch(spark, fact_path, event_candidates(batch, teams), has_table)
         has_table = True
         marker = spark.createDataFrame([(len(done) + 1, key, 0)], MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(f"{fact_path}/_commits/{key.replace(' ', 'T').replace(':', '')}")
+        name = key.replace(" ", "T").replace(":", "")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{fact_path}/_commits/{name}-{uuid.uuid4().hex}")
         done.add(key)
     return spark.read.parquet(fact_path).select(*schemas.EVENT_FACT_COLUMNS)

@@ -76,8 +76,8 @@ def _apply(
     )
     tagged = df.select(*keep, failed.alias("failed_rules")).persist()
     try:
-        tagged.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(quarantine_path)
-        tagged.where(F.size("failed_rules") == 0).drop("failed_rules").write.mode("overwrite").parquet(
+        tagged.where(F.size("failed_rules") > 0).write.mode("errorifexists").parquet(quarantine_path)
+        tagged.where(F.size("failed_rules") == 0).drop("failed_rules").write.mode("errorifexists").parquet(
             accepted_path
         )
     finally:

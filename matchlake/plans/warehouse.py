@@ -2,9 +2,9 @@
 
 Tables live in one database per lake, located under the session's
 checkpoint folder unless a location is given. Every build writes a table
-whole under a staging name and then swaps it in (drop and rename in the
-catalog), so a reader sees either the old or the new table, never a partial
-one, and no table mixes rows of two runs. Inputs are deterministic, so
+whole into a new folder and then points the catalog entry at it (tables are
+external, so the switch deletes no files), so a reader sees either the old
+or the new table, never a partial one, and no table mixes rows of two runs. Inputs are deterministic, so
 running a build again, or again after it was stopped part way, leaves the
 same tables. Later stages read earlier stages back from their tables, which
 cuts lineage between stages and makes each stage restartable on its own.
@@ -13,6 +13,7 @@ cuts lineage between stages and makes each stage restartable on its own.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,28 +55,24 @@ def table_exists(spark: SparkSession, database: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{name}")
 
 
-STAGING_SUFFIX = "__staging"
-
-
 def write_table(df: DataFrame, database: str, name: str, partition_by: list[str] | None = None) -> int:
     """Replace ``database.name`` with ``df``; returns the rows written.
 
-    The rows are written completely under a staging name first; only then is
-    the old table dropped and the staging table renamed into its place.
+    The rows are written completely into a new folder first; only then is the
+    catalog entry switched to it (the table is external, so dropping the old
+    entry leaves earlier files untouched).
     """
     spark = df.sparkSession
     target = f"`{database}`.`{name}`"
-    staging = f"`{database}`.`{name}{STAGING_SUFFIX}`"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    writer = df.write.mode("overwrite").format("parquet")
+    folder = work_path(spark, "warehouse", database, name, f"v-{uuid.uuid4().hex}")
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(staging)
+    writer.save(folder)
     spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+    spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet")
     if partition_by:
-        # Partitions are registered in the catalog by location; register the moved ones.
-        spark.sql(f"MSCK REPAIR TABLE {target} SYNC PARTITIONS")
+        spark.catalog.recoverPartitions(f"{database}.{name}")
     return spark.table(target).count()
 
 

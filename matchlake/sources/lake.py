@@ -9,6 +9,7 @@ read with Spark itself; no file-system calls are made from Python.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from matchlake.sources.feeds import ABSENT_MARK, conform, conform_events, tag_so
 FEED_TAGS = ("competitions", "matches", "match_events")
 
 MARKER_SCHEMA = "version bigint, batch string, rows bigint"
+VERSION_MARKER_SCHEMA = "version bigint, batch string, rows bigint, folder string"
 
 
 @dataclass(frozen=True)
@@ -29,13 +31,10 @@ class VersionedTable:
     spark: SparkSession
     path: str
 
-    def _data(self, version: int) -> str:
-        return f"{self.path}/data/v{version:010d}"
-
     def _markers(self) -> DataFrame | None:
         try:
             return (
-                self.spark.read.schema(MARKER_SCHEMA)
+                self.spark.read.schema(VERSION_MARKER_SCHEMA)
                 .option("recursiveFileLookup", "true")
                 .json(f"{self.path}/_commits")
             )
@@ -44,36 +43,46 @@ class VersionedTable:
                 return None
             raise
 
-    def commits(self) -> list[tuple[int, str, int]]:
-        """Committed (version, batch, rows), oldest first; one row per commit."""
+    def _committed(self) -> dict[int, tuple[str, int, str]]:
+        """Version -> (batch, rows, folder); a retried version keeps one of its equal attempts."""
         markers = self._markers()
         if markers is None:
-            return []
-        return sorted((r["version"], r["batch"], r["rows"]) for r in markers.collect())
+            return {}
+        out: dict[int, tuple[str, int, str]] = {}
+        for r in markers.collect():
+            out.setdefault(r["version"], (r["batch"], r["rows"], r["folder"]))
+        return out
+
+    def commits(self) -> list[tuple[int, str, int]]:
+        """Committed (version, batch, rows), oldest first; one row per version."""
+        return sorted((v, b, n) for v, (b, n, _f) in self._committed().items())
 
     def current_version(self) -> int | None:
-        commits = self.commits()
-        return commits[-1][0] if commits else None
+        committed = self._committed()
+        return max(committed) if committed else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.current_version() if version is None else version
-        if version is None:
+        committed = self._committed()
+        if not committed:
             return None
-        return self.spark.read.parquet(self._data(version))
+        version = max(committed) if version is None else version
+        return self.spark.read.parquet(committed[version][2])
 
     def commit(self, df: DataFrame, version: int, batch: str, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as ``version`` and then mark it committed; returns its rows.
+        """Write ``df`` as ``version`` into a new folder, then mark it committed; returns its rows.
 
-        Writing the same version again (after a failure) overwrites its folder,
-        so a retried commit is idempotent.
+        Every attempt writes its own folder and marker, so a retried commit
+        never touches what an earlier attempt wrote.
         """
-        writer = df.write.mode("overwrite")
+        attempt = uuid.uuid4().hex
+        folder = f"{self.path}/data/v{version:010d}-{attempt}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._data(version))
-        rows = self.spark.read.parquet(self._data(version)).count()
-        marker = self.spark.createDataFrame([(version, batch, rows)], MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/v{version:010d}")
+        writer.parquet(folder)
+        rows = self.spark.read.parquet(folder).count()
+        marker = self.spark.createDataFrame([(version, batch, rows, folder)], VERSION_MARKER_SCHEMA)
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/v{version:010d}-{attempt}")
         return rows
 
 
@@ -83,7 +92,9 @@ def land_feeds(
     """Land the three feeds as conformed, source-tagged Parquet datasets named by tag.
 
     Every input row is written once; in event text columns the ``'NA'`` mark
-    becomes null. Returns per dataset the rows written and marks replaced.
+    becomes null. Each dataset is a ``VersionedTable``: a landing commits a
+    new version that replaces the earlier one for readers. Returns per
+    dataset the rows written and marks replaced.
     """
     spark = events.sparkSession
     text = schemas.EVENT_TEXT_COLUMNS
@@ -97,9 +108,9 @@ def land_feeds(
     }
     rows = []
     for tag in FEED_TAGS:
-        path = f"{lake_root.rstrip('/')}/{tag}"
-        frames[tag].write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path).count()
+        dataset = VersionedTable(spark, f"{lake_root.rstrip('/')}/{tag}")
+        version = (dataset.current_version() or 0) + 1
+        written = dataset.commit(frames[tag], version, tag)
         rows.append((tag, written, int(na_count) if tag == "match_events" else 0))
     return spark.createDataFrame(rows, "dataset string, rows bigint, na_replaced bigint")
 
@@ -119,7 +130,7 @@ CSV_OPTIONS = {
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header; spaces, quotes and commas survive, null is empty."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 # Placeholder the reader gives a quoted empty field, so that it is told apart from

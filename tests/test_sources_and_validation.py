@@ -33,7 +33,7 @@ def test_landing_keeps_every_row_and_counts_marks(spark, scratch):
     events = events_df(spark, [event_row(foul_committed_card="NA"), event_row(foul_committed_card="NA"), event_row()])
     out = {r["dataset"]: (r["rows"], r["na_replaced"]) for r in lake.land_feeds(comps, matches, events, scratch).collect()}
     assert out == {"competitions": (1, 0), "matches": (2, 0), "match_events": (3, 2)}
-    landed = spark.read.parquet(f"{scratch}/match_events")
+    landed = lake.VersionedTable(spark, f"{scratch}/match_events").read()
     assert landed.where(F.col("foul_committed_card") == "NA").count() == 0
     assert {r["source"] for r in landed.collect()} == {"match_events"}
 
