@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from matchlake.session import fresh_path
 
@@ -30,6 +31,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def with_longs(docs: DataFrame, names: list[str]) -> StructType:
+    """The schema of ``docs`` followed by long columns ``names``."""
+    return StructType([*docs.schema.fields, *(StructField(n, LongType()) for n in names)])
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_RELEASE_SHUFFLES, "false")
