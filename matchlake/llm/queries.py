@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.mixing import cycled_weights, mix_sources
+from matchlake.llm.repetition import rarely_repeats, repetition_measures, too_short_or_repeated
 from matchlake.llm.sharding import shard_rows
+from matchlake.llm.token_counts import read_rank_file, token_counts
 
 SHARD_WEIGHTS = (1.0,) * 8
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -16,6 +20,29 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition measures of every document and whether it is kept."""
+    measured = repetition_measures(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    failed = too_short_or_repeated()
+    return measured.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & rarely_repeats()).alias("kept"),
+        "longest_repeat",
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under the byte-level vocabulary in the folder TOKENIZER_DIR names."""
+    scores = read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return token_counts(_table(spark, folder, "documents").select("doc_id", "text"), scores).drop("text")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, sources at most twice."""
     mixed = mix_sources(_table(spark, folder, "documents"), cycled_weights(SOURCE_WEIGHTS))
@@ -24,14 +51,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document among eight equal shards, and its shard once a ninth joins."""
-    docs = _table(spark, folder, "documents")
     text = F.coalesce("text", F.lit(""))
-    return shard_rows(docs, SHARD_WEIGHTS).select(
+    digests = _table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
-        "shard",
-        "slot",
-        "grown_shard",
+    )
+    return shard_rows(digests, SHARD_WEIGHTS, ties=F.col("text_crc32")).select(
+        *digests.columns, "shard", "slot", "grown_shard"
     )

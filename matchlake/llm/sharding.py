@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1024
 
-_BUCKET, _CRC, _FIRST = "__llm_bucket", "__llm_crc", "__llm_first"
+_BUCKET, _TIES, _FIRST = "__llm_bucket", "__llm_ties", "__llm_first"
 
 
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
@@ -39,24 +39,25 @@ def shard_rows(
     docs: DataFrame,
     weights: Sequence[float],
     key: str = "doc_id",
-    text: str = "text",
+    ties: Column | None = None,
     added_weight: float = 1.0,
 ) -> DataFrame:
     """Add ``shard``, ``slot`` and ``grown_shard`` to every row of ``docs``.
 
     ``slot`` counts 0, 1, 2, ... without gaps inside a shard, in an order that
     depends on the rows alone. ``grown_shard`` is the shard the row has once a
-    shard of ``added_weight`` joins. Repeated rows keep their number and get
+    shard of ``added_weight`` joins. ``ties`` orders rows with equal keys and
+    defaults to a checksum of ``text``. Repeated rows keep their number and get
     slots of their own; an empty table gives an empty result; columns of
     ``docs`` that bear one of the three names are replaced.
     """
     docs = docs.drop("shard", "slot", "grown_shard")
-    crc = F.crc32(F.coalesce(F.col(text), F.lit("")))
+    ties = F.crc32(F.coalesce("text", F.lit(""))) if ties is None else ties
     placed = (
-        docs.withColumn(_CRC, crc)
+        docs.withColumn(_TIES, ties)
         .withColumn("shard", rendezvous_shard(F.col(key), weights))
         .withColumn("grown_shard", rendezvous_shard(F.col(key), [*weights, added_weight]))
-        .withColumn(_BUCKET, F.pmod(F.xxhash64(F.col(key), F.col(_CRC)), F.lit(BUCKETS)).cast("int"))
+        .withColumn(_BUCKET, F.pmod(F.xxhash64(F.col(key), F.col(_TIES)), F.lit(BUCKETS)).cast("int"))
     )
     before = Window.partitionBy("shard").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     firsts = (
@@ -64,7 +65,7 @@ def shard_rows(
         .count()
         .select("shard", _BUCKET, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_FIRST))
     )
-    within = Window.partitionBy("shard", _BUCKET).orderBy(F.col(key), _CRC)
+    within = Window.partitionBy("shard", _BUCKET).orderBy(F.col(key), _TIES)
     return (
         placed.withColumn("slot", F.row_number().over(within) - 1)
         .join(F.broadcast(firsts), ["shard", _BUCKET])  # at most len(weights) * BUCKETS rows
