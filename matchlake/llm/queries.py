@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.mixing import cycled_weights, mix_sources
+from matchlake.llm.personal_data import KINDS, fit_judge, personal_spans
 from matchlake.llm.repetition import rarely_repeats, repetition_measures, too_short_or_repeated
 from matchlake.llm.sharding import shard_rows
 from matchlake.llm.token_counts import read_rank_file, token_counts
@@ -61,3 +62,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_rows(digests, SHARD_WEIGHTS, ties=F.col("text_crc32")).select(
         *digests.columns, "shard", "slot", "grown_shard"
     )
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal-data spans of every document, and how many of each kind the fixed patterns find."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    fixed = F.split("fixed_spans", ",")
+    counts = [
+        F.size(F.filter(fixed, lambda s, k=kind: s.startswith(f"{k}:"))).cast("long").alias(f"n_{kind}") for kind in KINDS
+    ]
+    return personal_spans(docs, fit_judge(docs)).select(
+        "doc_id", *counts, F.sha2("fixed_spans", 256).alias("base_sha256"), "spans"
+    )
