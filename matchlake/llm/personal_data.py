@@ -199,9 +199,10 @@ def span_text(spans: list[Span]) -> str:
 
 
 def fit_judge(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> SpanJudge:
-    """Fit a judge on the ``documents`` texts with a digit that a fixed hash puts first."""
-    with_digits = docs.select(F.col(text).alias("t")).where(F.col("t").rlike("[0-9]|@"))
-    sample = with_digits.orderBy(F.xxhash64("t"), "t").limit(documents)
+    """Fit a judge on ``documents`` distinct texts with a digit or an at sign, those a fixed hash puts first."""
+    hashed = docs.select(F.col(text).alias("t")).where(F.col("t").rlike("[0-9]|@")).withColumn("h", F.xxhash64("t"))
+    last = hashed.select("h").distinct().orderBy("h").limit(documents).agg(F.max("h")).first()[0]
+    sample = hashed.where(F.col("h") <= F.lit(last)).groupBy("h").agg(F.min("t").alias("t")).orderBy("h")
     return SpanJudge(r["t"] for r in sample.toLocalIterator())
 
 

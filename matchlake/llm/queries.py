@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.llm.boilerplate_lines import remove_widespread_lines
 from matchlake.llm.mixing import cycled_weights, mix_sources
+from matchlake.llm.page_text import extract_main_text
 from matchlake.llm.personal_data import KINDS, fit_judge, personal_spans
 from matchlake.llm.repetition import rarely_repeats, repetition_measures, too_short_or_repeated
 from matchlake.llm.sharding import shard_rows
@@ -74,3 +76,16 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return personal_spans(docs, fit_judge(docs)).select(
         "doc_id", *counts, F.sha2("fixed_spans", 256).alias("base_sha256"), "spans"
     )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without menus, notices and other surroundings."""
+    return extract_main_text(_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more sources share."""
+    cleaned = remove_widespread_lines(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "source", "n_lines", "n_removed", "text")
