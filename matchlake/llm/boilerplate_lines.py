@@ -25,7 +25,7 @@ _KEY, _LINE, _SITE, _FOUND = "__llm_key", "__llm_line", "__llm_site", "__llm_fou
 
 def _line_mark(line: Column) -> Column:
     """Fingerprint of a line without its outer white space; null if nothing is left."""
-    bare = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    bare = F.btrim(line, F.lit(" \t\v\f\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.boilerplate_lines import remove_widespread_lines
+from matchlake.llm.decontamination import find_items
 from matchlake.llm.mixing import cycled_weights, mix_sources
 from matchlake.llm.page_text import extract_main_text
 from matchlake.llm.personal_data import KINDS, fit_judge, personal_spans
@@ -89,3 +90,8 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     """Every document without the lines that ten or more sources share."""
     cleaned = remove_widespread_lines(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "source", "n_lines", "n_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its similarity and place."""
+    return find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
