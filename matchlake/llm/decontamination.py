@@ -139,7 +139,8 @@ def find_items(
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.size("words") - held))
     windows = (
         aligned.select("key", "size", start.alias("word"), F.slice("words", start + 1, held).alias("window"))
-        .distinct()
+        .groupBy("key", "size", "window")  # repetitive texts have many windows of equal words
+        .agg(F.min("word").alias("word"))
         .select("key", "size", "word", _shingles(F.col("window"), F.lit(0), F.size("window")).alias("shingles"))
     )
     printed = stored(windows.withColumn("print", simhash(F.col("shingles"))), "windows")

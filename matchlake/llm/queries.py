@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchlake.llm.boilerplate_lines import remove_widespread_lines
 from matchlake.llm.decontamination import find_items
 from matchlake.llm.mixing import cycled_weights, mix_sources
+from matchlake.llm.near_duplicates import near_duplicate_groups
 from matchlake.llm.page_text import extract_main_text
 from matchlake.llm.personal_data import KINDS, fit_judge, personal_spans
 from matchlake.llm.repetition import rarely_repeats, repetition_measures, too_short_or_repeated
@@ -95,3 +96,9 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with its similarity and place."""
     return find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and its number of similar texts."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicate_groups(docs).select("doc_id", "class_id", "n_links")

@@ -21,7 +21,7 @@ def test_passages_are_found_whole_edited_or_cut_and_weaker_ones_are_not(spark):
         (1, " ".join(FILL + ITEM + FILL), None),
         (2, "Words: " + ", ".join(FILL[:7] + [w.upper() for w in edited]) + "!", None),
         (3, " ".join(longer + FILL), None),
-        (4, " ".join(FILL + ITEM[:43]), None),
+        (4, " ".join(FILL + ITEM[:45]), None),
         (5, " ".join(FILL + ITEM[:30] + FILL), None),
         (6, " ".join(ITEM[:45]), None),
         (7, " ".join(FILL), None),
@@ -45,7 +45,7 @@ def test_similarity_weighs_repeated_shingles_and_simhash_takes_majorities(spark)
     a, b = [1, 1, 1, 2, 3], [1, 1, 2, 2, 4]
     shared = sum((Counter(a) & Counter(b)).values())
     row = spark.range(1).select(
-        weighted_similarity(F.lit(a), F.lit(b)).alias("s"), simhash(F.lit([3, 1, 5, -1])).alias("h")
+        weighted_similarity(F.lit(a), F.lit(b)).alias("s"), simhash(F.lit([3, 1, 5, -1]).cast("array<long>")).alias("h")
     ).first()
     assert row["s"] == shared / (10 - shared)
     assert row["h"] == 1
