@@ -11,16 +11,18 @@ band's hash. Candidates are verified on their full shingle sets.
 A band shared by many texts doesn't make all its pairs. Each text is verified
 against two hubs, the texts with the smallest and the largest id in the band,
 which settles bands of up to three texts and links nearly all of the others.
-Only where a larger band still holds texts of different groups after that are
-its remaining pairs, those across groups, verified too. So no two groups stay
-apart that a candidate pair would join, and a group of a million near copies
-costs a few comparisons a text.
+Where a larger band still holds texts of different groups, other hubs are tried
+for as long as they link groups, and then its remaining pairs, those across
+groups, are verified too. So no two groups stay apart that a candidate pair
+would join, and a group of a million near copies costs a few comparisons a
+text.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -166,6 +168,28 @@ def _groups(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _bands_of_several_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(band, id, group) of the bands whose texts aren't all in one group yet."""
+    grouped = members.join(groups, "id", "left").select("band", "id", F.coalesce("group", "id").alias("group"))
+    several = grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h")
+    return grouped.join(several.select("band"), "band", "left_semi")
+
+
+def _pairs_with_new_hubs(apart: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each text with two hubs of its band that are in another group; hubs change with ``turn``."""
+    drawn = F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("draw"), "id", "group")
+    hubs = apart.groupBy("band").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"))
+    met = apart.join(hubs, "band").select("id", "group", F.explode(F.array("low", "high")).alias("hub"))
+    other = met.where("group != hub.group")
+    return other.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+
+
+def _pairs_across_groups(apart: DataFrame) -> DataFrame:
+    """All pairs (a, b) of texts that share a band but no group."""
+    other = apart.select("band", F.col("id").alias("b"), F.col("group").alias("h"))
+    return apart.withColumnRenamed("id", "a").join(other, "band").where("a < b AND group != h").select("a", "b").distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL
 ) -> DataFrame:
@@ -202,15 +226,19 @@ def near_duplicate_groups(
     links = stored(_verified(pairs, sets, similarity), "links")
     groups = _groups(links)
 
-    # Larger bands that still hold several groups: verify what the hubs left open.
-    own = F.coalesce("group", "id")
-    grouped = shared.where("n > 3").join(groups, "id", "left").select("band", "id", own.alias("group"))
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h").select("band")
-    grouped = stored(grouped.join(mixed, "band", "left_semi"), "mixed_bands")
-    other = grouped.select("band", F.col("id").alias("b"), F.col("group").alias("h"))
-    across = grouped.withColumnRenamed("id", "a").join(other, "band").where("a < b AND group != h")
-    open_pairs = stored(across.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), "open_pairs")
-    more = stored(_verified(open_pairs, sets, similarity), "more_links")
+    # Larger bands that still hold several groups: try other hubs while that links groups, then all that is left.
+    large, tried = shared.where("n > 3").select("band", "id"), pairs
+    for turn in count(1):
+        apart = stored(_bands_of_several_groups(large, groups), "mixed_bands")
+        through_hubs = _pairs_with_new_hubs(apart, turn)
+        more = stored(_verified(through_hubs.join(tried, ["a", "b"], "left_anti"), sets, similarity), "more_links")
+        if more.isEmpty():
+            break
+        tried = tried.unionByName(through_hubs)
+        links = links.unionByName(more)
+        groups = _groups(links)
+    rest = stored(_pairs_across_groups(apart).join(tried, ["a", "b"], "left_anti"), "open_pairs")
+    more = stored(_verified(rest, sets, similarity), "more_links")
     if not more.isEmpty():
         links = links.unionByName(more)
         groups = _groups(links)
