@@ -58,7 +58,7 @@ def penalties_status(
         raise ValueError(f"unknown penalty rule {rule!r}")
     return (
         F.when(stage == F.lit(GROUP_STAGE), F.lit("No_Penalties_Allowed"))
-        .when(decided, F.lit("Penalties_Finished"))
+        .when(stage.isNotNull() & decided, F.lit("Penalties_Finished"))
         .otherwise(F.lit("No_Penalties_Finished"))
     )
 
