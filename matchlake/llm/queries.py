@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.boilerplate_lines import remove_widespread_lines
+from matchlake.llm.common import stored, text_key
 from matchlake.llm.decontamination import find_items
 from matchlake.llm.mixing import cycled_weights, mix_sources
 from matchlake.llm.near_duplicates import near_duplicate_groups
 from matchlake.llm.page_text import extract_main_text
 from matchlake.llm.personal_data import KINDS, fit_judge, personal_spans
+from matchlake.llm.repeated_passages import repeated_passages
 from matchlake.llm.repetition import rarely_repeats, repetition_measures, too_short_or_repeated
 from matchlake.llm.sharding import shard_rows
 from matchlake.llm.token_counts import read_rank_file, token_counts
@@ -102,3 +104,29 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and its number of similar texts."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return near_duplicate_groups(docs).select("doc_id", "class_id", "n_links")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document stand in repeated 400-byte strings, and a digest of the others."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    found = repeated_passages(docs).select(
+        "text_key",
+        removed.alias("removed"),
+        F.size("spans").cast("long").alias("runs"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select(
+        "doc_id",
+        text_key(F.col("text")).alias("text_key"),
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        F.sha2(text, 256).alias("text_sha256"),
+    )
+    return whole.join(stored(found, "passages_found"), "text_key", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("runs", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"),
+    )
