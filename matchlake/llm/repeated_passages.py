@@ -37,7 +37,7 @@ COVER_ORDER = 13
 BLOCK_BYTES = 2_000_000
 BUCKET_NAMES = 2_000_000
 
-_BLOCK = "block binary, keys binary, sizes binary, data binary"
+_BLOCK = "block binary, keys binary, sizes binary, copied binary, size long, data binary"
 
 
 @cache
@@ -136,22 +136,24 @@ def _suffixes_left(row: tuple, length: int) -> tuple[Block, np.ndarray, np.ndarr
 
 
 def _blocks(texts: DataFrame) -> DataFrame:
-    """Different texts (key, data), packed into rows of about BLOCK_BYTES."""
+    """Different texts (key, data, copied), packed into rows of about BLOCK_BYTES."""
 
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, data, held = [], [], 0
+        keys, data, copied, held = [], [], [], 0
 
         def block() -> pd.DataFrame:
             sizes = np.array([len(d) for d in data], np.int64).tobytes()
-            return pd.DataFrame({"block": [keys[0]], "keys": [b"".join(keys)], "sizes": [sizes], "data": [b"".join(data)]})
+            row = (keys[0], b"".join(keys), sizes, bytes(copied), held, b"".join(data))
+            return pd.DataFrame([row], columns=["block", "keys", "sizes", "copied", "size", "data"])
 
         for frame in frames:
-            for key, text in zip(frame["key"], frame["data"], strict=True):
+            for key, text, several in zip(frame["key"], frame["data"], frame["copied"], strict=True):
                 if held and held + len(text) > BLOCK_BYTES:
                     yield block()
-                    keys, data, held = [], [], 0
+                    keys, data, copied, held = [], [], [], 0
                 keys.append(bytes(key))
                 data.append(bytes(text))
+                copied.append(several)
                 held += len(text)
         if keys:
             yield block()
@@ -210,9 +212,9 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH)
         raise ValueError(f"length must be at least {period + 15}")
     data = F.encode(F.col(text), "UTF-8")
     rows = docs.where(F.octet_length(text) >= length).select(text_key(F.col(text)).alias("key"), data.alias("data"))
-    texts = stored(rows.groupBy("key").agg(F.first("data").alias("data"), F.count("key").alias("copies")), "texts")
-    blocks = stored(_blocks(texts.select("key", "data")), "text_blocks")
-    size = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    texts = rows.groupBy("key").agg(F.first("data").alias("data"), (F.count("key") > 1).alias("copied"))
+    blocks = stored(_blocks(texts), "text_blocks")
+    size = blocks.agg(F.sum("size")).first()[0] or 0
 
     def sample_names(row: tuple) -> np.ndarray:
         return Block(row.data, row.sizes, length).sample()[1]
@@ -231,7 +233,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH)
                 gone = covered(_found_twice(at, names, row.repeated), length, len(block.data))
                 found = []
                 for i, (size, end) in enumerate(zip(block.sizes, block.ends, strict=True)):
-                    here = gone[end - size : end]
+                    here = gone[end - size : end] | bool(row.copied[i])
                     if here.any():
                         edges = np.flatnonzero(np.diff(here, prepend=False, append=False)).reshape(-1, 2)
                         spans = [{"start": int(a), "end": int(b)} for a, b in edges]
@@ -240,7 +242,4 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH)
                     yield pd.DataFrame(found, columns=["text_key", "spans", "kept"])
 
     schema = "text_key binary, spans array<struct<start: long, end: long>>, kept binary"
-    single = blocks.mapInPandas(cut, schema).join(texts.where("copies > 1").select("key"), F.col("text_key") == F.col("key"), "left_anti")
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("data").cast("long").alias("end")))
-    copied = texts.where("copies > 1").select(F.col("key").alias("text_key"), whole.alias("spans"), F.lit(b"").alias("kept"))
-    return single.unionByName(copied)
+    return blocks.mapInPandas(cut, schema)
