@@ -408,9 +408,7 @@ def upsert_matches_latest(spark: SparkSession, root: str) -> DataFrame:
     """Match deliveries merged quarter by quarter of last_updated into a current table."""
     matches = _matches(spark, root)
     table = lake.VersionedTable(spark, fresh_path(spark, "matches_latest"))
-    keys = incremental.batch_keys(matches, "last_updated", UPSERT_PERIOD)
-    batches = ((k, matches.where(incremental.in_batch("last_updated", UPSERT_PERIOD, k))) for k in keys)
-    return incremental.upsert_matches(table, batches)
+    return incremental.upsert_matches(table, incremental.calendar_batches(matches, "last_updated", UPSERT_PERIOD))
 
 
 def merge_event_batches(spark: SparkSession, root: str) -> DataFrame:

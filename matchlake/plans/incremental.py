@@ -30,7 +30,10 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def upsert_matches(table: VersionedTable, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    """Merge named batches of deliveries into ``table``; already committed batches are skipped."""
+    """Merge named batches of deliveries into ``table``; names already committed are skipped.
+
+    A name must change with its batch's rows, as those of ``calendar_batches`` do.
+    """
     done = {b for _, b, _ in table.commits()}
     version = table.current_version() or 0
     for name, batch in batches:
@@ -52,17 +55,31 @@ PERIOD_LENGTH = {
 }
 
 
-def batch_keys(df: DataFrame, column: str, period: str) -> list[str]:
-    """Distinct calendar periods of ``column``, oldest first (bounded by the calendar)."""
-    key = F.date_trunc(period, F.col(column)).cast("string")
-    return sorted(r[0] for r in df.select(key.alias("k")).where(F.col("k").isNotNull()).distinct().collect())
+def _in_period(column: str, period: str, start: str | None) -> F.Column:
+    """Rows of one period as a half-open time range, which Parquet scans can skip on."""
+    if start is None:
+        return F.col(column).isNull()
+    first = F.lit(start).cast("timestamp_ntz")
+    return (F.col(column) >= first) & (F.col(column) < first + F.expr(PERIOD_LENGTH[period]))
 
 
-def in_batch(column: str, period: str, key: str) -> F.Column:
-    """Rows of one period as a half-open time range, which Parquet scans can skip on."""
-    start = F.lit(key).cast("timestamp_ntz")
-    end = start + F.expr(PERIOD_LENGTH[period])
-    return (F.col(column) >= start) & (F.col(column) < end)
+def calendar_batches(df: DataFrame, column: str, period: str) -> list[tuple[str, DataFrame]]:
+    """``df`` cut into named batches by calendar period of the zone-less time ``column``, oldest first.
+
+    A name holds the period's first day and a digest of the batch's rows. Rows
+    that arrive later in a period give its batch a new name, so a merge that
+    skips committed names takes the period up again. Rows without a time are a
+    batch of their own. Periods follow the date alone, whatever the session's
+    time zone. The list is bounded by the calendar.
+    """
+    day = F.col(column).cast("date")
+    start = (day if period == "day" else F.trunc(day, period)).cast("string")
+    digest = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    found = df.groupBy(start.alias("start")).agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest")).collect()
+    return [
+        (f"{r['start'] or 'undated'}-{r['rows']}-{int(r['digest']) % 2**64:016x}", df.where(_in_period(column, period, r["start"])))
+        for r in sorted(found, key=lambda r: (r["start"] is None, r["start"]))
+    ]
 
 
 def _committed_batches(spark: SparkSession, path: str) -> set[str]:
@@ -144,18 +161,16 @@ def merge_event_batches(
 
     A commit marker is written after each batch; a restart skips committed
     batches and re-applies an interrupted one, which the idempotent merge
-    makes safe.
+    makes safe. A committed period that has gained rows since is merged again.
     """
     done = _committed_batches(spark, fact_path)
     has_table = bool(done)
-    for key in batch_keys(events, "ingested_at", period):
-        if key in done:
+    for name, batch in calendar_batches(events, "ingested_at", period):
+        if name in done:
             continue
-        batch = events.where(in_batch("ingested_at", period, key))
         merge_event_batch(spark, fact_path, event_candidates(batch, teams), has_table)
         has_table = True
-        marker = spark.createDataFrame([(len(done) + 1, key, 0)], MARKER_SCHEMA)
-        name = key.replace(" ", "T").replace(":", "")
+        marker = spark.createDataFrame([(len(done) + 1, name, 0)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(f"{fact_path}/_commits/{name}-{uuid.uuid4().hex}")
-        done.add(key)
+        done.add(name)
     return spark.read.parquet(fact_path).select(*schemas.EVENT_FACT_COLUMNS)

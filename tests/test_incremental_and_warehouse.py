@@ -30,13 +30,37 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch):
     assert {r["match_id"]: (r["home_score"], r["referee"]) for r in forward.collect()} == {1: (2, "R"), 2: (1, "R2")}
 
 
+def test_a_later_delivery_in_a_committed_quarter_is_merged(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/late")
+    early = match_row(match_id=1, home_score=0, last_updated=datetime(2024, 1, 1))
+    late = match_row(match_id=1, home_score=4, last_updated=datetime(2024, 3, 1))
+    for rows, score in (([early], 0), ([early, late], 4), ([early, late], 4)):
+        batches = incremental.calendar_batches(matches_df(spark, rows), "last_updated", "quarter")
+        assert [r["home_score"] for r in incremental.upsert_matches(table, batches).collect()] == [score]
+    assert len(table.commits()) == 2
+
+
+def test_every_row_is_in_one_batch(spark):
+    # Clocks in Asuncion skipped the first hour of 2023-10-01.
+    times = [datetime(2023, 9, 30, 23), datetime(2023, 10, 1, 0, 30), datetime(2023, 12, 31, 23), datetime(2024, 1, 1), None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id int, at timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Asuncion")
+    try:
+        for period, wanted in (("quarter", [[0], [1, 2], [3], [4]]), ("day", [[0], [1], [2], [3], [4]])):
+            batches = incremental.calendar_batches(rows, "at", period)
+            assert [sorted(r["id"] for r in batch.collect()) for _, batch in batches] == wanted
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_incremental_event_fact_equals_batch_build_and_resumes(spark, small_lake, scratch):
     model = FeedModel(spark, small_lake)
     want = _rows(model.event_fact())
     path = f"{scratch}/fact"
-    keys = incremental.batch_keys(model.events, "ingested_at", "quarter")
-    # Stop after the first batches, then restart over the whole feed.
-    first = model.events.where(F.date_trunc("quarter", "ingested_at").cast("string").isin(keys[:2]))
+    # Merge part of every quarter, then restart over the whole feed: committed quarters have gained rows.
+    first = model.events.where(F.dayofmonth("ingested_at") < 15)
+    assert 0 < first.count() < model.events.count()
     incremental.merge_event_batches(spark, first, model.teams, path, "quarter")
     got = incremental.merge_event_batches(spark, model.events, model.teams, path, "quarter")
     assert _rows(got) == want
