@@ -11,9 +11,9 @@ band's hash. Candidates are verified on their full shingle sets.
 A band shared by many texts doesn't make all its pairs. Each text is verified
 against two hubs, the texts with the smallest and the largest id in the band,
 which settles bands of up to three texts and links nearly all of the others.
-Where a larger band still holds texts of different groups, other hubs are tried
-for as long as they link groups, and then its remaining pairs, those across
-groups, are verified too. So no two groups stay apart that a candidate pair
+Where larger bands still hold texts of different groups, other hubs are tried
+until they link nothing more or few pairs a text are left, and then all pairs
+left, those across groups, are verified too. So no two groups stay apart that a candidate pair
 would join, and a group of a million near copies costs a few comparisons a
 text.
 """
@@ -37,6 +37,7 @@ SIMILARITY = 0.8
 RECALL = 0.999  # share of pairs at the threshold that become candidates
 MAX_HASHES = 128
 BATCH_WORDS = 500_000
+OPEN_PAIRS = 8  # pairs across groups for each text of a band that are verified without trying other hubs first
 
 _ID, _TEXT = "__llm_id", "__llm_text"
 
@@ -168,6 +169,18 @@ def _groups(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after new links between texts of different groups; only the groups they touch are joined anew."""
+    of_a = groups.select(F.col("id").alias("a"), F.col("group").alias("g"))
+    of_b = groups.select(F.col("id").alias("b"), F.col("group").alias("h"))
+    between = links.join(of_a, "a", "left").join(of_b, "b", "left")
+    between = between.select(F.coalesce("g", "a").alias("a"), F.coalesce("h", "b").alias("b")).distinct()
+    joined = _groups(stored(between, "group_links")).select(F.col("id").alias("old"), F.col("group").alias("new"))
+    kept = groups.join(joined, F.col("group") == F.col("old"), "left").select("id", F.coalesce("new", "group").alias("group"))
+    first_linked = joined.join(groups, F.col("old") == F.col("id"), "left_anti").select("old", "new")
+    return stored(kept.union(first_linked), "groups")
+
+
 def _bands_of_several_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """(band, id, group) of the bands whose texts aren't all in one group yet."""
     grouped = members.join(groups, "id", "left").select("band", "id", F.coalesce("group", "id").alias("group"))
@@ -175,6 +188,14 @@ def _bands_of_several_groups(members: DataFrame, groups: DataFrame) -> DataFrame
     return grouped.join(several.select("band"), "band", "left_semi")
 
 
+def _open_pairs_a_text(apart: DataFrame) -> float:
+    """How many pairs across groups the bands hold for each of their texts; counted, not made."""
+    n = F.col("n").cast("double")
+    sizes = apart.groupBy("band", "group").agg(F.count("id").alias("n"))
+    bands = sizes.groupBy("band").agg(F.sum(n).alias("n"), F.sum(n * n).alias("within"))
+    return bands.agg(F.sum((n * n - F.col("within")) / 2) / F.sum("n")).first()[0] or 0.0
+
+
 def _pairs_with_new_hubs(apart: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) of each text with two hubs of its band that are in another group; hubs change with ``turn``."""
     drawn = F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("draw"), "id", "group")
@@ -226,22 +247,24 @@ def near_duplicate_groups(
     links = stored(_verified(pairs, sets, similarity), "links")
     groups = _groups(links)
 
-    # Larger bands that still hold several groups: try other hubs while that links groups, then all that is left.
+    # Larger bands that still hold several groups: try other hubs while many pairs are left, then verify all of them.
     large, tried = shared.where("n > 3").select("band", "id"), pairs
     for turn in count(1):
         apart = stored(_bands_of_several_groups(large, groups), "mixed_bands")
-        through_hubs = _pairs_with_new_hubs(apart, turn)
-        more = stored(_verified(through_hubs.join(tried, ["a", "b"], "left_anti"), sets, similarity), "more_links")
-        if more.isEmpty():
+        if _open_pairs_a_text(apart) <= OPEN_PAIRS:
             break
+        through_hubs = stored(_pairs_with_new_hubs(apart, turn).join(tried, ["a", "b"], "left_anti"), "hub_pairs")
+        more = stored(_verified(through_hubs, sets, similarity), "more_links")
         tried = tried.unionByName(through_hubs)
+        if more.isEmpty():
+            break
         links = links.unionByName(more)
-        groups = _groups(links)
+        groups = _with_links(groups, more)
     rest = stored(_pairs_across_groups(apart).join(tried, ["a", "b"], "left_anti"), "open_pairs")
     more = stored(_verified(rest, sets, similarity), "more_links")
     if not more.isEmpty():
         links = links.unionByName(more)
-        groups = _groups(links)
+        groups = _with_links(groups, more)
 
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
     known = stored(

@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from matchlake.llm import near_duplicates
 from matchlake.llm.near_duplicates import choose_bands, near_duplicate_groups, one_of_each_group
 
 SCHEMA = "doc_id int, text string, Class_Id string"
@@ -21,7 +24,9 @@ def _groups_by_all_pairs(texts):
     return {frozenset(i for i, g in enumerate(group) if g == name) for name in group}
 
 
-def test_groups_match_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("open_pairs", [near_duplicates.OPEN_PAIRS, 0])
+def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, open_pairs):
+    monkeypatch.setattr(near_duplicates, "OPEN_PAIRS", open_pairs)
     draw = random.Random(6)
     texts = []
     for _ in range(12):
