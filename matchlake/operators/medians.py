@@ -8,11 +8,13 @@ selection by histograms: each pass counts the values that still compete in
 whose result has at most ``buckets`` rows per column), keeps the one range
 that holds the wanted position, and stops when that range holds one distinct
 value or few enough values to sort on the driver. The driver only ever sees
-histogram rows and at most ``final_rows`` values per column.
+histogram rows and at most ``final_rows`` values per column. Infinite values
+can't be put in ranges, so they are counted first and only finite ones compete.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,7 +22,6 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1024
 FINAL_ROWS = 4096
-MAX_PASSES = 64
 
 
 def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,11 +71,18 @@ def upper_medians(
     """Exact upper median of each column (as float), None for a column without values."""
     spark = df.sparkSession
     long = long_values(df, columns).persist()
+    finite = F.when(~F.col("value").isin(-math.inf, math.inf), F.col("value"))
     try:
         stats = {
             r["column_name"]: r
             for r in long.groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.count_if(F.col("value") == -math.inf).alias("lowest"),
+                F.count_if(F.col("value") == math.inf).alias("highest"),
+                F.min(finite).alias("lo"),
+                F.max(finite).alias("hi"),
+            )
             .collect()
         }
         result: dict[str, float | None] = {c: None for c in columns}
@@ -85,8 +93,14 @@ def upper_medians(
             if c not in stats:
                 continue
             s = stats[c]
-            open_[c] = [s["lo"], s["hi"], 0, s["n"] // 2, s["n"]]
-        for _ in range(MAX_PASSES):
+            want = s["n"] // 2
+            if want < s["lowest"]:
+                result[c] = -math.inf
+            elif want >= s["n"] - s["highest"]:
+                result[c] = math.inf
+            else:
+                open_[c] = [s["lo"], s["hi"], s["lowest"], want, s["n"] - s["lowest"] - s["highest"]]
+        while open_:
             for c in list(open_):
                 lo, hi, _below, _want, inside = open_[c]
                 if lo == hi:
@@ -103,10 +117,11 @@ def upper_medians(
                 [(c, float(st[0]), float(st[1])) for c, st in open_.items()],
                 "column_name string, lo double, hi double",
             )
-            width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
+            # Halves, since the width of a range can exceed the largest double.
+            width = F.col("hi") / 2 - F.col("lo") / 2
             # A range too narrow to divide puts every value in bucket 0.
-            raw = F.coalesce(F.try_divide(F.col("value") - F.col("lo"), width), F.lit(0.0))
-            bucket = F.least(F.floor(raw).cast("int"), F.lit(buckets - 1))
+            share = F.coalesce(F.try_divide(F.col("value") / 2 - F.col("lo") / 2, width), F.lit(0.0))
+            bucket = F.least(F.floor(share * buckets).cast("int"), F.lit(buckets - 1))
             hist = (
                 long.join(F.broadcast(bounds), "column_name")
                 .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
@@ -134,8 +149,6 @@ def upper_medians(
                     stuck.append(c)
             if stuck:
                 _finish_by_value_counts(long, stuck, open_, result)
-        if open_:
-            raise RuntimeError(f"upper median selection did not finish for {sorted(open_)}")
         return result
     finally:
         long.unpersist()

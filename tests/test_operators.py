@@ -34,6 +34,19 @@ def test_upper_median_selection_passes_match_brute_force(spark):
         assert got[c] == sorted(vals)[len(vals) // 2]
 
 
+def test_upper_median_with_infinite_and_extreme_values(spark):
+    inf, big = float("inf"), 1.7e308
+    cols = {
+        "one_infinite": [inf, *map(float, range(99))],
+        "both_ends": [-inf, inf, -big, big] * 5 + [float(i) for i in range(80)],
+        "mostly_low": [-inf] * 60 + [1.0] * 40,
+        "mostly_high": [inf] * 50 + [1.0] * 50,
+    }
+    df = spark.createDataFrame(list(zip(*cols.values())), ", ".join(f"{c} double" for c in cols))
+    got = upper_medians(df, list(cols), buckets=4, final_rows=2)
+    assert got == {c: sorted(vals)[len(vals) // 2] for c, vals in cols.items()}
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(3)
     names = [f"t{i:03d}" for i in range(120)]
