@@ -3,11 +3,12 @@
 A key (a team, a player) can hold a large share of all rows, and a window
 partitioned by it would send all of them to one task. Instead every row gets
 its global position in (key, order) from ``dense_index`` (a distributed
-sort), its position within the key follows from the key's first position,
-and the trailing window becomes an equi-join on (key, position): each row
-contributes its values to itself and to the next ``length - 1`` positions of
-its key. Both the contributions and the join are hashed on (key, position),
-which is unique per row, so one key's rows spread over all tasks.
+sort), where a key's rows lie next to each other, and the trailing window
+becomes an equi-join on (key, position): each row contributes its values to
+itself and to the next ``length - 1`` positions; those past the key's last row
+belong to another key and match nothing. Both the contributions and the join
+are hashed on (key, position), which is unique per row, so one key's rows
+spread over all tasks.
 """
 
 from __future__ import annotations
@@ -35,9 +36,7 @@ def trailing_sums(
     total. Each value's sum is named ``value + suffix``; ``count_col`` holds
     how many rows were summed (fewer than ``length`` at the start of a key).
     """
-    ranked = dense_index(df, [F.col(key).asc(), *order], "__g")
-    starts = ranked.groupBy(key).agg(F.min("__g").alias("__g0"))
-    ranked = ranked.join(starts, key).withColumn("__pos", F.col("__g") - F.col("__g0")).drop("__g", "__g0")
+    ranked = dense_index(df, [F.col(key).asc(), *order], "__pos")
     contributions = ranked.select(
         key,
         "__pos",
