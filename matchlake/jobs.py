@@ -145,7 +145,8 @@ def team_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_players(spark: SparkSession, root: str) -> DataFrame:
-    return dashboards.compare_players(FeedModel(spark, root).player_aggregated_fact())
+    players = dashboards.DEFAULT_PLAYERS
+    return dashboards.compare_players(FeedModel(spark, root).player_aggregated_fact(players), players)
 
 
 def player_overview(spark: SparkSession, root: str) -> DataFrame:

@@ -85,20 +85,13 @@ def player_match_stats(events: DataFrame) -> DataFrame:
     )
 
 
-def _mode(counted: DataFrame, keys: list[str], col: str) -> DataFrame:
-    """Per key, the value of ``col`` with the largest count ``n``; ties go to the smallest text."""
-    per_value = counted.groupBy(*keys, col).agg(F.sum("n").alias("n"))
-    return per_value.groupBy(*keys).agg(
-        F.min_by(col, F.struct((-F.col("n")).alias("n"), F.col(col).alias("v"))).alias(col)
-    )
-
-
 def possession_summary(events: DataFrame) -> DataFrame:
     """One row per possession sequence of a match.
 
-    The distinct events are aggregated once, per possession and (owning
-    team, play pattern); the totals and both most frequent values are then
-    read off that small table.
+    The distinct events are aggregated per possession and (owning team, play
+    pattern), and that small table is shuffled once on the possession; the
+    totals and both most frequent values, ties to the smallest text, need no
+    further shuffle.
     """
     keys = ["match_id", "possession"]
     fine = distinct_events(events).groupBy(*keys, "possession_team", "play_pattern").agg(
@@ -108,25 +101,18 @@ def possession_summary(events: DataFrame) -> DataFrame:
         F.max("minute").alias("end_minute"),
         F.max(is_type("Shot")).alias("has_shot"),
     )
-    base = fine.groupBy(*keys).agg(
+    owners = ["possession_team", "play_pattern"]
+    counted = fine.repartition(*keys)
+    for col in owners:
+        counted = counted.withColumn(f"{col}_n", F.sum("n").over(Window.partitionBy(*keys, col)))
+    most_frequent = [F.min_by(c, F.struct((-F.col(f"{c}_n")).alias("n"), F.col(c).alias("v"))).alias(c) for c in owners]
+    return counted.groupBy(*keys).agg(
+        *most_frequent,
         F.sum("n").alias("events"),
         F.sum("passes").alias("passes"),
         F.min("start_minute").alias("start_minute"),
         F.max("end_minute").alias("end_minute"),
-        F.max("has_shot").alias("has_shot"),
-    )
-    joined = base.join(_mode(fine, keys, "possession_team"), keys, "left").join(
-        _mode(fine, keys, "play_pattern"), keys, "left"
-    )
-    return joined.select(
-        *keys,
-        "possession_team",
-        "play_pattern",
-        "events",
-        "passes",
-        "start_minute",
-        "end_minute",
-        F.coalesce(F.col("has_shot"), F.lit(False)).alias("has_shot"),
+        F.coalesce(F.max("has_shot"), F.lit(False)).alias("has_shot"),
     )
 
 
@@ -229,7 +215,8 @@ def referee_discipline(matches: DataFrame, events: DataFrame) -> DataFrame:
     """Fouls and cards per referee, and cards per match."""
     refs = latest_deliveries(matches).where(F.col("referee").isNotNull()).select("match_id", "referee")
     per_ref = refs.groupBy("referee").agg(F.count(F.lit(1)).alias("matches"))
-    ev = distinct_events(events, absent_as_null=True).join(refs, "match_id", "inner")
+    offences = events.where(is_type("Foul Committed") | is_yellow() | is_red())
+    ev = distinct_events(offences, absent_as_null=True).join(refs, "match_id", "inner")
     cards = ev.groupBy("referee").agg(
         F.count_if(is_type("Foul Committed")).alias("fouls"),
         F.count_if(is_yellow()).alias("yellow_cards"),

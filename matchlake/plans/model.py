@@ -8,9 +8,11 @@ it is broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.operators.lookup import Dimension, materialize
 from matchlake.plans import dimensions, facts
@@ -65,5 +67,13 @@ class FeedModel:
     def match_fact(self) -> DataFrame:
         return facts.match_fact(self.matches, self.teams, self.managers, self.stadiums, self.referees)
 
-    def player_aggregated_fact(self) -> DataFrame:
+    def player_aggregated_fact(self, players: Sequence[int] | None = None) -> DataFrame:
+        """The player fact; with ``players`` only theirs, and only their events are read.
+
+        The player is part of the event key, so leaving out other players'
+        events before deduplication changes nothing for the chosen ones.
+        """
+        if players is not None:
+            events = self.events.where(F.col("player_id").isin([float(p) for p in players]))
+            return facts.player_aggregated_fact(facts.event_fact(events, self.teams), dimensions.player_dim(events))
         return facts.player_aggregated_fact(self.event_fact(), self.players.frame)

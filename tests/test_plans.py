@@ -31,3 +31,12 @@ def test_large_dimensions_are_not_broadcast(spark, small_lake, monkeypatch):
 def test_scans_read_only_needed_columns(spark, small_lake):
     plan = _plan(jobs.events_without_player(spark, small_lake))
     assert "ReadSchema: struct<player_id:double,match_id:bigint,type:string>" in plan
+
+
+def test_chosen_players_and_offences_are_filtered_before_the_shuffle(spark, small_lake):
+    assert "PushedFilters: [In(player_id, [5000.0,5001.0,5002.0])" in _plan(jobs.compare_players(spark, small_lake))
+    assert "PushedFilters: [Or(" in _plan(jobs.referee_discipline(spark, small_lake))
+
+
+def test_possessions_read_the_feed_once(spark, small_lake):
+    assert _plan(jobs.possession_summary(spark, small_lake)).count("FileScan") == 1
