@@ -8,21 +8,19 @@ bands, with as many bands and rows as the wanted recall asks for; texts that
 agree in a whole band are candidates, brought together by a shuffle on the
 band's hash. Candidates are verified on their full shingle sets.
 
-A band shared by many texts doesn't make all its pairs. Each text is verified
-against two hubs, the texts with the smallest and the largest id in the band,
-which settles bands of up to three texts and links nearly all of the others.
-Where larger bands still hold texts of different groups, other hubs are tried
-until they link nothing more or few pairs a text are left, and then all pairs
-left, those across groups, are verified too. So no two groups stay apart that a candidate pair
-would join, and a group of a million near copies costs a few comparisons a
-text.
+Every candidate pair is verified once, so both the groups and each text's
+number of links are whole. Small bands make their pairs as rows. A band shared
+by many texts is cut into parts, and each two parts are compared inside one
+task, which gives one row a text instead of one a pair: how many links the text
+has there, and the smallest text these lead to. Near copies share many bands; a
+pair counts only in the first large band it shares, and as a row only if it
+shares none.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -37,7 +35,9 @@ SIMILARITY = 0.8
 RECALL = 0.999  # share of pairs at the threshold that become candidates
 MAX_HASHES = 128
 BATCH_WORDS = 500_000
-OPEN_PAIRS = 8  # pairs across groups for each text of a band that are verified without trying other hubs first
+SMALL_BAND = 8  # texts of a band whose pairs are made as rows
+PART = 256  # texts of a larger band that are compared with as many others in one task
+COLUMNS = 8_192  # shingles compared at a time
 
 _ID, _TEXT = "__llm_id", "__llm_text"
 
@@ -136,19 +136,85 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(shingled, "id long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+def _links_of_small_bands(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(id, near, n_links) of both texts of each similar pair that shares a small band and no large one."""
+    other = members.select("band", F.col("id").alias("b"))
+    pairs = members.select("band", F.col("id").alias("a")).join(other, "band").where("a < b").select("a", "b").distinct()
+    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"), F.col("large").alias("large_a"))
+    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"), F.col("large").alias("large_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(first, "a")
         .join(second, "b")
+        .where(~F.arrays_overlap("large_a", "large_b"))
         .where(shared >= F.lit(similarity) * (F.size("of_a") + F.size("of_b") - shared))
-        .select("a", "b")
+        .select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("near"), F.lit(1).cast("long").alias("n_links"))
     )
 
 
+def shared_counts(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``first`` shares with each of ``second``."""
+    sets = [*first, *second]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    in_first = owner < len(first)
+    met = (np.bincount(column[in_first], minlength=len(values)) > 0) & (np.bincount(column[~in_first], minlength=len(values)) > 0)
+    owner, column = owner[met[column]], (np.cumsum(met) - 1)[column[met[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    counts = np.zeros((len(first), len(second)), np.int64)
+    for start in range(0, int(met.sum()), COLUMNS):
+        here = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[here], column[here] - start] = 1
+        counts += (holds[: len(first)] @ holds[len(first) :].T).astype(np.int64)
+    return counts
+
+
+def _smallest_linked(links: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric matrix of links, the first row that links lead to."""
+    found = np.full(len(links), -1)
+    for start in range(len(links)):
+        if found[start] < 0:
+            found[start], ahead = start, [start]
+            while ahead:
+                new = np.flatnonzero(links[ahead.pop()] & (found < 0))
+                found[new] = start
+                ahead.extend(new)
+    return found
+
+
+def _links_of_large_bands(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(id, near, n_links) of the texts with links in each two parts of a large band.
+
+    ``n_links`` counts the pairs that share no earlier large band; ``near`` is
+    the smallest text they lead to.
+    """
+    parts = F.ceil(F.col("n") / PART)
+    cut = members.select("band", "id", parts.alias("parts"), F.pmod(F.xxhash64("id", "band"), parts).alias("part"))
+    met = cut.select("band", "id", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    cells = met.select("band", "id", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("id")
+        band, low, high = (cell[c].iat[0] for c in ("band", "low", "high"))
+        part, shingles = cell["part"].to_numpy(), cell["shingles"].to_numpy()
+        earlier = [np.asarray(bands)[np.asarray(bands) < band] for bands in cell["large"]]
+        first, second = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        shared = shared_counts([shingles[i] for i in first], [shingles[i] for i in second])
+        sizes = np.array([len(s) for s in shingles])
+        similar = shared >= similarity * (sizes[first][:, None] + sizes[second] - shared)
+        similar &= shared_counts([earlier[i] for i in first], [earlier[i] for i in second]) == 0
+        links = np.zeros((len(cell), len(cell)), bool)
+        links[np.ix_(first, second)] = similar
+        links |= links.T
+        np.fill_diagonal(links, False)
+        ids, counts = cell["id"].to_numpy(), links.sum(axis=1)
+        return pd.DataFrame({"id": ids, "near": ids[_smallest_linked(links)], "n_links": counts})[counts > 0]
+
+    return cells.join(sets, "id").groupBy("band", "low", "high").applyInPandas(compare, "id long, near long, n_links long")
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """(id, group): the smallest id that links lead to, for every linked id."""
     both = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "link_ends")
@@ -169,56 +235,14 @@ def _groups(links: DataFrame) -> DataFrame:
             return groups
 
 
-def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` after new links between texts of different groups; only the groups they touch are joined anew."""
-    of_a = groups.select(F.col("id").alias("a"), F.col("group").alias("g"))
-    of_b = groups.select(F.col("id").alias("b"), F.col("group").alias("h"))
-    between = links.join(of_a, "a", "left").join(of_b, "b", "left")
-    between = between.select(F.coalesce("g", "a").alias("a"), F.coalesce("h", "b").alias("b")).distinct()
-    joined = _groups(stored(between, "group_links")).select(F.col("id").alias("old"), F.col("group").alias("new"))
-    kept = groups.join(joined, F.col("group") == F.col("old"), "left").select("id", F.coalesce("new", "group").alias("group"))
-    first_linked = joined.join(groups, F.col("old") == F.col("id"), "left_anti").select("old", "new")
-    return stored(kept.union(first_linked), "groups")
-
-
-def _bands_of_several_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(band, id, group) of the bands whose texts aren't all in one group yet."""
-    grouped = members.join(groups, "id", "left").select("band", "id", F.coalesce("group", "id").alias("group"))
-    several = grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h")
-    return grouped.join(several.select("band"), "band", "left_semi")
-
-
-def _open_pairs_a_text(apart: DataFrame) -> float:
-    """How many pairs across groups the bands hold for each of their texts; counted, not made."""
-    n = F.col("n").cast("double")
-    sizes = apart.groupBy("band", "group").agg(F.count("id").alias("n"))
-    bands = sizes.groupBy("band").agg(F.sum(n).alias("n"), F.sum(n * n).alias("within"))
-    return bands.agg(F.sum((n * n - F.col("within")) / 2) / F.sum("n")).first()[0] or 0.0
-
-
-def _pairs_with_new_hubs(apart: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each text with two hubs of its band that are in another group; hubs change with ``turn``."""
-    drawn = F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("draw"), "id", "group")
-    hubs = apart.groupBy("band").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"))
-    met = apart.join(hubs, "band").select("id", "group", F.explode(F.array("low", "high")).alias("hub"))
-    other = met.where("group != hub.group")
-    return other.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-
-
-def _pairs_across_groups(apart: DataFrame) -> DataFrame:
-    """All pairs (a, b) of texts that share a band but no group."""
-    other = apart.select("band", F.col("id").alias("b"), F.col("group").alias("h"))
-    return apart.withColumnRenamed("id", "a").join(other, "band").where("a < b AND group != h").select("a", "b").distinct()
-
-
 def near_duplicate_groups(
     docs: DataFrame, text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL
 ) -> DataFrame:
     """Every row of ``docs`` with ``class_id`` and ``n_links``.
 
     Rows of one group, and only those, share a ``class_id``: exact copies and
-    texts connected by links. ``n_links`` counts the different texts that were
-    verified to be similar to the row's; copies don't count. A null text is an
+    texts connected by links. ``n_links`` counts the different texts that are
+    similar to the row's, with the wanted recall; copies don't count. A null text is an
     empty one; texts without words equal only their exact copies. An empty
     table gives an empty result. Columns of ``docs`` that bear one of the two
     names are replaced.
@@ -230,43 +254,21 @@ def near_duplicate_groups(
     texts = docs.select(F.xxhash64(content).alias(_ID), content.alias(_TEXT))
     hasher = MinHasher(*choose_bands(similarity, recall, MAX_HASHES))
     members = stored(_band_rows(texts, hasher).distinct(), "bands")
-    hubs = (
-        members.groupBy("band")
-        .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("id").alias("n"))
-        .where("n > 1")
-    )
-    shared = stored(members.join(hubs, "band"), "shared_bands")
-    hub = F.explode(F.array("low", "high"))
-    pairs = shared.select("id", hub.alias("hub")).where("id != hub")
-    pairs = stored(pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "pairs")
+    sizes = members.groupBy("band").agg(F.count("id").alias("n")).where("n > 1")
+    shared = stored(members.join(sizes, "band"), "shared_bands")
+    small, large = shared.where(F.col("n") <= SMALL_BAND), shared.where(F.col("n") > SMALL_BAND)
 
     # Copies are reduced to one text where they are read, so no task gets all copies of one.
-    candidates = shared.select(F.col("id").alias(_ID)).distinct()
+    large_bands = F.collect_list(F.when(F.col("n") > SMALL_BAND, F.col("band"))).alias("large")
+    candidates = shared.groupBy("id").agg(large_bands)
     distinct = texts.groupBy(_ID).agg(F.first(_TEXT).alias(_TEXT))
-    sets = stored(_shingle_sets(distinct.join(candidates, _ID, "left_semi")), "shingle_sets")
-    links = stored(_verified(pairs, sets, similarity), "links")
-    groups = _groups(links)
-
-    # Larger bands that still hold several groups: try other hubs while many pairs are left, then verify all of them.
-    large, tried = shared.where("n > 3").select("band", "id"), pairs
-    for turn in count(1):
-        apart = stored(_bands_of_several_groups(large, groups), "mixed_bands")
-        if _open_pairs_a_text(apart) <= OPEN_PAIRS:
-            break
-        through_hubs = stored(_pairs_with_new_hubs(apart, turn).join(tried, ["a", "b"], "left_anti"), "hub_pairs")
-        more = stored(_verified(through_hubs, sets, similarity), "more_links")
-        tried = tried.unionByName(through_hubs)
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        groups = _with_links(groups, more)
-    rest = stored(_pairs_across_groups(apart).join(tried, ["a", "b"], "left_anti"), "open_pairs")
-    more = stored(_verified(rest, sets, similarity), "more_links")
-    if not more.isEmpty():
-        links = links.unionByName(more)
-        groups = _with_links(groups, more)
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
+    shingled = _shingle_sets(distinct.join(candidates.select(F.col("id").alias(_ID)), _ID, "left_semi"))
+    sets = stored(shingled.join(candidates, "id"), "shingle_sets")
+    links = stored(
+        _links_of_small_bands(small, sets, similarity).unionByName(_links_of_large_bands(large, sets, similarity)), "links"
+    )
+    groups = _groups(links.where("id != near").select(F.col("near").alias("a"), F.col("id").alias("b")).distinct())
+    ends = links.groupBy("id").agg(F.sum("n_links").alias("count"))
     known = stored(
         groups.join(ends, "id").select(F.col("id").alias("g_id"), "group", F.col("count").alias("g_links")), "text_groups"
     )

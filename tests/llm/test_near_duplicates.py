@@ -24,9 +24,10 @@ def _groups_by_all_pairs(texts):
     return {frozenset(i for i, g in enumerate(group) if g == name) for name in group}
 
 
-@pytest.mark.parametrize("open_pairs", [near_duplicates.OPEN_PAIRS, 0])
-def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, open_pairs):
-    monkeypatch.setattr(near_duplicates, "OPEN_PAIRS", open_pairs)
+@pytest.mark.parametrize("small_band, part", [(near_duplicates.SMALL_BAND, near_duplicates.PART), (3, 4), (1, 256)])
+def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, small_band, part):
+    monkeypatch.setattr(near_duplicates, "SMALL_BAND", small_band)
+    monkeypatch.setattr(near_duplicates, "PART", part)
     draw = random.Random(6)
     texts = []
     for _ in range(12):
@@ -44,6 +45,18 @@ def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, open_pairs):
     assert {frozenset(g) for g in found.values()} == _groups_by_all_pairs(texts)
 
 
+@pytest.mark.parametrize("small_band, part", [(near_duplicates.SMALL_BAND, near_duplicates.PART), (3, 4)])
+def test_every_link_inside_a_group_counts(spark, monkeypatch, small_band, part):
+    monkeypatch.setattr(near_duplicates, "SMALL_BAND", small_band)
+    monkeypatch.setattr(near_duplicates, "PART", part)
+    rows = []
+    for copies in (4, 30):
+        words = [f"w{copies}_{i}" for i in range(300)]
+        rows += [(copies, " ".join([*words, f"end{i}"]), None) for i in range(copies)]
+    found = near_duplicate_groups(spark.createDataFrame(rows + rows[:2], SCHEMA)).collect()
+    assert {(r["doc_id"], r["n_links"]) for r in found} == {(4, 3), (30, 29)}
+
+
 def test_bands_reach_the_recall():
     bands, rows = choose_bands(0.8, 0.999, 128)
     assert bands * rows <= 128
