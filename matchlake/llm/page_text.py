@@ -3,14 +3,14 @@
 The standard library's streaming parser turns a page into lines, one for each
 block of text, with the number of tags met on the way. A line's ratio is its
 characters per tag; article text has long lines with few tags, menus and lists
-of links the opposite. The ratios are smoothed with a Gaussian, so that a short
-paragraph between long ones stays high, and lines above a threshold taken from
-their spread form the content cluster.
+of links the opposite. The logarithms of the ratios are smoothed with a
+Gaussian, so that a short paragraph between long ones stays high, and lines
+above a threshold taken from their spread and mean form the content cluster.
 
 The cluster says where the article is; it then takes all of it. If its lines
 lie in an ``article`` or ``main`` element, every line of that element belongs
-to the text; otherwise all lines from the cluster's first to its last do, with
-the headings right before them. Elements that are never content (menus, forms,
+to the text; otherwise every line of the smallest container around the whole
+cluster does. Elements that are never content (menus, forms,
 scripts, and those whose class or id names an advert, a notice, a sidebar,
 reader comments and the like) give no lines at all.
 """
@@ -36,7 +36,8 @@ _BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody tfoot thead "
     "tr ul".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that hold a run of blocks, not one paragraph or list.
+_CONTAINERS = frozenset("article body center div form main section td".split())
 # Elements that never hold article text.
 _NEVER = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
@@ -59,7 +60,7 @@ class _Line:
     text: str
     tags: int
     home: int  # number of the enclosing article or main element, 0 outside any
-    heading: bool
+    element: int  # number of the innermost element, 0 for the page
 
 
 class _Lines(HTMLParser):
@@ -68,7 +69,9 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
-        self._open: list[tuple[str, bool, int]] = []  # tag, whether its text is left out, its home
+        self.parents = [0]  # of every element; 0 is the page itself
+        self.containers = [True]
+        self._open: list[tuple[str, bool, int, int]] = []  # tag, whether its text is left out, its home, its number
         self._counts: Counter[str] = Counter()  # open elements by tag, so that no search is in vain
         self._text: list[str] = []
         self._tags = 0
@@ -78,13 +81,12 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            home = self._open[-1][2] if self._open else 0
-            heading = any(tag in _HEADINGS for tag, _, _ in self._open[-3:])
-            self.lines.append(_Line(text, self._tags, home, heading))
+            _, _, home, element = self._open[-1] if self._open else ("", False, 0, 0)
+            self.lines.append(_Line(text, self._tags, home, element))
             self._tags = 0
 
     def _close_to(self, index: int) -> None:
-        self._counts.subtract(tag for tag, _, _ in self._open[index:])
+        self._counts.subtract(tag for tag, *_ in self._open[index:])
         del self._open[index:]
 
     def _close_open(self, tag: str, scopes: frozenset[str]) -> None:
@@ -107,13 +109,15 @@ class _Lines(HTMLParser):
             self._text.append(" ")
         if tag in _VOID:
             return
-        _, left_out, home = self._open[-1] if self._open else ("", False, 0)
+        _, left_out, home, parent = self._open[-1] if self._open else ("", False, 0, 0)
         if tag in ("article", "main") and not home and not left_out:
             self._homes += 1
             home = self._homes
         elif tag not in ("html", "body"):
             left_out = left_out or tag in _NEVER or (tag == "header" and not home) or _is_marked(attrs)
-        self._open.append((tag, left_out, home))
+        self._open.append((tag, left_out, home, len(self.parents)))
+        self.parents.append(parent)
+        self.containers.append(tag in _CONTAINERS)
         self._counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -151,17 +155,19 @@ def _is_marked(attrs: list[tuple[str, str | None]]) -> bool:
 
 
 def content_cluster(ratios: np.ndarray) -> np.ndarray:
-    """Which lines are content: smoothed ratio at or above the spread of all, or the highest if none is.
+    """Which lines are content: smoothed log ratio at or above the spread of all and half their mean.
 
+    Logarithms keep one very long line from setting the threshold for all others.
     Smoothing also lifts the lines next to a long one, so a line only counts
     if it lies between two with a high ratio of their own, or is one. Pages
     without any are content throughout.
     """
     reach = int(3 * SMOOTHING) + 1
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
+    ratios = np.log1p(ratios)
     padded = np.pad(ratios, reach, mode="edge")
     smooth = np.convolve(padded, kernel / kernel.sum(), mode="valid")
-    least = min(smooth.std(), smooth.max())
+    least = min(max(smooth.std(), smooth.mean() / 2), smooth.max())
     own = np.flatnonzero((smooth >= least) & (ratios >= least))
     if len(own) == 0:
         return np.ones(len(ratios), bool)
@@ -169,6 +175,23 @@ def content_cluster(ratios: np.ndarray) -> np.ndarray:
     return (smooth >= least) & (places >= own[0]) & (places <= own[-1])
 
 
+def _around(page: _Lines, content: np.ndarray) -> list[_Line]:
+    """Every line of the smallest container with more than one line that holds all lines marked in ``content``."""
+    held, marked = [0] * len(page.parents), [0] * len(page.parents)
+    for line, chosen in zip(page.lines, content, strict=True):
+        held[line.element] += 1
+        marked[line.element] += int(chosen)
+    for element in range(len(held) - 1, 0, -1):  # parents come before their children
+        held[page.parents[element]] += held[element]
+        marked[page.parents[element]] += marked[element]
+    holds_all = (e for e in range(len(held) - 1, 0, -1) if page.containers[e] and held[e] > 1 and marked[e] == marked[0])
+    top = next(holds_all, 0)
+    inside = [top == 0]
+    for element in range(1, len(held)):
+        inside.append(element == top or inside[page.parents[element]])
+    return [line for line in page.lines if inside[line.element]]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one block a line; empty for a null page or one without text."""
     parser = _Lines()
@@ -186,11 +209,7 @@ def main_text(html: str | None) -> str:
     if homes:
         home = max(homes, key=lambda h: (homes[h], -h))
         return "\n".join(line.text for line in lines if line.home == home)
-    chosen = np.flatnonzero(content)
-    first, last = int(chosen[0]), int(chosen[-1])
-    while first and lines[first - 1].heading:
-        first -= 1
-    return "\n".join(line.text for line in lines[first : last + 1])
+    return "\n".join(line.text for line in _around(parser, content))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

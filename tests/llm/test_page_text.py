@@ -22,6 +22,12 @@ def test_pages_without_an_article_element_use_the_cluster():
     assert main_text(html) == f"Title\n{LONG.strip()}\nNo.\n{LONG.strip()}"
 
 
+def test_one_very_long_paragraph_does_not_cut_the_others():
+    paragraphs = ["long " * 400, *(f"{i} " + "word " * 40 for i in range(20)), "The end."]
+    html = f"<body><div><a href='/'>Home</a></div><div>{''.join(f'<p>{p}</p>' for p in paragraphs)}</div></body>"
+    assert main_text(html) == "\n".join(p.strip() for p in paragraphs)
+
+
 def test_equal_lines_are_all_content():
     assert content_cluster(np.array([5.0, 5.0, 5.0])).all()
     assert main_text("<p>one</p><p>one</p>") == "one\none"
