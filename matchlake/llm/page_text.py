@@ -7,10 +7,10 @@ of links the opposite. The logarithms of the ratios are smoothed with a
 Gaussian, so that a short paragraph between long ones stays high, and lines
 above a threshold taken from their spread and mean form the content cluster.
 
-The cluster says where the article is; it then takes all of it. If its lines
-lie in an ``article`` or ``main`` element, every line of that element belongs
-to the text; otherwise every line of the smallest container around the whole
-cluster does. Elements that are never content (menus, forms,
+The cluster says where the article is; it then takes all of it. If most of its
+text lies in an ``article`` or ``main`` element, or in several side by side,
+every line of those belongs to the text; otherwise every line of the smallest
+container around the whole cluster does. Elements that are never content (menus, forms,
 scripts, and those whose class or id names an advert, a notice, a sidebar,
 reader comments and the like) give no lines at all.
 """
@@ -75,7 +75,7 @@ class _Lines(HTMLParser):
         self._counts: Counter[str] = Counter()  # open elements by tag, so that no search is in vain
         self._text: list[str] = []
         self._tags = 0
-        self._homes = 0
+        self.home_parents = [-1]  # the element around each article or main element; none for text outside
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -111,8 +111,8 @@ class _Lines(HTMLParser):
             return
         _, left_out, home, parent = self._open[-1] if self._open else ("", False, 0, 0)
         if tag in ("article", "main") and not home and not left_out:
-            self._homes += 1
-            home = self._homes
+            home = len(self.home_parents)
+            self.home_parents.append(parent)
         elif tag not in ("html", "body"):
             left_out = left_out or tag in _NEVER or (tag == "header" and not home) or _is_marked(attrs)
         self._open.append((tag, left_out, home, len(self.parents)))
@@ -201,14 +201,15 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     content = content_cluster(np.array([len(line.text) / max(1, line.tags) for line in lines]))
-    weight: dict[int, int] = {}
+    weight: Counter[int] = Counter()  # of the cluster's text, by the element around its articles
+    homes = set()
     for line, chosen in zip(lines, content, strict=True):
         if chosen:
-            weight[line.home] = weight.get(line.home, 0) + len(line.text)
-    homes = {home: size for home, size in weight.items() if home}
-    if homes:
-        home = max(homes, key=lambda h: (homes[h], -h))
-        return "\n".join(line.text for line in lines if line.home == home)
+            weight[parser.home_parents[line.home]] += len(line.text)
+            homes.add(line.home)
+    around = max(weight, key=lambda element: (weight[element], element >= 0, -element))
+    if around >= 0:
+        return "\n".join(line.text for line in lines if line.home in homes and parser.home_parents[line.home] == around)
     return "\n".join(line.text for line in _around(parser, content))
 
 

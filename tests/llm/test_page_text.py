@@ -28,6 +28,19 @@ def test_one_very_long_paragraph_does_not_cut_the_others():
     assert main_text(html) == "\n".join(p.strip() for p in paragraphs)
 
 
+def test_text_outside_articles_outweighs_a_small_one():
+    story = [f"{i} {LONG}".strip() for i in range(5)]
+    card = f"<div><article><p>{LONG}</p></article></div>"
+    html = f"<body><div>{''.join(f'<p>{p}</p>' for p in story)}</div>{card}</body>"
+    assert main_text(html).split("\n")[:5] == story
+
+
+def test_a_story_in_several_articles_stays_whole():
+    story = [f"{i} {LONG}".strip() for i in range(3)]
+    html = f"<body><div>{''.join(f'<article><p>{p}</p></article>' for p in story)}</div></body>"
+    assert main_text(html) == "\n".join(story)
+
+
 def test_equal_lines_are_all_content():
     assert content_cluster(np.array([5.0, 5.0, 5.0])).all()
     assert main_text("<p>one</p><p>one</p>") == "one\none"
