@@ -10,9 +10,11 @@ above a threshold taken from their spread and mean form the content cluster.
 The cluster says where the article is; it then takes all of it. If most of its
 text lies in an ``article`` or ``main`` element, or in several side by side,
 every line of those belongs to the text; otherwise every line of the smallest
-container around the whole cluster does. Elements that are never content (menus, forms,
-scripts, and those whose class or id names an advert, a notice, a sidebar,
-reader comments and the like) give no lines at all.
+container around the whole cluster does. Elements that are never content (menus,
+scripts, asides) give no lines at all. Forms and elements whose class or id
+names an advert, a notice, a sidebar, reader comments and the like give none
+either, unless they turn out to be wrappers: those that hold most of the page's
+text are content, and so is an article inside one.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ _BLOCKS = frozenset(
 _CONTAINERS = frozenset("article body center div form main section td".split())
 # Elements that never hold article text.
 _NEVER = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
+    "aside button canvas dialog footer head iframe menu nav noscript object script select style svg template "
     "textarea title".split()
 )
 # Words in a class, id or role that mark an element as something other than the article.
@@ -50,6 +52,7 @@ _MARKS = frozenset(
     "notices popup promo promoted promotion related search share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription teaser toolbar widget".split()
 )
+_REPLIES = frozenset("comment comments disqus".split())  # these may be longer than the article
 _MARK_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A paragraph left open ends where one of these begins outside it.
 _SCOPES = frozenset("button caption html object table td th".split())
@@ -63,6 +66,15 @@ class _Line:
     element: int  # number of the innermost element, 0 for the page
 
 
+@dataclass
+class _Open:
+    tag: str = ""
+    left_out: bool = False
+    home: int = 0
+    number: int = 0
+    within: int = 0  # 1 inside a marked element, 2 inside reader comments
+
+
 class _Lines(HTMLParser):
     """Collects the lines of a page from parser events."""
 
@@ -71,30 +83,54 @@ class _Lines(HTMLParser):
         self.lines: list[_Line] = []
         self.parents = [0]  # of every element; 0 is the page itself
         self.containers = [True]
-        self._open: list[tuple[str, bool, int, int]] = []  # tag, whether its text is left out, its home, its number
+        self._marks = [0]  # 1 for marked elements, 2 for reader comments, -1 where an article starts content again
+        self._has_article = False  # outside marked elements
+        self._open: list[_Open] = []
+        self._blocks: list[tuple[list[tuple[str, int]], int, _Open]] = []  # pieces of text, tags before, place
         self._counts: Counter[str] = Counter()  # open elements by tag, so that no search is in vain
-        self._text: list[str] = []
+        self._text: list[tuple[str, int]] = []  # each with its element
         self._tags = 0
         self.home_parents = [-1]  # the element around each article or main element; none for text outside
 
+    def _top(self) -> _Open:
+        return self._open[-1] if self._open else _Open()
+
     def _end_line(self) -> None:
-        text = " ".join("".join(self._text).split())
-        self._text.clear()
-        if text:
-            _, _, home, element = self._open[-1] if self._open else ("", False, 0, 0)
-            self.lines.append(_Line(text, self._tags, home, element))
+        if any(not piece.isspace() for piece, _ in self._text):
+            self._blocks.append((self._text, self._tags, self._top()))
             self._tags = 0
+        self._text = []
+
+    def _surroundings(self) -> list[bool]:
+        """For every element, whether its text is left out for a mark on it or around it.
+
+        Beside an article, a long notice of one block is no wrapper.
+        """
+        sizes, blocks = [0] * len(self.parents), [0] * len(self.parents)
+        for pieces, _, place in self._blocks:
+            blocks[place.number] += 1
+            for piece, element in pieces:
+                sizes[element] += len(piece)
+        for element in range(len(sizes) - 1, 0, -1):  # parents come before their children
+            sizes[self.parents[element]] += sizes[element]
+            blocks[self.parents[element]] += blocks[element]
+        out = [False]
+        for element in range(1, len(sizes)):
+            mark = self._marks[element]
+            wraps = 2 * sizes[element] > sizes[0] and (not self._has_article or (mark == 1 and blocks[element] > 1))
+            out.append(mark >= 0 and (out[self.parents[element]] or (mark > 0 and not wraps)))
+        return out
 
     def _close_to(self, index: int) -> None:
-        self._counts.subtract(tag for tag, *_ in self._open[index:])
+        self._counts.subtract(e.tag for e in self._open[index:])
         del self._open[index:]
 
     def _close_open(self, tag: str, scopes: frozenset[str]) -> None:
         """Close the innermost ``tag`` if no scope lies further in."""
         for i in range(len(self._open) - 1, -1, -1) if self._counts[tag] else ():
-            if self._open[i][0] == tag:
+            if self._open[i].tag == tag:
                 return self._close_to(i)
-            if self._open[i][0] in scopes:
+            if self._open[i].tag in scopes:
                 return None
         return None
 
@@ -106,17 +142,28 @@ class _Lines(HTMLParser):
             if tag == "li":
                 self._close_open("li", frozenset(("ul", "ol", "menu")))
         elif tag in ("br", "td", "th"):
-            self._text.append(" ")
+            self._text.append((" ", self._top().number))
         if tag in _VOID:
             return
-        _, left_out, home, parent = self._open[-1] if self._open else ("", False, 0, 0)
-        if tag in ("article", "main") and not home and not left_out:
-            home = len(self.home_parents)
-            self.home_parents.append(parent)
-        elif tag not in ("html", "body"):
-            left_out = left_out or tag in _NEVER or (tag == "header" and not home) or _is_marked(attrs)
-        self._open.append((tag, left_out, home, len(self.parents)))
-        self.parents.append(parent)
+        top = self._top()
+        left_out, home, within, mark = top.left_out, top.home, top.within, _mark(attrs)
+        if tag in ("article", "main") and not left_out:
+            if within and not mark and not self._has_article:
+                mark, within = -1, 0
+            elif not within and not home:
+                mark = 0
+            self._has_article |= tag == "article" and not top.within and not mark
+            if not home:
+                home = len(self.home_parents)
+                self.home_parents.append(top.number)
+        elif tag in ("html", "body"):
+            mark = 0
+        else:
+            left_out = left_out or tag in _NEVER or (tag == "header" and not home)
+            mark = mark or int(tag == "form")
+        self._open.append(_Open(tag, left_out, home, len(self.parents), max(within, mark)))
+        self._marks.append(mark)
+        self.parents.append(top.number)
         self.containers.append(tag in _CONTAINERS)
         self._counts[tag] += 1
 
@@ -130,28 +177,38 @@ class _Lines(HTMLParser):
         if tag in _BLOCKS:
             self._end_line()
         for i in range(len(self._open) - 1, -1, -1) if self._counts[tag] else ():
-            if self._open[i][0] == tag:
+            if self._open[i].tag == tag:
                 return self._close_to(i)
-            if self._open[i][0] in ("article", "main", "table") and tag not in _BLOCKS:
+            if self._open[i].tag in ("article", "main", "table") and tag not in _BLOCKS:
                 return None  # a stray inline end tag closes nothing further out
         return None
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][1]):
-            self._text.append(data)
+        top = self._top()
+        if not top.left_out:
+            self._text.append((data, top.number))
 
     def close(self) -> None:
         super().close()
         self._end_line()
-
-
-def _is_marked(attrs: list[tuple[str, str | None]]) -> bool:
-    return any(
-        word.lower() in _MARKS
+        out, tags = self._surroundings(), 0
+        for pieces, before, place in self._blocks:
+            tags += before
+            text = " ".join("".join(piece for piece, element in pieces if not out[element]).split())
+            if text:
+                self.lines.append(_Line(text, tags, place.home, place.number))
+                tags = 0
+
+
+def _mark(attrs: list[tuple[str, str | None]]) -> int:
+    """2 for an element named after reader comments, 1 for other marks, 0 for none."""
+    words = {
+        word.lower()
         for name, value in attrs
         if name in ("class", "id", "role") and value
         for word in _MARK_WORD.findall(value)
-    )
+    }
+    return 2 if words & _REPLIES else int(bool(words & _MARKS))
 
 
 def content_cluster(ratios: np.ndarray) -> np.ndarray:

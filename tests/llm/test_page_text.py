@@ -41,6 +41,25 @@ def test_a_story_in_several_articles_stays_whole():
     assert main_text(html) == "\n".join(story)
 
 
+def test_marked_wrappers_keep_their_article():
+    body = LONG.strip()
+    side = "<div class='sidebar'><p>Other news</p></div>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='no-ads'", "form", "div id='no-comments'"):
+        end = wrapper.split()[0]
+        assert main_text(f"<body><{wrapper}>{side}<article><p>{LONG}</p></article></{end}></body>") == body
+        assert main_text(f"<body><{wrapper}>{side}<div><p>{LONG}</p><p>{LONG}</p></div></{end}></body>") == f"{body}\n{body}"
+        assert main_text(f"<main><{wrapper}>{side}<p>{LONG}</p></{end}></main>") == body
+
+
+def test_long_reader_comments_stay_out():
+    replies = f"<section id='comments'><article><p>{LONG * 9}</p></article></section>"
+    assert main_text(f"<article><p>{LONG}</p>{replies}</article>{replies}") == LONG.strip()
+
+
+def test_a_long_advert_beside_a_short_article_stays_out():
+    assert main_text(f"<div class='ad'>{LONG}</div><article><p>Short.</p></article>") == "Short."
+
+
 def test_equal_lines_are_all_content():
     assert content_cluster(np.array([5.0, 5.0, 5.0])).all()
     assert main_text("<p>one</p><p>one</p>") == "one\none"
