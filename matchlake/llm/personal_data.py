@@ -10,8 +10,10 @@ on held-out texts, decides which become spans. A chosen span is added only
 where no stronger one lies, so every fixed-pattern span stays.
 
 The trees learn from the texts themselves: a proposal that a validated fixed
-pattern confirms is an example of its kind, one that no pattern touches is a
-counterexample. What a validator checks (checksums, number ranges, the leading
+pattern confirms is an example of its kind, and so is a confirmed address with
+its signs written out. Others are counterexamples, except those that may well be
+personal data no pattern can confirm: written-out addresses, and numbers without
+a plus that are grouped like a confirmed phone number or follow a cue word. What a validator checks (checksums, number ranges, the leading
 plus) is no feature, so the trees have to go by format and context.
 """
 
@@ -44,12 +46,16 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _NUMBER = re.compile(r"\(?[0-9](?:[\x20().-]{0,2}[0-9])++")
-_AT = re.compile(r"@|[\[(\x20](?:at|AT)[\])\x20]")
+_AT = re.compile(r"@|\x20?[\[(\x20](?:at|AT)[\])\x20]")
 _LOCAL_BEFORE = re.compile(r"[A-Za-z0-9._%+-]{1,64}$")
-_DOMAIN_AFTER = re.compile(r"\x20?[A-Za-z0-9-]{1,63}(?:(?:\.|[\[(\x20](?:dot|DOT)[\])\x20])[A-Za-z0-9-]{1,63}){1,8}")
+_DOMAIN_AFTER = re.compile(r"\x20?[A-Za-z0-9-]{1,63}(?:(?:\.|\x20?[\[(\x20](?:dot|DOT)[\])\x20]\x20?)[A-Za-z0-9-]{1,63}){1,8}")
 # Words that announce personal data, in the languages of the texts.
 _CUES = re.compile(r"mail|phone|tel|call|fax|mobil|contact|card|carte|karte|tarjeta|visa|\bip\b|addr|host", re.IGNORECASE)
 
+_PHONE_CUES = re.compile(r"phone|tel|call|fax|mobil|contact", re.IGNORECASE)
+# Ways to write out the at sign and the dots of an address.
+_WRITTEN_OUT = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", " (dot) "), (" at ", " dot "))
+
 
 def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
@@ -136,6 +142,21 @@ def _features(text: str, start: int, end: int) -> list[float]:
     ]
 
 
+def _written_out(text: str, start: int, end: int) -> Iterator[list[float]]:
+    """Features of an address in its place, with its signs written out in each way."""
+    before, after = text[max(0, start - 24) : start], text[end : end + 8]
+    local, domain = text[start:end].split("@")
+    for at, dot in _WRITTEN_OUT:
+        address = local + at + domain.replace(".", dot)
+        yield _features(before + address + after, len(before), len(before) + len(address))
+
+
+def _grouping(number: str) -> str:
+    """How a number is grouped; empty for plain digits, which say nothing."""
+    shape = re.sub(r"[0-9]", "0", number.lstrip("+"))
+    return shape if shape.strip("0") else ""
+
+
 class SpanJudge:
     """Trees and a threshold for each kind."""
 
@@ -143,12 +164,35 @@ class SpanJudge:
         """Fit on ``texts``: three quarters grow the trees, the others set the thresholds."""
         rows: dict[tuple[int, bool], list[list[float]]] = {}
         labels: dict[tuple[int, bool], list[int]] = {}
+        groupings: set[str] = set()  # of confirmed phone numbers
+        open_numbers: list[tuple[str, tuple[int, bool], list[float]]] = []  # counterexamples unless grouped like one
+
+        def learn(group: tuple[int, bool], features: list[float], label: int) -> None:
+            rows.setdefault(group, []).append(features)
+            labels.setdefault(group, []).append(label)
+
         for i, text in enumerate(texts):
-            known = set(fixed_spans(text))
+            fixed = fixed_spans(text)
+            known, others = set(fixed), _Taken(fixed)
             for start, kind, end in proposals(text):
-                group = kind, i % 4 == 3
-                rows.setdefault(group, []).append(_features(text, start, end))
-                labels.setdefault(group, []).append((start, kind, end) in known)
+                group, features = (kind, i % 4 == 3), _features(text, start, end)
+                if (start, kind, end) in known:
+                    learn(group, features, 1)
+                    if kind == 3:  # the plus is no feature, so this is also an example without it
+                        groupings.add(_grouping(text[start:end]))
+                elif kind in (1, 2) or not others.is_free((start, kind, end)):
+                    learn(group, features, 0)
+                elif kind == 3 and not _PHONE_CUES.search(text, max(0, start - 24), start):
+                    open_numbers.append((_grouping(text[start:end]), group, features))
+                elif kind == 0 and "@" in text[start:end]:
+                    learn(group, features, 0)
+            for start, kind, end in fixed:
+                if kind == 0:
+                    for features in _written_out(text, start, end):
+                        learn((kind, i % 4 == 3), features, 1)
+        for grouping, group, features in open_numbers:
+            if not grouping or grouping not in groupings:
+                learn(group, features, 0)
         self.models: dict[int, tuple[BoostedTrees, float]] = {}
         for kind in range(len(KINDS)):
             if (kind, False) in rows and (kind, True) in rows:
@@ -182,12 +226,17 @@ class _Taken:
                 self._starts.append(start)
                 self._ends.append(end)
 
+    def is_free(self, span: Span) -> bool:
+        """Whether nothing taken touches ``span``."""
+        at = bisect_left(self._starts, span[2])
+        return not (at and self._ends[at - 1] > span[0])
+
     def add(self, span: Span) -> bool:
         """Take ``span`` if it is free."""
+        if not self.is_free(span):
+            return False
         start, _, end = span
         at = bisect_left(self._starts, end)
-        if at and self._ends[at - 1] > start:
-            return False
         self._starts.insert(at, start)
         self._ends.insert(at, end)
         return True

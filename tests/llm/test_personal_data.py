@@ -57,6 +57,19 @@ def test_judge_finds_phone_numbers_that_lack_the_plus():
     assert new[chosen[0][0] : chosen[0][2]].endswith(new[24:34].strip())
 
 
+def test_judge_learns_nothing_against_common_unconfirmed_data():
+    draw = random.Random(5)
+    texts = []
+    for i in range(800):
+        number = f"1 ({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
+        address = f"jo{i}@site{i}.example.org" if i % 3 else f"jo{i} [at] site{i} [dot] org"
+        texts.append(f"write to {address} or ring me at home on {'+' * (i % 5 > 1)}{number}, order {draw.randrange(10**7, 10**8)}")
+    judge = SpanJudge(texts)
+    new = "write to ann [at] place [dot] org or ring me at home on 1 (201) 555-0123, order 12345678"
+    found = [(KINDS[kind], new[start:end]) for start, kind, end in judge.choose(new, fixed_spans(new))]
+    assert found == [("email", "ann [at] place [dot] org"), ("phone", "1 (201) 555-0123")]
+
+
 def test_documents_of_any_kind(spark):
     rows = [
         (1, "é write to jo.doe+x@mail.example.com or 10.0.0.255, 4111-1111-1111-1111", "old"),
