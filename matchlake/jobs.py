@@ -8,10 +8,13 @@ place them under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.operators.lookup import materialize
 from matchlake import schemas
+from matchlake.operators.lookup import materialize
 from matchlake.plans import (
     audits,
     cleaning,
@@ -22,15 +25,20 @@ from matchlake.plans import (
     incremental,
     match_analytics,
     models,
+    passing_play,
     ratings,
     reporting,
+    scouting,
     sketches,
+    sql_reports,
+    updates,
     validation,
     warehouse,
 )
 from matchlake.plans.model import FeedModel
-from matchlake.session import fresh_path, work_path
+from matchlake.session import ensure_checkpoint_dir, fresh_path, work_path
 from matchlake.sources import feeds, lake
+from matchlake.sources.parts import PartStore
 
 
 def _matches(spark: SparkSession, root: str) -> DataFrame:
@@ -41,6 +49,11 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return feeds.read_match_events(spark, root)
 
 
+def _lake_root(spark: SparkSession, root: str) -> str:
+    """Where the feeds of ``root`` are landed."""
+    return work_path(spark, "lake", warehouse.database_for(root))
+
+
 # Dimensions ---------------------------------------------------------------
 
 
@@ -185,6 +198,11 @@ def season_summary(spark: SparkSession, root: str) -> DataFrame:
     return match_analytics.season_summary(_matches(spark, root), _events(spark, root))
 
 
+def match_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each match record with the time it was valid."""
+    return match_analytics.match_history(_matches(spark, root))
+
+
 def matches_without_events(spark: SparkSession, root: str) -> DataFrame:
     return match_analytics.matches_without_events(_matches(spark, root), _events(spark, root))
 
@@ -237,6 +255,47 @@ def referee_discipline(spark: SparkSession, root: str) -> DataFrame:
     return event_analytics.referee_discipline(_matches(spark, root), _events(spark, root))
 
 
+# Play and players ---------------------------------------------------------
+
+
+def player_threat_added(spark: SparkSession, root: str) -> DataFrame:
+    """How much each player's completed passes and carries raised the chance of a goal."""
+    database = warehouse.database_for(root)
+    warehouse.ensure_database(spark, database)
+
+    def store(cells: DataFrame) -> DataFrame:
+        warehouse.write_table(cells, database, "pitch_cell_values")
+        return warehouse.read_table(spark, database, "pitch_cell_values")
+
+    return passing_play.player_threat_added(feeds.read_detailed_events(spark, root), store)
+
+
+def pass_network(spark: SparkSession, root: str) -> DataFrame:
+    """Links given and received by each player of a team, and the player's influence."""
+    database = warehouse.database_for(root)
+    warehouse.ensure_database(spark, database)
+    warehouse.write_table(passing_play.pass_links(feeds.read_detailed_events(spark, root)), database, "pass_links")
+    return passing_play.pass_network(warehouse.read_table(spark, database, "pass_links"))
+
+
+def play_by_score_state(spark: SparkSession, root: str) -> DataFrame:
+    """Passes, shots and goals of each team and its opponents while leading, level or trailing."""
+    return passing_play.play_by_score_state(feeds.read_detailed_events(spark, root))
+
+
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """The ten players whose playing profile is nearest to that of each chosen player."""
+    return scouting.similar_players(FeedModel(spark, root).player_aggregated_fact(), dashboards.DEFAULT_PLAYERS)
+
+
+def scouting_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's measures per match, ranked among the players of the same position."""
+    model = FeedModel(spark, root)
+    ensure_checkpoint_dir(spark)
+    fact = model.event_fact().select("player_id", "match_id", "position", *facts.COUNTED_COLUMNS).checkpoint()
+    return scouting.scouting_report(fact, facts.player_aggregated_fact(fact, model.players.frame))
+
+
 # Audits -------------------------------------------------------------------
 
 
@@ -273,6 +332,11 @@ def null_key_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconcile_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each match's official score beside the goals in its event feed."""
+    return audits.reconcile_scores(_matches(spark, root), _events(spark, root))
+
+
 def name_variants(spark: SparkSession, root: str) -> DataFrame:
     return audits.name_variants(_matches(spark, root), _events(spark, root))
 
@@ -313,11 +377,14 @@ def validate_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_match_events(spark: SparkSession, root: str) -> DataFrame:
-    """Rule counts of the event feed; failing rows quarantined, the rest landed."""
-    base = fresh_path(spark, "validate_match_events")
-    return validation.validate_match_events(
-        _matches(spark, root), _events(spark, root), f"{base}/quarantine", f"{base}/accepted"
-    )
+    """Rule counts of the event feed; failing rows quarantined, the rest landed as the current events."""
+    landed = lake.VersionedTable(spark, f"{_lake_root(spark, root)}/match_events")
+
+    def land(rows: DataFrame) -> None:
+        landed.commit(feeds.conform_events(rows), (landed.current_version() or 0) + 1, "validated")
+
+    quarantine = fresh_path(spark, "validate_match_events", "quarantine")
+    return validation.validate_match_events(_matches(spark, root), _events(spark, root), quarantine, land)
 
 
 # Team graph and ratings ---------------------------------------------------
@@ -382,17 +449,71 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.refresh_warehouse(spark, root)
 
 
+def check_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every key in the written facts finds exactly one dimension row."""
+    return warehouse.check_warehouse(spark, root)
+
+
+UPDATE_CUTOFF = "2025-01-01 00:00:00"
+
+
+def update_warehouse(spark: SparkSession, root: str, cutoff: str = UPDATE_CUTOFF) -> DataFrame:
+    """Load the deliveries before ``cutoff``, update with all others, and report both row counts."""
+    store = PartStore(spark, fresh_path(spark, "updated_warehouse"))
+    matches, events = _matches(spark, root), _events(spark, root)
+
+    def loaded(column: str) -> F.Column:
+        return F.coalesce(F.col(column) < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+
+    earlier = events.where(loaded("ingested_at"))
+    updates.update_warehouse(store, matches.where(loaded("last_updated")), earlier, earlier.limit(0), "first load")
+    before = updates.row_counts(store, warehouse.ALL_OUTPUTS)
+    later = matches.where(~loaded("last_updated")), events.where(~loaded("ingested_at"))
+    updates.update_warehouse(store, *later, earlier, "update")
+    after = updates.row_counts(store, warehouse.ALL_OUTPUTS)
+    rows = [(name, before[name], after[name]) for name in warehouse.ALL_OUTPUTS]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
 # Landing, export and incremental merges -----------------------------------
 
 
 def ingest_feeds_to_lake(spark: SparkSession, root: str) -> DataFrame:
     """Land the three feeds as conformed, tagged Parquet datasets."""
-    lake_root = work_path(spark, "lake", warehouse.database_for(root))
     return lake.land_feeds(
-        feeds.read_competitions(spark, root), _matches(spark, root), _events(spark, root), lake_root
+        feeds.read_competitions(spark, root), _matches(spark, root), _events(spark, root), _lake_root(spark, root)
     )
 
 
+def load_season(
+    spark: SparkSession, root: str, competition_id: int | None = None, season_id: int | None = None
+) -> DataFrame:
+    """Land one season's matches with their events; by default the season with most matches."""
+    matches = _matches(spark, root)
+    if competition_id is None or season_id is None:
+        competition_id, season_id = lake.busiest_season(matches) or (None, None)
+    store = PartStore(spark, work_path(spark, "season", warehouse.database_for(root)))
+    return lake.land_season(matches, _events(spark, root), competition_id, season_id, store)
+
+
+def append_event_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """The event feed and the provider's newer format as one dataset."""
+    out = fresh_path(spark, "all_events")
+    both = feeds.append_event_feeds(feeds.conform_events(_events(spark, root)), feeds.read_detailed_events(spark, root))
+    both.write.parquet(out)
+    return spark.read.schema(both.schema).parquet(out)
+
+
+def run_sql_reports(spark: SparkSession, root: str, reports: Mapping[str, str] = sql_reports.DISTINCT_NAMES) -> DataFrame:
+    """Run SQL reports over the feeds as Competitions, Matches and Events and publish each result."""
+    readers = {
+        "Competitions": lambda session: feeds.read_competitions(session, root),
+        "Matches": lambda session: feeds.read_matches(session, root),
+        "Events": lambda session: feeds.read_match_events(session, root),
+    }
+    return sql_reports.run_sql_reports(spark, readers, reports, fresh_path(spark, "sql_reports"))
+
+
 def export_matches_csv(spark: SparkSession, root: str) -> DataFrame:
     """The match feed written as CSV with a header and read back."""
     out = fresh_path(spark, "matches_csv")
@@ -413,11 +534,15 @@ def upsert_matches_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_event_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Event batches by quarter of ingested_at merged in load order into the event fact."""
+    """Event batches by quarter of ingested_at merged in load order into the event fact.
+
+    A stopped job goes on where it was when started again. Event keys hold team
+    ids, so a changed team dimension starts a table of its own.
+    """
     model = FeedModel(spark, root)
-    return incremental.merge_event_batches(
-        spark, model.events, model.teams, fresh_path(spark, "event_fact_incremental"), MERGE_PERIOD
-    )
+    teams = model.teams.frame.agg(F.sum(F.xxhash64("team_id", "team").cast("decimal(38,0)"))).first()[0]
+    path = work_path(spark, "event_fact_incremental", warehouse.database_for(root), f"teams-{teams or 0}")
+    return incremental.merge_event_batches(spark, model.events, model.teams, path, MERGE_PERIOD)
 
 
 __all__ = sorted(

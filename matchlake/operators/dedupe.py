@@ -49,9 +49,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
 def latest_deliveries(matches: DataFrame) -> DataFrame:
     """Each match once, at its latest delivery (largest ``last_updated``)."""
     return latest_per_key(matches, ["match_id"], "last_updated")
-
-
-def rows_beyond_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The rows ``first_per_key`` would discard."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) > 1).drop(_RN)

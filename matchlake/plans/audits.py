@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake import schemas
-from matchlake.sources.feeds import ABSENT_MARK
+from matchlake.operators.dedupe import latest_deliveries
+from matchlake.sources.feeds import ABSENT_MARK, feed_events
 
 LATENESS_DAYS = 7
 
@@ -212,3 +215,73 @@ def name_variants(matches: DataFrame, events: DataFrame) -> DataFrame:
     return grouped.where(F.size("variants") >= 2).select(
         "domain", "key", "variants", F.size("variants").cast("int").alias("n")
     )
+
+
+def reconcile_scores(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """Each match's official score beside the goals in its event feed.
+
+    A side's event goals are its own plus the own goals the feed lists under
+    the other side. Repeats and re-deliveries of an event count once. Matches
+    without a score or without any event are left out.
+    """
+    goal, own_goal = F.col("shot_outcome") == "Goal", F.col("type") == "Own Goal Against"
+    per_team = (
+        feed_events(events.where(goal | own_goal))
+        .groupBy("match_id", "team")
+        .agg(F.count_if(goal).alias("goals"), F.count_if(own_goal).alias("own_goals"))
+    )
+    scored = latest_deliveries(matches).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    covered = scored.join(events.select("match_id").distinct(), "match_id", "left_semi")
+    home, away = F.col("team") == F.col("home_team"), F.col("team") == F.col("away_team")
+    per_match = (
+        covered.join(per_team, "match_id", "left")
+        .groupBy("match_id", "home_score", "away_score")
+        .agg(
+            F.sum(F.when(home, F.col("goals")).otherwise(0) + F.when(away, F.col("own_goals")).otherwise(0)).alias("home_event_goals"),
+            F.sum(F.when(away, F.col("goals")).otherwise(0) + F.when(home, F.col("own_goals")).otherwise(0)).alias("away_event_goals"),
+        )
+    )
+    agrees = (F.col("home_score") == F.col("home_event_goals")) & (F.col("away_score") == F.col("away_event_goals"))
+    return per_match.withColumn("agrees", agrees)
+
+
+def lookup_faults(
+    facts: Mapping[str, DataFrame],
+    dimensions: Mapping[str, tuple[DataFrame, str]],
+    lookups: Sequence[tuple[str, str, str]],
+) -> DataFrame:
+    """Per lookup (fact, its column, dimension): how many fact rows don't find exactly one dimension row.
+
+    ``dimensions`` names each dimension's id column. A fact is read once and
+    reduced to counts per column and value before it meets the dimensions.
+    """
+    keys, members = [], []
+    for name, fact in facts.items():
+        columns = [(column, dimension) for table, column, dimension in lookups if table == name]
+        pairs = [
+            F.struct(F.lit(c).alias("column_name"), F.lit(d).alias("dimension"), F.col(c).cast("bigint").alias("id"))
+            for c, d in columns
+        ]
+        combined = fact.groupBy(*[c for c, _ in columns]).agg(F.count(F.lit(1)).alias("n"))
+        keys.append(combined.select(F.lit(name).alias("table_name"), F.inline(F.array(*pairs)), "n"))
+    for name, (dimension, column) in dimensions.items():
+        ids = dimension.select(F.lit(name).alias("dimension"), F.col(column).cast("bigint").alias("id"))
+        members.append(ids.groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("found")))
+    per_value = reduce(DataFrame.unionByName, keys).groupBy("table_name", "column_name", "dimension", "id").agg(F.sum("n").alias("n"))
+    found = F.coalesce("found", F.lit(0))
+    present = F.col("id").isNotNull()
+    counted = (
+        per_value.join(reduce(DataFrame.unionByName, members), ["dimension", "id"], "left")
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(~present, F.col("n")).otherwise(0)).alias("nulls"),
+            F.sum(F.when(present & (found == 0), F.col("n")).otherwise(0)).alias("missing"),
+            F.sum(F.when(present & (found > 1), F.col("n")).otherwise(0)).alias("repeated"),
+        )
+    )
+    every = next(iter(facts.values())).sparkSession.createDataFrame(
+        [(table, column) for table, column, _ in lookups], "table_name string, column_name string"
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "nulls", "missing", "repeated")]
+    return every.join(counted, ["table_name", "column_name"], "left").select("table_name", "column_name", *counts)

@@ -151,7 +151,20 @@ def match_wide(match_dim_df: DataFrame, match_fact_df: DataFrame) -> DataFrame:
     )
 
 
-def _player_counts(event_fact_df: DataFrame) -> DataFrame:
+# The event attributes the sixteen player measures are counted from.
+COUNTED_COLUMNS = [
+    "event_type",
+    "pass_outcome",
+    "pass_goal_assist",
+    "foul_committed_type",
+    "foul_committed_card",
+    "shot_outcome",
+    "interception_outcome",
+]
+
+
+def player_counts(event_fact_df: DataFrame) -> DataFrame:
+    """Per player id: their events and the sixteen measures."""
     t = F.col("event_type")
     po = F.col("pass_outcome")
     card = F.col("foul_committed_card")
@@ -176,7 +189,8 @@ def _player_counts(event_fact_df: DataFrame) -> DataFrame:
         icp.isin("Lost Out", "Lost In Play"),
     ]
     return event_fact_df.groupBy("player_id").agg(
-        *[F.count_if(p).alias(name) for p, name in zip(measures, schemas.PLAYER_MEASURES)]
+        F.count(F.lit(1)).alias("events"),
+        *[F.count_if(p).alias(name) for p, name in zip(measures, schemas.PLAYER_MEASURES)],
     )
 
 
@@ -187,7 +201,11 @@ def player_aggregated_fact(event_fact_df: DataFrame, player_dim_df: DataFrame) -
     so a frequent player costs one row in the shuffle, and an id with two
     spellings gets both rows with the same counts.
     """
-    counts = _player_counts(event_fact_df)
+    return players_with_counts(player_dim_df, player_counts(event_fact_df))
+
+
+def players_with_counts(player_dim_df: DataFrame, counts: DataFrame) -> DataFrame:
+    """Player dimension rows with the measures of their id; players without events are left out."""
     return player_dim_df.join(counts, "player_id", "inner").select(
         "player_id", "player", *schemas.PLAYER_MEASURES
     )

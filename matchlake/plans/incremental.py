@@ -8,7 +8,6 @@ applied twice after a restart.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,9 @@ from matchlake import schemas
 from matchlake.operators.dedupe import latest_per_key, smallest_per_key
 from matchlake.operators.lookup import Dimension
 from matchlake.plans.facts import event_candidates
-from matchlake.plans.warehouse import BUCKET_COLUMN, RANGE_END, RANGE_START, range_bucket
-from matchlake.session import ensure_checkpoint_dir
-from matchlake.sources.lake import MARKER_SCHEMA, VersionedTable
+from matchlake.plans.warehouse import RANGE_END, RANGE_START, range_bucket
+from matchlake.sources.lake import VersionedTable
+from matchlake.sources.parts import PartStore
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -82,72 +81,19 @@ def calendar_batches(df: DataFrame, column: str, period: str) -> list[tuple[str,
     ]
 
 
-def _committed_batches(spark: SparkSession, path: str) -> set[str]:
-    try:
-        markers = spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true").json(f"{path}/_commits")
-        return {r["batch"] for r in markers.select("batch").collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return set()
-        raise
-
-
 # The incrementally maintained fact uses narrow match ranges, so a batch that
-# brings events of a few matches rewrites only a few partitions.
+# brings events of a few matches rewrites only a few parts.
 MERGE_INTERVAL = 100
 
 
-def merge_event_batch(
-    spark: SparkSession,
-    fact_path: str,
-    candidates: DataFrame,
-    has_table: bool,
-    start: int = RANGE_START,
-    end: int = RANGE_END,
-    interval: int = MERGE_INTERVAL,
-) -> None:
-    """Upsert event_fact-shaped rows into the fact by event key, touching only their partitions.
-
-    The fact is partitioned by match_id range and every key lives in the
-    partition of its match, so only partitions the batch touches are read,
-    merged and rewritten (dynamic partition overwrite). The merged rows are
-    checkpointed first, which detaches them from the files they replace.
-    """
-    # The batch is read twice (its partitions, then the merge); compute it once.
-    batch = candidates.withColumn(BUCKET_COLUMN, range_bucket("match_id", start, end, interval)).persist()
-    try:
-        _merge_into_partitions(spark, fact_path, batch, has_table, start, end, interval)
-    finally:
-        batch.unpersist()
-
-
-def _merge_into_partitions(
-    spark: SparkSession, fact_path: str, batch: DataFrame, has_table: bool, start: int, end: int, interval: int
-) -> None:
-    touched = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
-    if has_table:
-        ids = [b for b in touched if b is not None]
-        cond = F.col(BUCKET_COLUMN).isin(ids)
-        if None in touched:
-            cond = cond | F.col(BUCKET_COLUMN).isNull()
-        current = spark.read.parquet(fact_path).where(cond).select(*batch.columns)
-        rows = current.unionByName(batch)
-    else:
-        rows = batch
-    merged = smallest_per_key(rows.drop(BUCKET_COLUMN), ["event_id"], prethin=False).withColumn(
-        BUCKET_COLUMN, range_bucket("match_id", start, end, interval)
-    )
-    ensure_checkpoint_dir(spark)
-    cached = merged.persist()
-    merged = cached.checkpoint(eager=True)
-    cached.unpersist()
-    (
-        merged.repartition(BUCKET_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(fact_path)
-    )
+def match_part(start: int = RANGE_START, end: int = RANGE_END, interval: int = MERGE_INTERVAL) -> F.Column:
+    """The part a match belongs to: its id range, or ``other`` outside all ranges."""
+    return F.coalesce(range_bucket("match_id", start, end, interval).cast("string"), F.lit("other"))
+
+
+def keep_preferred_events(rows: DataFrame) -> DataFrame:
+    """One row per event key, by the same rule as a full build of the event fact."""
+    return smallest_per_key(rows, ["event_id"], prethin=False)
 
 
 def merge_event_batches(
@@ -159,18 +105,15 @@ def merge_event_batches(
 ) -> DataFrame:
     """Apply event batches, grouped by load-time period, in load order into the fact.
 
-    A commit marker is written after each batch; a restart skips committed
-    batches and re-applies an interrupted one, which the idempotent merge
-    makes safe. A committed period that has gained rows since is merged again.
+    Every key lives in the part of its match, so a batch reads and rewrites
+    only the parts it has rows for. Each batch is committed whole: a job that
+    stops within one leaves the table as it was before it and, started again
+    on the same folder, goes on from there. A committed period that has gained
+    rows since is merged again.
     """
-    done = _committed_batches(spark, fact_path)
-    has_table = bool(done)
+    store = PartStore(spark, fact_path)
+    done = store.batches()
     for name, batch in calendar_batches(events, "ingested_at", period):
-        if name in done:
-            continue
-        merge_event_batch(spark, fact_path, event_candidates(batch, teams), has_table)
-        has_table = True
-        marker = spark.createDataFrame([(len(done) + 1, name, 0)], MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(f"{fact_path}/_commits/{name}-{uuid.uuid4().hex}")
-        done.add(name)
-    return spark.read.parquet(fact_path).select(*schemas.EVENT_FACT_COLUMNS)
+        if name not in done:
+            store.merge(event_candidates(batch, teams), match_part(), keep_preferred_events, name)
+    return store.read(schemas.EVENT_FACT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake import schemas
 from matchlake.functions.dates import parse_date
 from matchlake.functions.football import GROUP_STAGE, points, side_outcome
-from matchlake.operators.dedupe import latest_deliveries
+from matchlake.operators.dedupe import latest_deliveries, smallest_per_key
 from matchlake.operators.rolling import trailing_sums
 
 SEASON = ["competition_id", "season_id"]
@@ -259,3 +259,27 @@ def season_summary(matches: DataFrame, events: DataFrame) -> DataFrame:
         F.try_divide(F.coalesce("goals", F.lit(0)), F.col("scored_matches")).cast("double").alias("goals_per_match"),
         F.try_divide(F.col("level"), F.col("knockouts")).cast("double").alias("level_knockout_share"),
     )
+
+
+def match_history(matches: DataFrame) -> DataFrame:
+    """Every version of a match record with the time it was valid.
+
+    Deliveries of a match in order of ``last_updated`` form one version as long
+    as nothing else changes; a value that returns after a change starts a new
+    one. ``valid_to`` is exclusive and null for the current version. Repeats of
+    a delivery and the order of the rows make no difference.
+    """
+    deliveries = smallest_per_key(matches, ["match_id", "last_updated"])
+    values = [c for c in matches.columns if c not in ("match_id", "last_updated")]
+    record = F.struct(*values)
+    in_time = Window.partitionBy("match_id").orderBy("last_updated")
+    starts = deliveries.withColumn("__before", F.lag(record).over(in_time)).where(
+        F.col("__before").isNull() | ~record.eqNullSafe(F.col("__before"))
+    )
+    return starts.select(
+        "match_id",
+        F.row_number().over(in_time).alias("version"),
+        F.col("last_updated").alias("valid_from"),
+        F.lead("last_updated").over(in_time).alias("valid_to"),
+        *values,
+    )

@@ -8,6 +8,8 @@ every rule, with zero counts where nothing failed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def _apply(
     df: DataFrame,
     rules: dict[str, Column],
     quarantine_path: str,
-    accepted_path: str,
+    accept: Callable[[DataFrame], object],
     columns: list[str] | None = None,
 ) -> DataFrame:
     spark = df.sparkSession
@@ -77,9 +79,7 @@ def _apply(
     tagged = df.select(*keep, failed.alias("failed_rules")).persist()
     try:
         tagged.where(F.size("failed_rules") > 0).write.mode("errorifexists").parquet(quarantine_path)
-        tagged.where(F.size("failed_rules") == 0).drop("failed_rules").write.mode("errorifexists").parquet(
-            accepted_path
-        )
+        accept(tagged.where(F.size("failed_rules") == 0).drop("failed_rules"))
     finally:
         tagged.unpersist()
     quarantined = spark.read.parquet(quarantine_path)
@@ -102,14 +102,18 @@ def _apply(
 
 def validate_matches(matches: DataFrame, quarantine_path: str, accepted_path: str) -> DataFrame:
     """Check every match row; returns failing rows and distinct matches per rule."""
-    return _apply(matches, match_rules(), quarantine_path, accepted_path)
+    return _apply(
+        matches, match_rules(), quarantine_path, lambda rows: rows.write.mode("errorifexists").parquet(accepted_path)
+    )
 
 
 def validate_match_events(
-    matches: DataFrame, events: DataFrame, quarantine_path: str, accepted_path: str
+    matches: DataFrame, events: DataFrame, quarantine_path: str, accept: Callable[[DataFrame], object]
 ) -> DataFrame:
     """Check every event row against the rules and against the match feed.
 
+    ``accept`` writes the rows that fail no rule on to where they belong.
+
     The match feed is reduced to distinct (match_id, team) pairs of all its
     deliveries, at most two per delivery, before it meets the events.
     """
@@ -136,4 +140,4 @@ def validate_match_events(
     )
     checked = joined.select("e.*", *[r.alias(f"__rule_{n}") for n, r in rules.items()])
     flags = {n: F.col(f"__rule_{n}") for n in rules}
-    return _apply(checked, flags, quarantine_path, accepted_path, columns=events.columns)
+    return _apply(checked, flags, quarantine_path, accept, columns=events.columns)

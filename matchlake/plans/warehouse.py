@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from matchlake import schemas
 from matchlake.operators.lookup import Dimension, materialize
 from matchlake.plans import facts
+from matchlake.plans.audits import lookup_faults
 from matchlake.plans.model import FeedModel
 from matchlake.session import work_path
 
@@ -80,13 +81,6 @@ def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(f"`{database}`.`{name}`")
 
 
-def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Run ``sql`` with each keyword frame registered as a temporary view of that name."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
-
 def range_bucket(col: str, start: int, end: int, interval: int) -> F.Column:
     """Bucket of a half-open id range; null (the overflow partition) outside [start, end)."""
     c = F.col(col).cast("bigint")
@@ -287,3 +281,30 @@ def refresh_warehouse(spark: SparkSession, root: str, database: str | None = Non
     for r in build_reporting_layer(spark, database).collect():
         counts[r["table_name"]] = r["rows"]
     return _counts(spark, {n: counts[n] for n in ALL_OUTPUTS})
+
+
+# Every id the two reporting models look up: fact, its column, dimension.
+REPORT_LOOKUPS = [
+    ("match_fact", "home_team_id", "team_dim"),
+    ("match_fact", "away_team_id", "team_dim"),
+    ("match_fact", "home_manager_id", "manager_dim"),
+    ("match_fact", "away_manager_id", "manager_dim"),
+    ("match_fact", "stadium_id", "stadium_dim"),
+    ("match_fact", "referee_id", "referee_dim"),
+    ("event_fact", "match_id", "match_dim"),
+    ("event_fact", "player_id", "player_dim"),
+    ("event_fact", "team_id", "team_dim"),
+]
+
+
+def check_warehouse(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """How many rows of the written facts don't find exactly one row in each dimension they name."""
+    database = database or database_for(root)
+    tables = {t for fact, _, dimension in REPORT_LOOKUPS for t in (fact, dimension)}
+    _ensure_upstream(spark, root, database, sorted(tables))
+    written = {t: read_table(spark, database, t) for t in tables}
+    return lookup_faults(
+        {t: written[t] for t in ("match_fact", "event_fact")},
+        {t: (written[t], t.replace("_dim", "_id")) for t in tables if t.endswith("_dim")},
+        REPORT_LOOKUPS,
+    )

@@ -117,6 +117,30 @@ MATCH_EVENTS = T.StructType(
     EVENT_FEED.fields + [T.StructField("source", _S, True), T.StructField("ingested_at", _TS, True)]
 )
 
+# The provider's newer event format: an event id, the half, and where each move ended.
+DETAILED_EVENTS = _struct(
+    ("event_id", _L),
+    ("match_id", _L),
+    ("period", _L),
+    ("timestamp", _S),
+    ("minute", _L),
+    ("type", _S),
+    ("team", _S),
+    ("team_id", _L),
+    ("player", _S),
+    ("player_id", _D),
+    ("possession", _L),
+    ("possession_team", _S),
+    ("play_pattern", _S),
+    ("location", T.ArrayType(_D, True)),
+    ("end_location", T.ArrayType(_D, True)),
+    ("under_pressure", _B),
+    ("pass_outcome", _S),
+    ("shot_outcome", _S),
+    ("source", _S),
+    ("ingested_at", _TS),
+)
+
 PASSENGERS = _struct(
     ("passenger_id", _L),
     ("survived", _L),

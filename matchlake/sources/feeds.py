@@ -39,6 +39,10 @@ def read_match_events(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, table_path(root, "match_events"), schemas.MATCH_EVENTS)
 
 
+def read_detailed_events(spark: SparkSession, root: str) -> DataFrame:
+    return read_parquet(spark, table_path(root, "detailed_events"), schemas.DETAILED_EVENTS)
+
+
 def read_passengers(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, table_path(root, "passengers"), schemas.PASSENGERS)
 
@@ -87,17 +91,15 @@ def events_of_matches(events: DataFrame, matches: DataFrame) -> DataFrame:
     return events.join(matches.select("match_id").distinct(), "match_id", "left_semi")
 
 
-def union_by_name(frames: list[DataFrame]) -> DataFrame:
-    """Append frames by column name, keeping repeats; a column one frame lacks is null there.
+def append_event_feeds(*feeds: DataFrame) -> DataFrame:
+    """Append event feeds of different formats by column name, keeping every row.
 
-    Files whose column types disagree should each be read with the declared
-    schema first (``read_parquet``), so that the union has one type per column.
+    The result has each column that any of the feeds has; where a feed lacks
+    one, its rows hold null. The order of the feeds makes no difference to the rows.
     """
-    if not frames:
-        raise ValueError("union_by_name needs at least one frame")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+    out = feeds[0]
+    for feed in feeds[1:]:
+        out = out.unionByName(feed, allowMissingColumns=True)
     return out
 
 

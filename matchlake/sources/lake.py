@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.sources.feeds import ABSENT_MARK, conform, conform_events, tag_source
+from matchlake.sources.feeds import ABSENT_MARK, conform, conform_events, events_of_matches, matches_of_season, tag_source
+from matchlake.sources.parts import PartStore, replace_together
 
 FEED_TAGS = ("competitions", "matches", "match_events")
 
-MARKER_SCHEMA = "version bigint, batch string, rows bigint"
 VERSION_MARKER_SCHEMA = "version bigint, batch string, rows bigint, folder string"
 
 
@@ -115,6 +115,38 @@ def land_feeds(
     return spark.createDataFrame(rows, "dataset string, rows bigint, na_replaced bigint")
 
 
+def busiest_season(matches: DataFrame) -> tuple[int, int] | None:
+    """The (competition_id, season_id) with most matches, ties to the smallest ids; None without any."""
+    season = ["competition_id", "season_id"]
+    sizes = matches.dropna(subset=season).groupBy(*season).agg(F.count_distinct("match_id").alias("n"))
+    first = sizes.orderBy(F.col("n").desc(), *season).first()
+    return first and (first["competition_id"], first["season_id"])
+
+
+def land_season(
+    matches: DataFrame, events: DataFrame, competition_id: int, season_id: int, store: PartStore
+) -> DataFrame:
+    """Land one season's match rows and the event rows of those matches, replacing an earlier season.
+
+    Both datasets keep every delivery as it came and change together, so a
+    reader never pairs the matches of one landing with the events of another.
+    Returns the rows landed per match. An unknown season lands two empty datasets.
+    """
+    season = matches_of_season(matches, competition_id, season_id)
+    frames = {"matches": season, "match_events": events_of_matches(events, season)}
+    replace_together(store, frames, f"season-{competition_id}-{season_id}")
+    landed = {
+        name: store.read(frame.schema, [name]).groupBy("match_id").agg(F.count(F.lit(1)).alias("n"))
+        for name, frame in frames.items()
+    }
+    return (
+        landed["matches"]
+        .withColumnRenamed("n", "match_rows")
+        .join(landed["match_events"].withColumnRenamed("n", "event_rows"), "match_id", "left")
+        .select("match_id", "match_rows", F.coalesce("event_rows", F.lit(0)).alias("event_rows"))
+    )
+
+
 # Quotes are doubled inside quoted fields; leading and trailing spaces are kept;
 # null is an empty field and the empty text is written as a quoted "".
 CSV_OPTIONS = {

@@ -2,14 +2,13 @@
 
 Every job reads landed event files as a stream with a declared schema,
 keeps its state in a checkpoint folder (so a stop and restart neither loses
-nor double-counts rows), and writes through ``foreachBatch`` into a
-``VersionedTable``: micro-batch n becomes version n + 1 and is committed
-only after it is written, so a re-executed micro-batch overwrites its own
-version instead of adding to it.
-
-Repeats are removed with a streaming ``dropDuplicates`` on the 27 feed
-columns without a watermark, because a re-delivery may arrive weeks later;
-the deduplication state therefore holds every distinct event seen. At scale
+nor double-counts rows), and writes through ``foreachBatch`` into a table
+whose changes are committed only after they are written, so a re-executed
+micro-batch leaves the same rows instead of adding to them.
+
+Running counts remove repeats with a streaming ``dropDuplicates`` on the 27
+feed columns without a watermark, because a re-delivery may arrive weeks
+later; their state therefore holds every distinct event seen. At scale
 run these jobs with the RocksDB state store provider so that state lives on
 local disk of the executors and in the checkpoint, not on the JVM heap.
 """
@@ -22,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schemas
+from matchlake.plans.incremental import match_part
 from matchlake.sources.feeds import conform_events
 from matchlake.sources.lake import VersionedTable
+from matchlake.sources.parts import PartStore
 
 FILES_PER_TRIGGER = 4
 
@@ -107,80 +108,58 @@ def stream_live_scores(spark: SparkSession, source_dir: str, checkpoint_dir: str
     return table.read()
 
 
-def ingest_rate_windows(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str) -> DataFrame:
-    """Rows, matches and players landed per hour of load time; late rows are never dropped."""
-    ev = read_event_stream(spark, source_dir)
-    per_hour = ev.groupBy(F.window("ingested_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.collect_set("match_id").alias("match_ids"),
-        F.collect_set("player_id").alias("player_ids"),
-    )
-    out = per_hour.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "rows",
-        F.size("match_ids").cast("bigint").alias("matches"),
-        F.size("player_ids").cast("bigint").alias("players"),
+def rows_per_hour(windows: DataFrame) -> DataFrame:
+    """Rows, matches and players per hour from counts per hour, match and player."""
+    return windows.groupBy("window_start", "window_end").agg(
+        F.sum("rows").alias("rows"),
+        F.count_distinct("match_id").alias("matches"),
+        F.count_distinct("player_id").alias("players"),
     )
-    table = VersionedTable(spark, table_dir)
-    _run(out, "update", keyed_upsert(table, ["window_start"]), checkpoint_dir, "ingest_rate")
-    return table.read()
 
 
-LANDING_INTERVAL = 100
-
-
-def merge_landed_events(spark: SparkSession, path: str, updates: DataFrame) -> None:
-    """Merge (event, earliest load time) rows into the landed folder, one match range at a time.
+def ingest_rate_windows(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str) -> DataFrame:
+    """Rows, matches and players landed per hour of load time; late rows are never dropped.
 
-    The landed folder is partitioned by match_id range; only the partitions
-    the micro-batch touches are read, merged (earliest load time wins) and
-    rewritten with dynamic partition overwrite. Merging is idempotent, so a
-    re-executed micro-batch leaves the same rows.
+    The stream counts rows per hour, match and player, so a state row is a key
+    and a number however much is landed in an hour. Counts only grow, so the
+    largest one seen is the current one, also when a micro-batch runs again.
+    The stored counts are kept by day.
     """
-    from matchlake.plans.warehouse import BUCKET_COLUMN, RANGE_END, RANGE_START, range_bucket
-    from matchlake.session import ensure_checkpoint_dir
-
-    bucket = range_bucket("match_id", RANGE_START, RANGE_END, LANDING_INTERVAL)
-    batch = updates.withColumn(BUCKET_COLUMN, bucket)
-    touched = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
-    rows = batch
-    try:
-        current = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        current = None
-    if current is not None:
-        ids = [b for b in touched if b is not None]
-        cond = F.col(BUCKET_COLUMN).isin(ids)
-        if None in touched:
-            cond = cond | F.col(BUCKET_COLUMN).isNull()
-        rows = current.where(cond).select(*batch.columns).unionByName(batch)
-    merged = rows.groupBy(*schemas.EVENT_FEED_COLUMNS, "source", BUCKET_COLUMN).agg(
-        F.min("ingested_at").alias("ingested_at")
-    )
-    ensure_checkpoint_dir(spark)
-    cached = merged.persist()
-    merged = cached.checkpoint(eager=True)
-    cached.unpersist()
-    (
-        merged.repartition(BUCKET_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
+    keys = ["window_start", "window_end", "match_id", "player_id"]
+    hour = F.window("ingested_at", "1 hour")
+    counts = (
+        read_event_stream(spark, source_dir)
+        .groupBy(hour.alias("hour"), "match_id", "player_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), *keys[2:], "rows")
     )
+    store = PartStore(spark, table_dir)
+
+    def sink(updates: DataFrame, batch_id: int) -> None:
+        day = F.col("window_start").cast("date").cast("string")
+        store.merge(updates, day, lambda rows: rows.groupBy(*keys).agg(F.max("rows").alias("rows")), f"batch-{batch_id}")
+
+    _run(counts, "update", sink, checkpoint_dir, "ingest_rate")
+    return rows_per_hour(store.read(counts.schema))
+
+
+def keep_earliest_load(rows: DataFrame) -> DataFrame:
+    """Each distinct event once, with its earliest load time."""
+    return rows.groupBy(*schemas.EVENT_FEED_COLUMNS, "source").agg(F.min("ingested_at").alias("ingested_at"))
 
 
 def stream_events_to_lake(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str) -> DataFrame:
-    """Each distinct event landed once with its earliest load time, in match-range partitions."""
-    ev = conform_events(read_event_stream(spark, source_dir))
-    landed = ev.groupBy(*schemas.EVENT_FEED_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
-    landed = landed.select(*schemas.EVENT_FEED_COLUMNS, F.lit("match_events").alias("source"), "ingested_at")
+    """Each distinct event landed once with its earliest load time, in parts by match range.
 
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        merge_landed_events(spark, table_dir, updates)
+    The landed table is the memory of what has been seen, so the stream itself
+    keeps no state. A micro-batch rewrites only the parts of its matches and
+    is committed whole; run again after a stop, it leaves the same rows.
+    """
+    store = PartStore(spark, table_dir)
+
+    def sink(arrived: DataFrame, batch_id: int) -> None:
+        store.merge(keep_earliest_load(arrived), match_part(), keep_earliest_load, f"batch-{batch_id}")
 
-    _run(landed, "update", sink, checkpoint_dir, "events_to_lake")
-    return spark.read.parquet(table_dir).select(*schemas.MATCH_EVENTS.fieldNames())
+    arriving = conform_events(read_event_stream(spark, source_dir)).withColumn("source", F.lit("match_events"))
+    _run(arriving, "append", sink, checkpoint_dir, "events_to_lake")
+    return store.read(schemas.MATCH_EVENTS)

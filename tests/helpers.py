@@ -61,3 +61,30 @@ def matches_df(spark, rows):
 
 def events_df(spark, rows):
     return spark.createDataFrame(rows, schemas.MATCH_EVENTS)
+
+
+def detailed_row(**kw):
+    base = {c: None for c in schemas.DETAILED_EVENTS.fieldNames()}
+    base.update(
+        event_id=1,
+        match_id=1,
+        period=1,
+        timestamp="00:00:01.000",
+        minute=0,
+        type="Pass",
+        team="A",
+        player_id=1.0,
+        possession=1,
+        possession_team="A",
+        play_pattern="Regular Play",
+        source="detailed_events",
+        ingested_at=datetime(2026, 1, 1),
+    )
+    base.update(kw)
+    return tuple(base[c] for c in schemas.DETAILED_EVENTS.fieldNames())
+
+
+def detailed_df(spark, rows):
+    """One row per dict of values; ids follow the order unless given."""
+    numbered = [detailed_row(**{"event_id": i, "timestamp": f"00:{i:02d}:00.000", **r}) for i, r in enumerate(rows, 1)]
+    return spark.createDataFrame(numbered, schemas.DETAILED_EVENTS)

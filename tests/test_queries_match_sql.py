@@ -12,7 +12,7 @@ import pytest
 from matchlake import jobs
 
 SQL_DIR = Path(jobs.__file__).resolve().parent / "plans" / "sql"
-TABLES = ["competitions", "matches", "match_events", "passengers"]
+TABLES = ["competitions", "matches", "match_events", "passengers", "detailed_events"]
 
 
 def _norm(v):

@@ -76,7 +76,8 @@ def test_event_rules(spark, scratch):
             event_row(team="C"),
         ],
     )
-    out = {r["rule"]: r["rows"] for r in validation.validate_match_events(m, e, f"{scratch}/q", f"{scratch}/a").collect()}
+    checked = validation.validate_match_events(m, e, f"{scratch}/q", lambda rows: rows.write.parquet(f"{scratch}/a"))
+    out = {r["rule"]: r["rows"] for r in checked.collect()}
     assert out == {
         "player_mismatch": 1,
         "player_id_not_whole": 1,
