@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.boilerplate_lines import remove_widespread_lines
@@ -18,6 +18,7 @@ from matchlake.llm.repeated_passages import repeated_passages
 from matchlake.llm.repetition import rarely_repeats, repetition_measures, too_short_or_repeated
 from matchlake.llm.sharding import shard_rows
 from matchlake.llm.token_counts import read_rank_file, token_counts
+from matchlake.llm.whitening import fit_whitening, whiten
 
 SHARD_WEIGHTS = (1.0,) * 8
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -70,13 +71,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def spans_of_kind(spans: Column, kind: str) -> Column:
+    """How many of the comma-joined ``spans`` are of ``kind``."""
+    return F.size(F.filter(F.split(spans, ","), lambda span: span.startswith(f"{kind}:"))).cast("long")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal-data spans of every document, and how many of each kind the fixed patterns find."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    fixed = F.split("fixed_spans", ",")
-    counts = [
-        F.size(F.filter(fixed, lambda s, k=kind: s.startswith(f"{k}:"))).cast("long").alias(f"n_{kind}") for kind in KINDS
-    ]
+    counts = [spans_of_kind(F.col("fixed_spans"), kind).alias(f"n_{kind}") for kind in KINDS]
     return personal_spans(docs, fit_judge(docs)).select(
         "doc_id", *counts, F.sha2("fixed_spans", 256).alias("base_sha256"), "spans"
     )
@@ -130,3 +133,26 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("runs", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's first sixteen whitened components, one row each, with what they explain."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    fitted = fit_whitening(vectors)
+    if fitted is None:
+        return spark.createDataFrame([], columns)
+    shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances[:16]])
+    return whiten(vectors, fitted).select(
+        "vec_id",
+        F.posexplode("whitened").alias("place", "whitened"),
+        "deviation",
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
