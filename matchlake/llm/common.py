@@ -31,6 +31,17 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def usable_vector(vector: Column) -> Column:
+    """Whether a vector is there and all its entries are finite numbers."""
+    finite = F.forall(vector, lambda c: F.coalesce(F.abs(c.cast("double")) < F.lit(float("inf")), F.lit(False)))
+    return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
+
+
+def grid_steps(vector: Column, per_unit: int) -> Column:
+    """Every entry of a vector as a whole number of steps, rounded down."""
+    return F.transform(vector, lambda c: F.floor(c.cast("double") * per_unit))
+
+
 def with_longs(docs: DataFrame, names: list[str]) -> StructType:
     """The schema of ``docs`` followed by long columns ``names``."""
     return StructType([*docs.schema.fields, *(StructField(n, LongType()) for n in names)])

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from matchlake.llm.boilerplate_lines import remove_widespread_lines
 from matchlake.llm.common import stored, text_key
 from matchlake.llm.decontamination import find_items
+from matchlake.llm.hard_negatives import hard_negatives
 from matchlake.llm.mixing import cycled_weights, mix_sources
 from matchlake.llm.near_duplicates import near_duplicate_groups
+from matchlake.llm.packing import pack_pieces, token_pieces
 from matchlake.llm.page_text import extract_main_text
 from matchlake.llm.personal_data import KINDS, fit_judge, personal_spans
 from matchlake.llm.repeated_passages import repeated_passages
@@ -156,3 +158,18 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.get(shares, F.col("place")).alias("explained"),
         F.lit(fitted.identity_error).alias("identity_error"),
     )
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; a seventh of the labels are moved on by one first."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces, their place in sequences of 2048 tokens, and a checksum of their ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(stored(digests, "pieces"))

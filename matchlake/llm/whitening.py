@@ -20,27 +20,18 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from matchlake.llm.common import grid_steps, usable_vector
+
 GRID = 64  # steps per unit
 OFFSET = 1_000_000  # added to every step number
 _EXACT = 2**20  # products of smaller numbers add up exactly in a double, 4096 at a time
 _VECTOR = "__llm_vector"
 
 
-def usable(vector: Column) -> Column:
-    """Whether a vector is there and all its entries are finite numbers."""
-    finite = F.forall(vector, lambda c: F.coalesce(F.abs(c.cast("double")) < F.lit(float("inf")), F.lit(False)))
-    return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
-
-
-def steps(vector: Column) -> Column:
-    """The grid step of every entry, before the offset."""
-    return F.transform(vector, lambda c: F.floor(c.cast("double") * GRID))
-
-
 @dataclass(frozen=True)
 class Whitening:
     """What fitting learns: ``count`` different vectors, their sums, and the directions by falling variance."""
@@ -130,7 +121,7 @@ def fit_whitening(vectors: DataFrame, vector: str = "embedding") -> Whitening |
     others must have one length. The driver receives one number per pair of
     dimensions, never a vector.
     """
-    different = vectors.where(usable(F.col(vector))).select(steps(F.col(vector)).alias(_VECTOR)).distinct()
+    different = vectors.where(usable_vector(F.col(vector))).select(grid_steps(F.col(vector), GRID).alias(_VECTOR)).distinct()
     partial = different.mapInPandas(_products, "a int, b int, high long, low long")
     sums = partial.groupBy("a", "b").agg(F.sum("high").alias("high"), F.sum("low").alias("low")).collect()
     if not sums:
@@ -163,7 +154,7 @@ def whiten(vectors: DataFrame, fitted: Whitening, vector: str = "embedding", com
     """
     names = ["deviation", "whitened"]
     vectors = vectors.drop(*names)
-    rows = vectors.where(usable(F.col(vector))).withColumn(_VECTOR, steps(F.col(vector)))
+    rows = vectors.where(usable_vector(F.col(vector))).withColumn(_VECTOR, grid_steps(F.col(vector), GRID))
     schema = StructType([*vectors.schema.fields, StructField(names[0], LongType()), StructField(names[1], ArrayType(DoubleType()))])
     n, sums = fitted.count, np.array([s - fitted.count * OFFSET for s in fitted.sums])
     scaled = fitted.directions[:, :components] / np.sqrt(fitted.variances[:components])
