@@ -13,9 +13,12 @@ and puts each in the place its number has in the plan.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -33,20 +36,57 @@ _TEXT = "__llm_text"
 Lengths = tuple[int, ...]  # of the pieces in a sequence, rising
 
 
+# A word that ends in a letter or number and then ASCII punctuation; no token spans the two.
+_PUNCTUATED = re.compile(r"(.*[^\W\d_])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
+_LATIN_END = "\u0250"  # letters before this one have kept their case rules in all versions of Unicode
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letters that byte-level vocabularies write bytes as, by the byte read as a Latin-1 character.
+
+    Visible characters stand for themselves, all others for those from 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in visible)
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class _WordIds(dict):
-    """Token ids of words, as little-endian bytes. No token spans white space, so words are encoded one by one."""
+    """Token ids of words, as little-endian bytes. No token spans white space, so words are encoded one by one.
+
+    Most words are new spellings of known ones: they end in punctuation or have
+    capitals. Plain lower-case words go straight to the vocabulary's merges,
+    which skips the tokenizer's own splitting; everything else is left to it.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._merges, self._letters = tokenizer, tokenizer.model, _byte_letters()
+
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode()
+        if parts := _PUNCTUATED.fullmatch(text):
+            return self[parts[1].encode()] + self[parts[2].encode()]
+        if not text.isalpha() or max(text) >= _LATIN_END:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        plain = normalize("NFC", text).lower().encode()
+        if plain != word:
+            return self[plain]
+        tokens = self._merges.tokenize(plain.decode("latin-1").translate(self._letters))
+        return np.array([t.id for t in tokens], "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= WORDS_KEPT:
             self.clear()
-        ids = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+        self[word] = ids = self._encode(word)
         return ids
 
 
+@cache
+def _word_ids(tokenizer_file: str) -> _WordIds:
+    """The words a Python worker has met so far; later tasks of the worker go on with them."""
+    return _WordIds(Tokenizer.from_file(tokenizer_file))
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, text: str = "text", capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
@@ -55,8 +95,8 @@ def token_pieces(
     The columns of ``docs`` but ``text`` are followed by ``piece`` (from 0),
     ``start`` (ids before it), ``length`` and ``ids`` (little-endian unsigned
     32-bit numbers); columns of ``docs`` with these names are replaced. Null
-    and empty texts have the end id alone. The tokenizer must end tokens at
-    white space and drop it.
+    and empty texts have the end id alone. The tokenizer must lower-case texts
+    and merge bytes within runs of letters, and drop white space.
     """
     others = docs.drop("piece", "start", "length", "ids")
     others = others.select(*[c for c in others.columns if c.lower() != text.lower()], F.col(text).alias(_TEXT))
@@ -64,7 +104,7 @@ def token_pieces(
     end = end_id.to_bytes(4, "little")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _WordIds(Tokenizer.from_file(tokenizer_file))
+        words = _word_ids(tokenizer_file)
         for frame in frames:
             rows, found = [], []
             for row, t in enumerate(frame[_TEXT]):

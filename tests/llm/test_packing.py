@@ -61,6 +61,7 @@ def test_plans_do_not_take_longer_for_more_pieces():
 
 def test_ids_equal_those_of_whole_texts(spark, small_lake, tokenizer_file):
     odd = ["Don't STOP now", "x\x1cy z ́a", "<|endoftext|> and a<|startoftext|>b", "ΟΔΟΣ İI", "a\x0b\x0c\r\nb", "", None]
+    odd += ["Cafe\u0301, café! STRASSE-straße ß. naïve's I'll 'tis x² ²! Ⅷ. ﬁx ŉ ǅ Ǆungla", "don't! l'Été' a_b. _ __! 3rd, 42. é?é"]
     given = spark.createDataFrame([(i, t) for i, t in enumerate(odd)], "doc_id long, text string")
     docs = given.unionByName(spark.read.parquet(f"{small_lake}/documents.parquet").select(F.col("doc_id") + 100, "text").toDF("doc_id", "text"))
     pieces = token_pieces(docs, tokenizer_file).orderBy("doc_id", "piece").collect()
