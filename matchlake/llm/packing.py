@@ -36,9 +36,12 @@ _TEXT = "__llm_text"
 Lengths = tuple[int, ...]  # of the pieces in a sequence, rising
 
 
-# A word that ends in a letter or number and then ASCII punctuation; no token spans the two.
-_PUNCTUATED = re.compile(r"(.*[^\W\d_])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
-_LATIN_END = "\u0250"  # letters before this one have kept their case rules in all versions of Unicode
+_LATIN_END = "\u0250"  # letters before this one have the same case rules in all versions of Unicode
+# A word that ends in a Latin letter or a digit and then ASCII punctuation; no token spans the two. The
+# dotted capital I is left out, since it ends in a mark once it is written small.
+_PUNCTUATED = re.compile(
+    r"(.*[A-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f])([!-&(-/:-@\[-`{-~]+)", re.DOTALL
+)
 
 
 def _byte_letters() -> dict[int, str]:
@@ -61,12 +64,14 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._merges, self._letters = tokenizer, tokenizer.model, _byte_letters()
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, word: bytes) -> bytes:
         text = word.decode()
-        if parts := _PUNCTUATED.fullmatch(text):
+        special = any(token in text for token in self._special)
+        if not special and (parts := _PUNCTUATED.fullmatch(text)):
             return self[parts[1].encode()] + self[parts[2].encode()]
-        if not text.isalpha() or max(text) >= _LATIN_END:
+        if special or not text.isalpha() or max(text) >= _LATIN_END:
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         plain = normalize("NFC", text).lower().encode()
         if plain != word:
