@@ -112,28 +112,27 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How many bytes of every document stand in repeated 400-byte strings, and a digest of the others."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    """Every document without its repeated 400-byte strings, and how many bytes stood in them.
+
+    ``n_bytes`` is the size as given and ``n_kept`` what is left. A cut inside a
+    character leaves a replacement character in ``text``; the digest is of the bytes.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     found = repeated_passages(docs).select(
-        "text_key",
-        removed.alias("removed"),
-        F.size("spans").cast("long").alias("runs"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
-    text = F.coalesce("text", F.lit(""))
-    whole = docs.select(
-        "doc_id",
-        text_key(F.col("text")).alias("text_key"),
-        F.octet_length(text).cast("long").alias("n_bytes"),
-        F.sha2(text, 256).alias("text_sha256"),
+        F.col("text_key").alias("key"), removed.alias("removed"), F.size("spans").cast("long").alias("runs"), "kept"
     )
-    return whole.join(stored(found, "passages_found"), "text_key", "left").select(
+    whole = docs.withColumn("n_bytes", F.octet_length("text").cast("long"))
+    joined = whole.join(stored(found, "passages_found"), text_key(F.col("text")) == F.col("key"), "left")
+    n_removed = F.coalesce("removed", F.lit(0)).cast("long")
+    return joined.select(
         "doc_id",
         "n_bytes",
-        F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.coalesce("runs", F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"),
+        F.sha2(F.coalesce("kept", F.encode("text", "UTF-8")), 256).alias("kept_sha256"),
+        (F.col("n_bytes") - n_removed).alias("n_kept"),
+        F.coalesce(F.make_valid_utf8(F.col("kept").cast("string")), "text").alias("text"),
     )
 
 
