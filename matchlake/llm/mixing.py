@@ -9,8 +9,9 @@ reads one short row per source.
 A source's target is then met with whole documents: each is taken as many full
 times as the target holds the source, and those whose seeded hash is below the
 source's cut are taken once more. The cut is the last one at which the running
-size of the documents, in hash order, stays within what is missing; in small
-sources a few more documents fill the gap that is left. The cut is found
+size of the documents, in hash order, stays within what is missing. Where that
+leaves a gap that matters, as in small sources, the documents next to the cut are
+chosen anew by the sums they can add up to. The cut is found
 in two steps that both stay small for a source of any size: sizes are summed
 in ``HASH_BINS`` equal ranges of the hash, and only the range that holds the
 cut is looked at row by row.
@@ -20,14 +21,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.common import stored, word_count
 from matchlake.operators.ids import name_ordered_ids
 
 HASH_BINS = 4096
-GAP = 0.002  # a source this near to its target, as a share of it, has met it
+GAP = 0.0002  # a source this near to its target, as a share of it, has met it
+NEXT_TO_CUT = 24  # documents that are chosen anew to close a gap
+SUMS = 4096  # steps in which their sums are told apart
 _BIN_SHIFT = 63 - 12  # hashes are 63-bit numbers; their top 12 bits are the range
 
 _S, _SIZE, _H = "__llm_source", "__llm_size", "__llm_hash"
@@ -81,7 +84,7 @@ def cycled_weights(cycle: Sequence[float]) -> Callable[[DataFrame], DataFrame]:
 
 
 def _cuts(narrow: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: full repetitions ``whole``, the hash ``cut`` below which one more is taken, one ``extra``."""
+    """Per source: full repetitions ``whole``, the hash ``cut`` below which one more is taken, and the ``gap`` left."""
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(share + F.lit(1e-9))
     wanted = targets.select(
@@ -113,7 +116,7 @@ def _cuts(narrow: DataFrame, targets: DataFrame) -> DataFrame:
         .agg(F.max(_H).alias("last"), F.max("upto").alias("held"))
     )
     b_same = F.col("w_source").eqNullSafe(F.col("b_source"))
-    cuts = stored(
+    return stored(
         wanted.join(bins, b_same, "left")
         .join(in_bin, F.col("w_source").eqNullSafe(F.col("c_source")), "left")
         .select(
@@ -128,36 +131,77 @@ def _cuts(narrow: DataFrame, targets: DataFrame) -> DataFrame:
         ),
         "mix_cuts",
     )
-    return _fill_gaps(narrow, cuts)
 
 
-def _fill_gaps(narrow: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add ``extras``: documents past the cut that fill its gap, the largest that still fits first.
+def _epochs_by_sums(docs: Column, wanted: Column, max_epochs: int) -> Column:
+    """For each of ``docs`` (size, ...), how often to take it so that the sizes add up closest to ``wanted``.
 
-    A long document right after the cut can leave a gap that matters in a small
-    source. Each round reads the narrow table once and adds one document per
-    source with a gap over ``GAP`` of its target; large sources have none.
+    First come the sums that the first few documents can reach, for every number
+    of documents; then, from the best sum of all back to none, how often each
+    document leads there. Sums beyond ``SUMS`` are counted in larger steps.
     """
-    cuts = cuts.withColumn("extras", F.array().cast("array<long>"))
-    open_gap = F.col("gap") > F.col("target") * F.lit(GAP)
-    while True:
-        fits = (
-            narrow.join(cuts.where(open_gap), F.col(_S).eqNullSafe(F.col("w_source")))
-            .where((F.col(_H) >= F.col("cut")) & (F.col(_SIZE) > 0) & (F.col(_SIZE) <= F.col("gap")))
-            .where(~F.array_contains("extras", F.col(_H)))
-            .groupBy(F.col(_S).alias("e_source"))
-            .agg(F.max(F.struct(_SIZE, _H)).alias("e"))
+    step = F.greatest(F.ceil(wanted / SUMS), F.lit(1))
+    goal = F.round(wanted / step).cast("long")
+    sizes = F.transform(docs, lambda d: F.round(d[_SIZE] / step).cast("long"))
+    times = F.sequence(F.lit(0), F.lit(max_epochs))
+
+    def with_next(reached: Column, size: Column) -> Column:
+        before = F.element_at(reached, -1)
+        after = F.flatten(F.transform(times, lambda n: F.transform(before, lambda total: total + n * size)))
+        return F.array_append(reached, F.filter(F.array_distinct(after), lambda total: total <= 2 * goal))
+
+    none = F.array(F.array(F.lit(0).cast("long")))
+    reached = F.aggregate(sizes, none, with_next)
+
+    def one_back(state: Column, place: Column) -> Column:
+        left, size = state["left"], F.get(sizes, place)
+        leads = F.filter(times, lambda n: F.array_contains(F.get(state["reached"], place), left - n * size))
+        taken = F.get(leads, F.lit(0))
+        return F.struct(
+            (left - taken * size).alias("left"),
+            F.concat(F.array(taken), state["epochs"]).alias("epochs"),
+            state["reached"].alias("reached"),
         )
-        fits = stored(fits, "mix_extras")
-        if fits.isEmpty():
-            return cuts.drop("gap")
-        cuts = stored(
-            cuts.join(fits, F.col("w_source").eqNullSafe(F.col("e_source")), "left")
-            .withColumn("extras", F.when(F.col("e").isNull(), F.col("extras")).otherwise(F.array_append("extras", F.col(f"e.{_H}"))))
-            .withColumn("gap", F.col("gap") - F.coalesce(F.col(f"e.{_SIZE}"), F.lit(0)))
-            .drop("e", "e_source"),
-            "mix_cuts",
+
+    def from_best(all_reached: Column) -> Column:
+        errors = F.transform(F.element_at(all_reached, -1), lambda t: F.struct(F.abs(t - goal).alias("error"), t.alias("sum")))
+        start = F.struct(
+            F.array_min(errors)["sum"].alias("left"), F.array().cast("array<int>").alias("epochs"), all_reached.alias("reached")
         )
+        places = F.reverse(F.sequence(F.lit(0), F.size(sizes) - 1))
+        return F.aggregate(places, start, one_back, lambda state: state["epochs"])
+
+    # A one-element array, so that the sums are worked out once and not wherever they are used.
+    return F.get(F.transform(F.array(reached), from_best), F.lit(0))
+
+
+def _close_gaps(narrow: DataFrame, cuts: DataFrame, max_epochs: int) -> DataFrame:
+    """Add ``chosen`` to ``cuts``: hashes of documents next to the cut and how often each is taken.
+
+    Only sources with a gap over ``GAP`` of their target have any. Sources with
+    no more than ``NEXT_TO_CUT`` documents come as near to their target as they can.
+    """
+    open_gap = (F.col("gap") >= 1) & (F.col("gap") > F.col("target") * F.lit(GAP))
+    nearest = Window.partitionBy(_S).orderBy(F.abs(F.col(_H) - F.col("cut")), _H)
+    near = (
+        narrow.where(F.col(_SIZE) > 0)
+        .join(cuts.where(open_gap), F.col(_S).eqNullSafe(F.col("w_source")))
+        .groupBy(_S, _H, "whole", "cut", "gap")
+        .agg(F.sum(_SIZE).alias(_SIZE))
+        .withColumn("place", F.row_number().over(nearest))
+        .where(F.col("place") <= NEXT_TO_CUT)
+        .withColumn("now", F.col("whole") + (F.col(_H) < F.col("cut")).cast("long"))
+    )
+    docs = near.groupBy(F.col(_S).alias("e_source")).agg(
+        F.array_sort(F.collect_list(F.struct(_SIZE, _H))).alias("docs"),
+        (F.sum(F.col("now") * F.col(_SIZE)) + F.first("gap")).alias("wanted"),
+    )
+    chosen = docs.select(
+        "e_source",
+        F.map_from_arrays(F.col(f"docs.{_H}"), _epochs_by_sums(F.col("docs"), F.col("wanted"), max_epochs)).alias("chosen"),
+    )
+    joined = cuts.join(chosen, F.col("w_source").eqNullSafe(F.col("e_source")), "left")
+    return joined.drop("gap", "e_source")
 
 
 def mix_sources(
@@ -187,10 +231,17 @@ def mix_sources(
         weigh(narrow.groupBy(F.col(_S).alias("source")).agg(F.sum(_SIZE).alias("source_size"))), "mix_sources"
     )
     total = total_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-    cuts = stored(_cuts(narrow, water_fill(sources, total, max_epochs)), "mix_choices")
-    again = (F.col(_H) < F.col("cut")) | F.array_contains("extras", F.col(_H))
+    cuts = _cuts(narrow, water_fill(sources, total, max_epochs))
+    cuts = stored(_close_gaps(narrow, cuts, int(max_epochs)), "mix_choices").select(
+        *[F.col(c).alias(f"__llm_{c}") for c in ("w_source", "source_size", "target", "whole", "cut", "chosen")]
+    )
+    usual = F.col("__llm_whole") + (F.col(_H) < F.col("__llm_cut")).cast("long")
     return (
-        sized.join(cuts, F.col(_S).eqNullSafe(F.col("w_source")), "left")
-        .withColumn("epochs", F.col("whole") + again.cast("long"))
-        .select(*docs.columns, F.col(_SIZE).alias("size"), "source_size", "target", "epochs")
+        sized.join(cuts, F.col(_S).eqNullSafe(F.col("__llm_w_source")), "left").select(
+            *docs.columns,
+            F.col(_SIZE).alias("size"),
+            F.col("__llm_source_size").alias("source_size"),
+            F.col("__llm_target").alias("target"),
+            F.coalesce(F.try_element_at("__llm_chosen", F.col(_H)).cast("long"), usual).alias("epochs"),
+        )
     )

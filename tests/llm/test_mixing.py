@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,3 +44,20 @@ def test_odd_rows(spark):
     assert {r["size"] for r in mixed} == {0, 1, 2}
     assert len({r["epochs"] for r in mixed if r["doc_id"] == 2}) == 1
     assert mix_sources(spark.createDataFrame([], SCHEMA), cycled_weights([1.0])).collect() == []
+
+
+def test_small_sources_come_as_near_as_their_documents_allow(spark):
+    draw = random.Random(8)
+    sizes = {f"s{i}": [draw.choice([1, 3, 40, 90, 250]) + draw.randrange(9) for _ in range(draw.randint(1, 9))] for i in range(12)}
+    rows = [(n, "w " * size, s, "old") for s, group in sizes.items() for n, size in enumerate(group)]
+    docs = spark.createDataFrame(rows, "cut long, text string, whole string, gap string")
+    mixed = mix_sources(docs, cycled_weights([3, 1, 2]), key="cut", source="whole").collect()
+    for source, group in sizes.items():
+        mine = [r for r in mixed if r["whole"] == source]
+        sums = {0}
+        for size in group:
+            sums = {total + n * size for total in sums for n in range(3)}
+        target = mine[0]["target"]
+        assert max(r["epochs"] for r in mine) <= 2
+        taken = sum(r["size"] * r["epochs"] for r in mine)
+        assert abs(taken - target) <= min(abs(total - target) for total in sums) + 1
