@@ -14,7 +14,7 @@ container around the whole cluster does. Elements that are never content (menus,
 scripts, asides) give no lines at all. Forms and elements whose class or id
 names an advert, a notice, a sidebar, reader comments and the like give none
 either, unless they turn out to be wrappers: those that hold most of the page's
-text are content, and so is an article inside one.
+text are content, and so is an article inside one. Reader comments never are.
 """
 
 from __future__ import annotations
@@ -45,15 +45,25 @@ _NEVER = frozenset(
     "aside button canvas dialog footer head iframe menu nav noscript object script select style svg template "
     "textarea title".split()
 )
-# Words in a class, id or role that mark an element as something other than the article.
+# Names in a class, id or role that mark an element as something other than the article, alone or together
+# with words for its place or shape, as in "cookie-notice" or "mainNav".
 _MARKS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice "
-    "notices popup promo promoted promotion related search share sharing sidebar signup social sponsor sponsored "
-    "subscribe subscription teaser toolbar widget".split()
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies footer gdpr login menu modal nav navbar navigation newsletter notice notices popup promo "
+    "promoted promotion related search share sharing sidebar signup social sponsor sponsored subscribe subscription "
+    "teaser toolbar widget".split()
 )
-_REPLIES = frozenset("comment comments disqus".split())  # these may be longer than the article
-_MARK_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_REPLIES = frozenset(
+    "comment commentlist comments commentslist discussion disqus livefyre replies reply respond response responses "
+    "talkback".split()
+)
+_PLACES = frozenset(
+    "area articles bar block bottom box btn button buttons container form global group header icons inner item items "
+    "left links list main outer panel posts primary reader readers right secondary section site slot stories the thread "
+    "top unit user users wrap wrapper".split()
+)
+_MARK_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())  # their ids name a topic to link to
 # A paragraph left open ends where one of these begins outside it.
 _SCOPES = frozenset("button caption html object table td th".split())
 
@@ -117,7 +127,7 @@ class _Lines(HTMLParser):
         out = [False]
         for element in range(1, len(sizes)):
             mark = self._marks[element]
-            wraps = 2 * sizes[element] > sizes[0] and (not self._has_article or (mark == 1 and blocks[element] > 1))
+            wraps = mark == 1 and 2 * sizes[element] > sizes[0] and (not self._has_article or blocks[element] > 1)
             out.append(mark >= 0 and (out[self.parents[element]] or (mark > 0 and not wraps)))
         return out
 
@@ -146,9 +156,9 @@ class _Lines(HTMLParser):
         if tag in _VOID:
             return
         top = self._top()
-        left_out, home, within, mark = top.left_out, top.home, top.within, _mark(attrs)
+        left_out, home, within, mark = top.left_out, top.home, top.within, _mark(tag, attrs)
         if tag in ("article", "main") and not left_out:
-            if within and not mark and not self._has_article:
+            if within == 1 and not mark and not self._has_article:
                 mark, within = -1, 0
             elif not within and not home:
                 mark = 0
@@ -200,15 +210,19 @@ class _Lines(HTMLParser):
                 tags = 0
 
 
-def _mark(attrs: list[tuple[str, str | None]]) -> int:
-    """2 for an element named after reader comments, 1 for other marks, 0 for none."""
-    words = {
-        word.lower()
-        for name, value in attrs
-        if name in ("class", "id", "role") and value
-        for word in _MARK_WORD.findall(value)
-    }
-    return 2 if words & _REPLIES else int(bool(words & _MARKS))
+def _mark(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """2 for an element named after reader comments, 1 for other marks, 0 for none.
+
+    A name counts as a whole: "related-links" is a mark, "related-work" is not.
+    """
+    mark = 0
+    for attribute, value in attrs:
+        if attribute in ("class", "role") or (attribute == "id" and tag not in _PROSE):
+            for name in (value or "").split():
+                words = {word.lower() for word in _MARK_WORD.findall(name) if not word.isdigit()}
+                if words <= _MARKS | _REPLIES | _PLACES:
+                    mark = max(mark, 2 if words & _REPLIES else int(bool(words & _MARKS)))
+    return mark
 
 
 def content_cluster(ratios: np.ndarray) -> np.ndarray:

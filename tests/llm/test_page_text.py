@@ -56,6 +56,21 @@ def test_long_reader_comments_stay_out():
     assert main_text(f"<article><p>{LONG}</p>{replies}</article>{replies}") == LONG.strip()
 
 
+def test_replies_longer_than_the_story_are_not_the_story():
+    body, reply = LONG.strip(), f"<article><p>{LONG * 4}</p></article>"
+    for story in (f"<article><p>{LONG}</p></article>", f"<div><p>{LONG}</p></div>"):
+        for block in ("div class='replies'", "div class='comments'", "ol class='commentlist'", "section id='user-comments'"):
+            assert main_text(f"<body>{story}<{block}>{reply}</{block.split()[0]}></body>") == body
+            assert main_text(f"<body><{block}><li>{LONG * 4}</li></{block.split()[0]}>{story}</body>") == body
+
+
+def test_names_that_only_contain_a_mark_are_content():
+    parts = ["section id='binary-search'", "section id='related-work'", "h2 id='comments-on-style'", "p class='share-price'", "h2 id='search'"]
+    html = "".join(f"<{part}>Part {i}</{part.split()[0]}>" for i, part in enumerate(parts))
+    found = main_text(f"<article><p>{LONG}</p>{html}<div class='share-box'>Share</div><div class='relatedLinks'>More</div></article>")
+    assert found == "\n".join([LONG.strip(), *(f"Part {i}" for i in range(len(parts)))])
+
+
 def test_a_long_advert_beside_a_short_article_stays_out():
     assert main_text(f"<div class='ad'>{LONG}</div><article><p>Short.</p></article>") == "Short."
 
