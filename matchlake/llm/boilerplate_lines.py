@@ -72,12 +72,12 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, site: str = "s
         .select(_KEY, _line_mark(F.col("line")).alias(_LINE))
         .join(widespread, _LINE)
         .distinct()
-        .groupBy(F.col(_KEY).alias("f_key"))
+        .groupBy(F.col(_KEY).alias("__llm_found_key"))
         .agg(F.collect_list(_LINE).alias(_FOUND))
     )
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(_FOUND, _line_mark(line)), F.lit(False)))
-    joined = docs.withColumn(_KEY, text_key(F.col(text))).join(stored(found, "lines_found"), F.col(_KEY) == F.col("f_key"), "left")
+    joined = docs.withColumn(_KEY, text_key(F.col(text))).join(stored(found, "lines_found"), F.col(_KEY) == F.col("__llm_found_key"), "left")
     counted = joined.withColumn("n_lines", F.greatest(F.size(lines), F.lit(0)).cast("long"))
     kept_of = F.when(F.col(_FOUND).isNull(), lines).otherwise(kept)
     return (

@@ -57,6 +57,24 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+_kept_for: list[list[str]] = []  # folders of stored tables, by the step that will drop them
+
+
+@contextmanager
+def tables_dropped(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes within the block when it ends.
+
+    What is to outlast the block must be written to a place of its own in it.
+    """
+    _kept_for.append([])
+    try:
+        yield
+    finally:
+        for folder in _kept_for.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the session's shared checkpoint folder and read it back.
 
@@ -65,6 +83,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, "llm", name)
+    if _kept_for:
+        _kept_for[-1].append(path)
     with _shuffles_released(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ Documents are compared with an item in windows as long as the item. Every
 window gets a 64-bit SimHash over its word shingles, the benchmark items get
 theirs, and the fingerprints are matched through several indexes: they are cut
 into ``RADIUS + 1`` blocks, so two fingerprints at most ``RADIUS`` bits apart
-agree in at least one block, and an equality join on (length, block, value)
+agree in at least one block, and an equality join on (item, block, value)
 finds all of them. Candidates are then verified exactly, by the weighted
 Jaccard similarity of their shingles, each weighted by how often it occurs.
 
@@ -12,7 +12,7 @@ Not every window can match. A window that reaches the threshold lacks at most
 a fifth of the item's distinct shingles, so of any larger set of them it holds
 at least one. Each item names such a set, its shingles that are first in hash
 order, and only windows that a named shingle lines up with the item are
-fingerprinted. No match is lost by this, and clean documents cost one lookup a
+fingerprinted and compared with it. No match is lost by this, and clean documents cost one lookup a
 shingle.
 """
 
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.common import stored
+from matchlake.llm.common import stored, text_key
 
 SHINGLE = 5  # words
 SIMILARITY = 0.8
@@ -92,24 +92,40 @@ def weighted_similarity(a: Column, b: Column) -> Column:
 def _items(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     words = benchmark.select(F.col(item).alias("item_id"), _words(F.col(text)).alias("words"))
     shingled = words.select(
-        "item_id", F.size("words").alias("size"), _shingles(F.col("words"), F.lit(0), F.size("words")).alias("item_shingles")
+        "item_id",
+        text_key(F.array_join("words", " ")).alias("item"),
+        F.size("words").alias("size"),
+        _shingles(F.col("words"), F.lit(0), F.size("words")).alias("item_shingles"),
     )
     return shingled.where(F.col("item_shingles").isNotNull()).withColumn("item_print", simhash(F.col("item_shingles")))
 
 
 def _named_shingles(items: DataFrame) -> DataFrame:
-    """(shingle, place, size): enough shingles of every item that a matching window holds one of them."""
+    """(shingle, place, size, item): enough shingles of every item that a matching window holds one of them."""
     distinct = F.sort_array(F.array_distinct("item_shingles"))
     enough = F.floor((1 - SIMILARITY) * F.size(F.col("item_shingles")) + 1e-9).cast("int") + 1
     return (
-        items.select("size", "item_shingles", F.slice(distinct, F.lit(1), enough).alias("named"))
-        .select("size", "named", F.posexplode("item_shingles").alias("place", "shingle"))
+        items.select("size", "item", "item_shingles", F.slice(distinct, F.lit(1), enough).alias("named"))
+        .select("size", "item", "named", F.posexplode("item_shingles").alias("place", "shingle"))
         .where(F.array_contains("named", F.col("shingle")))
-        .select("shingle", "place", "size")
+        .select("shingle", "place", "size", "item")
         .distinct()
     )
 
 
+def _aligned(words: DataFrame, named: DataFrame) -> DataFrame:
+    """(key, words, at, place, size, item) for every named shingle that stands at word ``at`` of a document."""
+    places = F.when(F.size("words") >= SHINGLE, F.sequence(F.lit(0), F.size("words") - SHINGLE))
+    # The outer form adds no filter that would split every text a second time.
+    placed = words.withColumn("at", F.explode_outer(places)).withColumn("shingle", _shingle_at(F.col("words"), F.col("at")))
+    if named.count() <= BROADCAST_SHINGLES:
+        return placed.join(F.broadcast(named), "shingle").drop("shingle")
+    # Only numbers are shuffled for every word; the words follow for the documents that hold a named shingle.
+    hits = placed.select("text", "at", "shingle").join(named, "shingle").drop("shingle").distinct()
+    by_text = hits.groupBy("text").agg(F.collect_list(F.struct("at", "place", "size", "item")).alias("hits"))
+    return words.join(by_text, "text").select("key", "words", F.inline("hits"))
+
+
 def find_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -127,27 +143,26 @@ def find_items(
     """
     items = stored(_items(benchmark, item, item_text), "benchmark_items")
     named = stored(_named_shingles(items), "benchmark_shingles")
-    if named.count() <= BROADCAST_SHINGLES:
-        named = F.broadcast(named)
-    words = docs.select(F.col(key).alias("key"), _words(F.col(text)).alias("words"))
-    places = F.when(F.size("words") >= SHINGLE, F.sequence(F.lit(0), F.size("words") - SHINGLE))
-    # The outer form adds no filter that would split every text a second time.
-    placed = words.withColumn("at", F.explode_outer(places))
-    aligned = placed.withColumn("shingle", _shingle_at(F.col("words"), F.col("at"))).join(named, "shingle")
+    words = docs.select(
+        F.col(key).alias("key"), text_key(F.col(text)).alias("text"), _words(F.col(text)).alias("words")
+    )
+    aligned = _aligned(words, named)
     # A window that would begin before the text or end after it is moved inside.
     held = F.least("size", F.size("words"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.size("words") - held))
     windows = (
-        aligned.select("key", "size", start.alias("word"), F.slice("words", start + 1, held).alias("window"))
-        .groupBy("key", "size", "window")  # repetitive texts have many windows of equal words
+        aligned.select("key", "size", "item", start.alias("word"), F.slice("words", start + 1, held).alias("window"))
+        .groupBy("key", "size", "item", "window")  # repetitive texts have many windows of equal words
         .agg(F.min("word").alias("word"))
-        .select("key", "size", "word", _shingles(F.col("window"), F.lit(0), F.size("window")).alias("shingles"))
+        .select("key", "item", "word", _shingles(F.col("window"), F.lit(0), F.size("window")).alias("shingles"))
     )
-    printed = stored(windows.withColumn("print", simhash(F.col("shingles"))), "windows")
+    # The windows are few and costly to compare, so they are dealt evenly over the cores.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    printed = stored(windows.withColumn("print", simhash(F.col("shingles"))), "windows").repartition(4 * cores)
     left = printed.withColumn("b", F.explode(_blocks(F.col("print")))).select("*", "b.block", "b.value").drop("b")
     right = items.withColumn("b", F.explode(_blocks(F.col("item_print")))).select("*", "b.block", "b.value").drop("b")
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    candidates = left.join(right, ["size", "block", "value"]).where(near)
+    candidates = left.join(right, ["item", "block", "value"]).where(near)
     # A pair that agrees in several blocks is taken at the first.
     first_block = F.array_position(
         F.transform(F.arrays_zip(_blocks(F.col("print")).alias("a"), _blocks(F.col("item_print")).alias("b")), lambda p: p["a"] == p["b"]),

@@ -270,12 +270,17 @@ def near_duplicate_groups(
     groups = _groups(links.where("id != near").select(F.col("near").alias("a"), F.col("id").alias("b")).distinct())
     ends = links.groupBy("id").agg(F.sum("n_links").alias("count"))
     known = stored(
-        groups.join(ends, "id").select(F.col("id").alias("g_id"), "group", F.col("count").alias("g_links")), "text_groups"
+        groups.join(ends, "id").select(F.col("id").alias("__llm_of"), F.col("group").alias("__llm_group"), F.col("count").alias("__llm_links")),
+        "text_groups",
     )
     return (
         docs.withColumn(_ID, F.xxhash64(content))
-        .join(known, F.col(_ID) == F.col("g_id"), "left")
-        .select(*docs.columns, F.coalesce("group", _ID).alias("class_id"), F.coalesce("g_links", F.lit(0)).cast("long").alias("n_links"))
+        .join(known, F.col(_ID) == F.col("__llm_of"), "left")
+        .select(
+            *docs.columns,
+            F.coalesce("__llm_group", _ID).alias("class_id"),
+            F.coalesce("__llm_links", F.lit(0)).cast("long").alias("n_links"),
+        )
     )
 
 

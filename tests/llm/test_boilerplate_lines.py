@@ -37,3 +37,9 @@ def test_odd_rows(spark):
     ]
     assert [(r["n_lines"], r["n_removed"]) for r in found if r["text"] is None] == [(0, 0)]
     assert remove_widespread_lines(spark.createDataFrame([], SCHEMA), 1).collect() == []
+
+
+def test_columns_may_have_any_names(spark):
+    names = ["doc_id", "text", "source", "group", "id", "key", "f_key", "line", "count", "band"]
+    docs = spark.createDataFrame([tuple("abcdefghij"), tuple("abcdefghij")], names)
+    assert [r["group"] + r["f_key"] for r in remove_widespread_lines(docs).collect()] == ["dg", "dg"]

@@ -1,7 +1,10 @@
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from matchlake.llm import decontamination as module
 from matchlake.llm.decontamination import find_items, simhash, weighted_similarity
 
 ITEM = [f"item{i}" for i in range(50)]
@@ -49,3 +52,38 @@ def test_similarity_weighs_repeated_shingles_and_simhash_takes_majorities(spark)
     ).first()
     assert row["s"] == shared / (10 - shared)
     assert row["h"] == 1
+
+
+def _best_windows(docs, items):
+    """The similarity of the best window of an item's length, for every document and item at the threshold."""
+    shingles = lambda words: Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    best = {}
+    for doc, words in docs:
+        for item, wanted in items:
+            own = shingles(wanted)
+            for start in range(max(1, len(words) - len(wanted) + 1)):
+                window = shingles(words[start : start + len(wanted)])
+                shared = sum((own & window).values())
+                similarity = shared / (own.total() + window.total() - shared)
+                if similarity >= 0.8:
+                    best[doc, item] = max(similarity, best.get((doc, item), 0))
+    return best
+
+
+@pytest.mark.parametrize("broadcast", [1_000_000, 0])
+def test_nearly_all_windows_at_the_threshold_are_found(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(module, "BROADCAST_SHINGLES", broadcast)
+    draw = random.Random(6)
+    common = [f"c{i}" for i in range(12)]  # every item begins with the same words
+    items = [(i, common + [f"w{draw.randrange(400)}" for _ in range(draw.randint(20, 60))]) for i in range(12)]
+    docs = []
+    for doc in range(170):
+        copy = list(items[doc % 12][1])
+        for _ in range(doc % 4):
+            copy[draw.randrange(len(copy))] = "edited"
+        docs.append((doc, [f"f{draw.randrange(99)}" for _ in range(draw.randrange(40))] + copy + ["end"] * (doc % 3)))
+    found = _found(spark, [(d, " ".join(w), None) for d, w in docs], [(i, " ".join(w), None) for i, w in items])
+    wanted = _best_windows(docs, items)
+    assert len(wanted) > 60 and set(found) <= set(wanted)
+    assert len(found) >= 0.97 * len(wanted)
+    assert sum(abs(r["similarity"] - wanted[pair]) < 1e-9 for pair, r in found.items()) >= 0.97 * len(found)

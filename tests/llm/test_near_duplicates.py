@@ -71,3 +71,9 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == ["doc_id", "text", "Class_Id"]
     assert sorted((r["doc_id"], r["Class_Id"]) for r in kept.collect()) == [(2, "y"), (5, None), (7, None)]
     assert one_of_each_group(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_columns_may_have_any_names(spark):
+    names = ["doc_id", "text", "source", "group", "id", "key", "f_key", "line", "count", "band"]
+    docs = spark.createDataFrame([tuple("abcdefghij"), tuple("abcdefghij")], names)
+    assert [r["group"] + r["f_key"] for r in near_duplicate_groups(docs).collect()] == ["dg", "dg"]
