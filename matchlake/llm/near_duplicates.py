@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.common import stored
+from matchlake.llm.common import stored, text_key
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -121,7 +121,7 @@ def _band_rows(docs: DataFrame, hasher: MinHasher) -> DataFrame:
                     ids = part[_ID].to_numpy()[full]
                     yield pd.DataFrame({"id": np.repeat(ids, hasher.bands), "band": bands.ravel()})
 
-    return docs.mapInPandas(hashed, "id long, band long")
+    return docs.mapInPandas(hashed, "id binary, band long")
 
 
 def _shingle_sets(texts: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
             sets = [shingles_of(t, known).view(np.int64) for t in frame[_TEXT]]
             yield pd.DataFrame({"id": frame[_ID], "shingles": sets})
 
-    return texts.mapInPandas(shingled, "id long, shingles array<long>")
+    return texts.mapInPandas(shingled, "id binary, shingles array<long>")
 
 
 def _links_of_small_bands(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -212,7 +212,7 @@ def _links_of_large_bands(members: DataFrame, sets: DataFrame, similarity: float
         ids, counts = cell["id"].to_numpy(), links.sum(axis=1)
         return pd.DataFrame({"id": ids, "near": ids[_smallest_linked(links)], "n_links": counts})[counts > 0]
 
-    return cells.join(sets, "id").groupBy("band", "low", "high").applyInPandas(compare, "id long, near long, n_links long")
+    return cells.join(sets, "id").groupBy("band", "low", "high").applyInPandas(compare, "id binary, near binary, n_links long")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -224,8 +224,8 @@ def _groups(links: DataFrame) -> DataFrame:
         far = groups.alias("x").join(groups.alias("y"), F.col("x.group") == F.col("y.id"))
         lower = (
             groups.select("id", "group", F.col("group").alias("old"))
-            .unionByName(near.withColumn("old", F.lit(None).cast("long")))
-            .unionByName(far.select("x.id", "y.group", F.lit(None).cast("long").alias("old")))
+            .unionByName(near.withColumn("old", F.lit(None).cast("binary")))
+            .unionByName(far.select("x.id", "y.group", F.lit(None).cast("binary").alias("old")))
             .groupBy("id")
             .agg(F.min("group").alias("group"), F.max("old").alias("old"))
         )
@@ -247,11 +247,12 @@ def near_duplicate_groups(
     table gives an empty result. Columns of ``docs`` that bear one of the two
     names are replaced.
 
-    A text's id is a 64-bit hash of its content.
+    ``class_id`` is the 16-byte key of one of the group's texts, as hexadecimal
+    digits, so different texts don't share one by chance in a corpus of any size.
     """
     docs = docs.drop("class_id", "n_links")
     content = F.coalesce(F.col(text), F.lit(""))
-    texts = docs.select(F.xxhash64(content).alias(_ID), content.alias(_TEXT))
+    texts = docs.select(text_key(content).alias(_ID), content.alias(_TEXT))
     hasher = MinHasher(*choose_bands(similarity, recall, MAX_HASHES))
     members = stored(_band_rows(texts, hasher).distinct(), "bands")
     sizes = members.groupBy("band").agg(F.count("id").alias("n")).where("n > 1")
@@ -274,11 +275,11 @@ def near_duplicate_groups(
         "text_groups",
     )
     return (
-        docs.withColumn(_ID, F.xxhash64(content))
+        docs.withColumn(_ID, text_key(content))
         .join(known, F.col(_ID) == F.col("__llm_of"), "left")
         .select(
             *docs.columns,
-            F.coalesce("__llm_group", _ID).alias("class_id"),
+            F.hex(F.coalesce("__llm_group", _ID)).alias("class_id"),
             F.coalesce("__llm_links", F.lit(0)).cast("long").alias("n_links"),
         )
     )
