@@ -16,6 +16,8 @@ them never leave the task that reads them:
    grows with the corpus.
 
 A name is a 64-bit fingerprint of the string, so long ties cost one comparison.
+A second, independent fingerprint chooses the bucket. Names only meet within a
+bucket, so the more of them a corpus has, the more bits two must share.
 The texts stay where they are: a bucket receives eight bytes for each different
 name of a block of texts, and sends one bit back.
 """
@@ -61,30 +63,56 @@ def difference_cover(order: int) -> tuple[int, np.ndarray]:
     raise ValueError(f"{order} is not a prime")
 
 
-@cache
-def _byte_values() -> np.ndarray:
-    return np.random.default_rng(7).integers(1, 2**64, 256, np.uint64)
-
-
 def _powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, np.uint64)
     powers[:1] = 1
     return np.cumprod(powers, dtype=np.uint64)
 
 
+class Fingerprints:
+    """64-bit fingerprints of all strings in ``data``; another ``base`` gives independent ones."""
+
+    def __init__(self, data: np.ndarray, base: int) -> None:
+        values = np.random.default_rng(base).integers(1, 2**64, 256, np.uint64)
+        sums = values[data] * _powers(base, len(data))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sums, dtype=np.uint64)])
+        self._back = _powers(pow(base, -1, 2**64), len(data))
+
+    def of(self, at: np.ndarray, length: int) -> np.ndarray:
+        """Fingerprints of the strings of ``length`` bytes that start at ``at``."""
+        found = (self._sums[at + length] - self._sums[at]) * self._back[at]
+        found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return found ^ (found >> np.uint64(32))
+
+
+class Names:
+    """The different names of strings in a block, in the order in which buckets settle them."""
+
+    def __init__(self, names: np.ndarray, places: np.ndarray, buckets: int) -> None:
+        different, first, which, self.times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        bucket = (places[first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        order = np.argsort(bucket, kind="stable")
+        self.names, self.buckets, self.times = different[order], bucket[order].astype(np.int64), self.times[order]
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self._which = rank[which]
+
+    def found_twice(self, elsewhere: bytes) -> np.ndarray:
+        """Which strings have a name that is repeated here or, by the bits of ``elsewhere``, in other blocks."""
+        bits = np.unpackbits(np.frombuffer(elsewhere, np.uint8), count=len(self.names)).astype(bool)
+        return (bits | (self.times > 1))[self._which]
+
+
 class Block:
     """Texts laid end to end, with the names of the strings that start in them."""
 
-    BASE = 0x9E3779B97F4A7C15
-
     def __init__(self, data: bytes, sizes: bytes, length: int) -> None:
         self.length = length
         self.data = np.frombuffer(data, np.uint8)
         self.sizes = np.frombuffer(sizes, np.int64)
         self.ends = np.cumsum(self.sizes)
-        sums = _byte_values()[self.data] * _powers(self.BASE, len(self.data))
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sums, dtype=np.uint64)])
-        self._back = _powers(pow(self.BASE, -1, 2**64), len(self.data))
+        self._names = Fingerprints(self.data, 0x9E3779B97F4A7C15)
+        self._places = Fingerprints(self.data, 0xD1342543DE82EF95)
 
     def _starts(self, length: int) -> np.ndarray:
         """Whether a string of ``length`` bytes that starts here ends within its text."""
@@ -93,26 +121,24 @@ class Block:
             inside[max(end - size, end - length + 1) : end] = False
         return inside
 
-    def _names(self, at: np.ndarray, length: int) -> np.ndarray:
-        names = (self._sums[at + length] - self._sums[at]) * self._back[at]
-        names = (names ^ (names >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return names ^ (names >> np.uint64(32))
+    def _named(self, at: np.ndarray, length: int, buckets: int) -> tuple[np.ndarray, Names]:
+        return at, Names(self._names.of(at, length), self._places.of(at, length), buckets)
 
-    def sample(self) -> tuple[np.ndarray, np.ndarray]:
+    def sample(self, buckets: int) -> tuple[np.ndarray, Names]:
         """Positions of the cover sample and their names."""
         period, remainders = difference_cover(COVER_ORDER)
         length = self.length - period + 1
         chosen = np.zeros(period, bool)
         chosen[remainders] = True
         at = np.flatnonzero(np.resize(chosen, len(self.data)) & self._starts(length))
-        return at, self._names(at, length)
+        return self._named(at, length, buckets)
 
-    def suffixes(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def suffixes(self, shared: np.ndarray, buckets: int) -> tuple[np.ndarray, Names]:
         """Positions close enough before one of ``shared`` to have a partner, and their names."""
         period, _ = difference_cover(COVER_ORDER)
         near = covered(shared - period + 1, period, len(self.data))
         at = np.flatnonzero(near & self._starts(self.length))
-        return at, self._names(at, self.length)
+        return self._named(at, self.length, buckets)
 
 
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -123,18 +149,6 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _found_twice(at: np.ndarray, names: np.ndarray, elsewhere: bytes) -> np.ndarray:
-    """The positions whose name is repeated in this block or, by the bits of ``elsewhere``, in others."""
-    different, which, times = np.unique(names, return_inverse=True, return_counts=True)
-    bits = np.unpackbits(np.frombuffer(elsewhere, np.uint8), count=len(different)).astype(bool)
-    return at[(bits | (times > 1))[which]]
-
-
-def _suffixes_left(row: tuple, length: int) -> tuple[Block, np.ndarray, np.ndarray]:
-    block = Block(row.data, row.sizes, length)
-    return block, *block.suffixes(_found_twice(*block.sample(), row.shared))
-
-
 def _blocks(texts: DataFrame) -> DataFrame:
     """Different texts (key, data, copied), packed into rows of about BLOCK_BYTES."""
 
@@ -161,17 +175,16 @@ def _blocks(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(packed, _BLOCK)
 
 
-def _names_in_other_blocks(blocks: DataFrame, names_of: Callable[[tuple], np.ndarray], buckets: int) -> DataFrame:
+def _names_in_other_blocks(blocks: DataFrame, names_of: Callable[[tuple], Names]) -> DataFrame:
     """(block, bits): for the different names of each block in order, whether another block has them too."""
 
     def dealt(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
         for frame in frames:
             for row in frame.itertuples():
-                names = np.unique(names_of(row))
-                parts = np.split(names, np.searchsorted(names, edges))
-                filled = [(i, p.tobytes()) for i, p in enumerate(parts) if len(p)]
-                yield pd.DataFrame({"block": row.block, "bucket": [i for i, _ in filled], "names": [p for _, p in filled]})
+                found = names_of(row)
+                filled, starts = np.unique(found.buckets, return_index=True)
+                parts = [p.tobytes() for p in np.split(found.names, starts[1:])] if len(filled) else []
+                yield pd.DataFrame({"block": row.block, "bucket": filled, "names": parts})
 
     def settled(bucket: pd.DataFrame) -> pd.DataFrame:
         parts = [np.frombuffer(p, np.uint64) for p in bucket["names"]]
@@ -216,21 +229,25 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH)
     blocks = stored(_blocks(texts), "text_blocks")
     size = blocks.agg(F.sum("size")).first()[0] or 0
 
-    def sample_names(row: tuple) -> np.ndarray:
-        return Block(row.data, row.sizes, length).sample()[1]
+    sample_buckets = size * len(remainders) // period // BUCKET_NAMES + 1
+    suffix_buckets = size // BUCKET_NAMES + 1
+
+    def sample_names(row: tuple) -> Names:
+        return Block(row.data, row.sizes, length).sample(sample_buckets)[1]
 
-    def suffix_names(row: tuple) -> np.ndarray:
-        return _suffixes_left(row, length)[2]
+    def suffixes_left(row: tuple) -> tuple[Block, np.ndarray, Names]:
+        block = Block(row.data, row.sizes, length)
+        at, names = block.sample(sample_buckets)
+        return block, *block.suffixes(at[names.found_twice(row.shared)], suffix_buckets)
 
-    sampled = size * len(remainders) // period
-    blocks = _with_bits(blocks, _names_in_other_blocks(blocks, sample_names, sampled // BUCKET_NAMES + 1), "shared")
-    blocks = _with_bits(blocks, _names_in_other_blocks(blocks, suffix_names, size // BUCKET_NAMES + 1), "repeated")
+    blocks = _with_bits(blocks, _names_in_other_blocks(blocks, sample_names), "shared")
+    blocks = _with_bits(blocks, _names_in_other_blocks(blocks, lambda row: suffixes_left(row)[2]), "repeated")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                block, at, names = _suffixes_left(row, length)
-                gone = covered(_found_twice(at, names, row.repeated), length, len(block.data))
+                block, at, names = suffixes_left(row)
+                gone = covered(at[names.found_twice(row.repeated)], length, len(block.data))
                 found = []
                 for i, (size, end) in enumerate(zip(block.sizes, block.ends, strict=True)):
                     here = gone[end - size : end] | bool(row.copied[i])
