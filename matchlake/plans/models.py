@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.dedupe import latest_deliveries
 from matchlake.plans.cleaning import PASSENGER_KEY, fill_with_upper_medians
+from matchlake.session import ensure_checkpoint_dir
 from matchlake.sources.feeds import feed_events
 
 HOLD_OUT_MODULUS = 5
@@ -137,7 +138,8 @@ def match_outcome_model(matches: DataFrame, events: DataFrame) -> DataFrame:
     from matchlake.plans.ratings import replay_matches
 
     stats = team_match_stats(events).select("match_id", "team", "shots")
-    replay = replay_matches(matches, stats)
+    ensure_checkpoint_dir(events.sparkSession)
+    replay = replay_matches(matches, stats).checkpoint()
     latest = latest_deliveries(matches).select("match_id", "home_score", "away_score")
     data = replay.join(latest, "match_id")
     label = (

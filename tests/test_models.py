@@ -7,6 +7,8 @@ from matchlake import jobs
 from matchlake.plans import models
 from matchlake.sources import feeds
 
+from . import helpers
+
 
 def _auc(labels, scores) -> float:
     ranks = pd.Series(list(scores)).rank(method="average").to_numpy()
@@ -55,3 +57,18 @@ def test_outcome_model_gives_a_distribution_per_match(spark, small_lake):
     total = out.p_home_win + out.p_draw + out.p_away_win
     assert ((total - 1).abs() < 1e-9).all()
     assert set(out.predicted) <= {"home_win", "draw", "away_win"}
+
+
+def test_outcome_model_reads_events_once(spark):
+    rows = [helpers.match_row(match_id=i, home_team=f"T{i % 4}", away_team=f"T{(i + 1) % 4}", home_score=i % 3) for i in range(1, 16)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    events = helpers.events_df(spark, [helpers.event_row(match_id=i, team=f"T{i % 4}") for i in range(1, 16)])
+    counted = events.mapInArrow(count, events.schema)
+    assert models.match_outcome_model(helpers.matches_df(spark, rows), counted).count() == 15
+    assert seen.value == 15
