@@ -10,6 +10,7 @@ from matchlake.plans import updates, warehouse
 from matchlake.sources import feeds
 from matchlake.sources.parts import PartStore
 
+from matchlake.plans.incremental import match_part
 from .helpers import event_row, events_df, match_row, matches_df
 
 
@@ -69,3 +70,9 @@ def test_corrections_new_ids_and_new_spellings(spark, scratch):
     _assert_current(spark, store, root)
     kept = {name.split("/")[0] for name, folder in store.folders().items() if before.get(name) == folder}
     assert kept == {"event_fact", "event_fact_reporting"}  # those of the match nothing new concerns
+
+
+def test_many_matches_make_few_parts(spark):
+    matches = spark.range(3_800_000, 4_000_000, 7).withColumnRenamed("id", "match_id")
+    assert matches.select(match_part()).distinct().count() == 64
+    assert matches.where("match_id < 3800100").select(match_part()).distinct().count() == 1
