@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # How a missing part of a composite key is written.
 NULL_TEXT = "None"
@@ -21,3 +24,17 @@ def composite_key_text(*parts: Column) -> Column:
 def hash_key(*parts: Column) -> Column:
     """Lower-case hex MD5 of the UTF-8 composite key text."""
     return F.md5(composite_key_text(*parts))
+
+
+def row_fingerprint(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes that stand for the values of ``columns`` in a row of ``df``.
+
+    Spark's hashes pass over nulls, so the places of nulls, also within arrays,
+    are hashed along with the values.
+    """
+    parts = []
+    for name in columns:
+        parts += [F.isnull(name), F.col(name)]
+        if isinstance(df.schema[name].dataType, ArrayType):
+            parts += [F.size(name), F.transform(name, F.isnull)]
+    return [F.xxhash64(F.lit(start), *parts) for start in (1, 2)]

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.functions.keys import row_fingerprint
+
 _RN = "__rank_in_key"
 
 
@@ -49,3 +51,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
 def latest_deliveries(matches: DataFrame) -> DataFrame:
     """Each match once, at its latest delivery (largest ``last_updated``)."""
     return latest_per_key(matches, ["match_id"], "last_updated")
+
+
+def distinct_rows(
+    df: DataFrame, columns: Sequence[str], keep: Sequence[str], together: Sequence[str] | None = None
+) -> DataFrame:
+    """The columns ``keep`` of the distinct rows of ``df`` over ``columns``, which include them.
+
+    The other columns only tell rows apart, so 16 bytes of fingerprint travel in
+    their place. As nearly all rows differ, they are shuffled as they are:
+    combining them first would fill memory and save nothing. Rows with the same
+    values of ``together``, some columns of ``keep``, meet in one task, so that
+    grouping by those needs no further shuffle; their groups should be small.
+    """
+    prints = {f"__print_{i}": p for i, p in enumerate(row_fingerprint(df, columns))}
+    narrow = df.select(*keep, *[p.alias(name) for name, p in prints.items()])
+    return narrow.repartition(*(together or prints)).distinct().select(*keep)

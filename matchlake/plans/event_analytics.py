@@ -8,6 +8,8 @@ per task in the shuffle, not its raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,16 @@ from matchlake.sources.feeds import conform_events, feed_events
 SEASON = ["competition_id", "season_id"]
 
 
-def distinct_events(events: DataFrame, absent_as_null: bool = False) -> DataFrame:
+def distinct_events(events: DataFrame, absent_as_null: bool = False, keep: Sequence[str] | None = None) -> DataFrame:
     """Distinct feed events; with ``absent_as_null`` the ``'NA'`` mark is read as null first.
 
     Rows that differ only in holding ``'NA'`` or null are one event when the
-    mark is read as null, and two otherwise.
+    mark is read as null, and two otherwise. With ``keep``, only those columns
+    of each event are returned; if the match is one of them, a match's few
+    thousand events come to one task, ready to be grouped there.
     """
-    return feed_events(conform_events(events) if absent_as_null else events)
+    together = ["match_id"] if keep and "match_id" in keep else None
+    return feed_events(conform_events(events) if absent_as_null else events, keep, together)
 
 
 def is_type(name: str):

@@ -7,11 +7,14 @@ pruned and filters pushed down by Spark's Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake import schemas
+from matchlake.operators.dedupe import distinct_rows
 
 # The feed's mark for a column it did not deliver for a whole match.
 ABSENT_MARK = "NA"
@@ -103,6 +106,14 @@ def append_event_feeds(*feeds: DataFrame) -> DataFrame:
     return out
 
 
-def feed_events(events: DataFrame) -> DataFrame:
-    """Distinct events over the 27 feed columns: repeats and re-deliveries count once."""
-    return events.select(*schemas.EVENT_FEED_COLUMNS).distinct()
+def feed_events(
+    events: DataFrame, keep: Sequence[str] | None = None, together: Sequence[str] | None = None
+) -> DataFrame:
+    """Distinct events over the 27 feed columns: repeats and re-deliveries count once.
+
+    With ``keep``, only those columns of each event are returned and shuffled,
+    events with equal ``together`` to one task.
+    """
+    if keep is None:
+        return events.select(*schemas.EVENT_FEED_COLUMNS).distinct()
+    return distinct_rows(events, schemas.EVENT_FEED_COLUMNS, keep, together)

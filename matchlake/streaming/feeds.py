@@ -6,9 +6,10 @@ nor double-counts rows), and writes through ``foreachBatch`` into a table
 whose changes are committed only after they are written, so a re-executed
 micro-batch leaves the same rows instead of adding to them.
 
-Running counts remove repeats with a streaming ``dropDuplicates`` on the 27
-feed columns without a watermark, because a re-delivery may arrive weeks
-later; their state therefore holds every distinct event seen. At scale
+Running counts remove repeats with a streaming ``dropDuplicates`` on a
+fingerprint of the 27 feed columns without a watermark, because a re-delivery
+may arrive weeks later; their state therefore holds a short row for every
+distinct event seen. At scale
 run these jobs with the RocksDB state store provider so that state lives on
 local disk of the executors and in the checkpoint, not on the JVM heap.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schemas
+from matchlake.functions.keys import row_fingerprint
 from matchlake.plans.incremental import match_part
 from matchlake.sources.feeds import conform_events
 from matchlake.sources.lake import VersionedTable
@@ -71,14 +73,21 @@ def _run(query_df: DataFrame, mode: str, sink, checkpoint_dir: str, name: str) -
 
 
 def distinct_event_stream(stream: DataFrame, absent_as_null: bool) -> DataFrame:
-    """Every distinct feed event once; optionally with ``'NA'`` read as null first."""
+    """Every distinct feed event once; optionally with ``'NA'`` read as null first.
+
+    The state holds a match and a fingerprint of 16 bytes per event, not its 27 columns.
+    """
     stream = conform_events(stream) if absent_as_null else stream
-    return stream.dropDuplicates(schemas.EVENT_FEED_COLUMNS)
+    first, second = row_fingerprint(stream, schemas.EVENT_FEED_COLUMNS)
+    seen = ["match_id", "__print_0", "__print_1"]
+    return stream.withColumns({seen[1]: first, seen[2]: second}).dropDuplicates(seen).drop(*seen[1:])
 
 
-def stream_player_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str) -> DataFrame:
+def stream_player_counts(
+    spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Running per-player counts of distinct events; returns the table after the stream."""
-    ev = distinct_event_stream(read_event_stream(spark, source_dir), absent_as_null=True)
+    ev = distinct_event_stream(read_event_stream(spark, source_dir, files_per_trigger), absent_as_null=True)
     ev = ev.where(F.col("player_id").isNotNull())
     counts = ev.groupBy(F.col("player_id").cast("bigint").alias("player_id")).agg(
         F.min("player").alias("player"),
@@ -94,9 +103,11 @@ def stream_player_counts(spark: SparkSession, source_dir: str, checkpoint_dir: s
     return table.read()
 
 
-def stream_live_scores(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str) -> DataFrame:
+def stream_live_scores(
+    spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Running goals per match and acting team; returns the final tallies."""
-    ev = distinct_event_stream(read_event_stream(spark, source_dir), absent_as_null=False)
+    ev = distinct_event_stream(read_event_stream(spark, source_dir, files_per_trigger), absent_as_null=False)
     goal = F.col("shot_outcome") == "Goal"
     tallies = ev.groupBy("match_id", "team").agg(
         F.count_if(goal).alias("goals"),
@@ -117,7 +128,9 @@ def rows_per_hour(windows: DataFrame) -> DataFrame:
     )
 
 
-def ingest_rate_windows(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str) -> DataFrame:
+def ingest_rate_windows(
+    spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Rows, matches and players landed per hour of load time; late rows are never dropped.
 
     The stream counts rows per hour, match and player, so a state row is a key
@@ -128,7 +141,7 @@ def ingest_rate_windows(spark: SparkSession, source_dir: str, checkpoint_dir: st
     keys = ["window_start", "window_end", "match_id", "player_id"]
     hour = F.window("ingested_at", "1 hour")
     counts = (
-        read_event_stream(spark, source_dir)
+        read_event_stream(spark, source_dir, files_per_trigger)
         .groupBy(hour.alias("hour"), "match_id", "player_id")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), *keys[2:], "rows")
@@ -148,7 +161,9 @@ def keep_earliest_load(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*schemas.EVENT_FEED_COLUMNS, "source").agg(F.min("ingested_at").alias("ingested_at"))
 
 
-def stream_events_to_lake(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str) -> DataFrame:
+def stream_events_to_lake(
+    spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Each distinct event landed once with its earliest load time, in parts by match range.
 
     The landed table is the memory of what has been seen, so the stream itself
@@ -160,6 +175,6 @@ def stream_events_to_lake(spark: SparkSession, source_dir: str, checkpoint_dir:
     def sink(arrived: DataFrame, batch_id: int) -> None:
         store.merge(keep_earliest_load(arrived), match_part(), keep_earliest_load, f"batch-{batch_id}")
 
-    arriving = conform_events(read_event_stream(spark, source_dir)).withColumn("source", F.lit("match_events"))
+    arriving = conform_events(read_event_stream(spark, source_dir, files_per_trigger)).withColumn("source", F.lit("match_events"))
     _run(arriving, "append", sink, checkpoint_dir, "events_to_lake")
     return store.read(schemas.MATCH_EVENTS)
