@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ from matchlake.operators.dedupe import latest_deliveries, smallest_per_key
 from matchlake.operators.lookup import Dimension, lookup_ids
 from matchlake.sources.feeds import conform_events
 
-def event_candidates(events: DataFrame, teams: Dimension) -> DataFrame:
+def event_candidates(events: DataFrame, teams: Dimension, carry: Sequence[str] = ()) -> DataFrame:
     """Player events shaped as event_fact rows, before deduplication on the key.
 
+    Feed columns named in ``carry`` follow unchanged, with ``carried_`` before their names.
+
     Team ids come from the team dimension by exact name, for the acting and
     the possessing team; the feed's own team_id is ignored.
     """
@@ -53,16 +57,21 @@ def event_candidates(events: DataFrame, teams: Dimension) -> DataFrame:
         "possession",
         F.col("possession_team_id").cast("int").alias("possession_team_id"),
         pitch_zone(F.col("location")).alias("zone"),
+        *[F.col(c).alias(f"carried_{c}") for c in carry],
     )
 
 
-def event_fact(events: DataFrame, teams: Dimension) -> DataFrame:
+def event_fact(events: DataFrame, teams: Dimension, in_match_order: bool = False) -> DataFrame:
     """One row per event key: of rows sharing it, the smallest on the output columns.
 
-    Event keys are MD5 hashes held by one to a few candidate rows, so the
-    rows are shuffled on the key and sorted once on the reduce side.
+    The match is part of the key, so the feed's rows are shuffled once by match
+    and keyed after that; a match has a few thousand. With ``in_match_order``
+    every task gets a range of matches, ready to be written by match.
     """
-    return smallest_per_key(event_candidates(events, teams), ["event_id"], prethin=False)
+    feed = events.where(F.col("player_id").isNotNull()).drop("player", "counter_press", "pass_type", "source", "ingested_at")
+    dealt = feed.repartitionByRange("match_id") if in_match_order else feed.repartition("match_id")
+    candidates = event_candidates(dealt, teams, carry=["match_id"])
+    return smallest_per_key(candidates, ["carried_match_id", "event_id"]).drop("carried_match_id")
 
 
 def match_dim(matches: DataFrame) -> DataFrame:

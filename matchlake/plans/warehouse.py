@@ -99,12 +99,11 @@ def write_range_partitioned(
 ) -> int:
     """Write ``df`` partitioned on ranges of ``col``; out-of-range rows share one overflow partition.
 
-    Rows are range-partitioned on (bucket, col) before the write, so each
-    task writes a contiguous run of buckets and a large bucket is still
-    split over several tasks.
+    Each task of ``df`` should hold a range of ``col``: it then writes a
+    contiguous run of buckets, and a large bucket is still split over several
+    tasks.
     """
     bucketed = df.withColumn(BUCKET_COLUMN, range_bucket(col, start, end, interval))
-    bucketed = bucketed.repartitionByRange(F.col(BUCKET_COLUMN).asc_nulls_last(), F.col(col))
     return write_table(bucketed, database, name, partition_by=[BUCKET_COLUMN])
 
 
@@ -150,7 +149,7 @@ def build_dimensions_and_event_fact(
         "player_dim": write_table(model.players.frame, database, "player_dim"),
     }
     teams = _dim(spark, database, "team_dim")
-    ef = facts.event_fact(model.events, teams)
+    ef = facts.event_fact(model.events, teams, in_match_order=True)
     counts["event_fact"] = write_range_partitioned(ef, database, "event_fact", "match_id", start, end, interval)
     return counts
 

@@ -3,7 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from matchlake.operators.ids import dense_index, name_ordered_ids
-from matchlake.operators.lookup import materialize
+from matchlake.operators.lookup import Dimension, materialize
 from matchlake.plans import dimensions, facts
 
 from .helpers import event_row, events_df, match_row, matches_df
@@ -98,3 +98,12 @@ def test_player_dim_keeps_both_spellings_and_fact_counts_them_fully(spark):
     for r in paf:
         assert (r["total_passes"], r["total_shots"], r["total_outside_shots"]) == (1, 1, 1)
         assert (r["total_yellow_cards"], r["total_red_cards"], r["total_fouls"]) == (1, 0, 0)
+
+
+def test_event_fact_is_shuffled_once_by_match(spark):
+    teams = Dimension(spark.createDataFrame([("A", 5)], "team string, team_id bigint"), 1)
+    for in_match_order, kind in ((False, "hashpartitioning"), (True, "rangepartitioning")):
+        fact = facts.event_fact(events_df(spark, [event_row()]), teams, in_match_order)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        shuffles = [line for line in plan.splitlines() if "partitioning(" in line and "Exchange" in line]
+        assert len(shuffles) == 1 and f"{kind}(match_id" in shuffles[0]
