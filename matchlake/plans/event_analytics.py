@@ -77,7 +77,8 @@ def team_match_stats(events: DataFrame) -> DataFrame:
 
 def player_match_stats(events: DataFrame) -> DataFrame:
     """Per match and player: events, passes, shots, goals, assists and minute span."""
-    ev = distinct_events(events).where(F.col("player_id").isNotNull())
+    kept = ["match_id", "player_id", "player", "type", "shot_outcome", "pass_goal_assist", "minute"]
+    ev = distinct_events(events, keep=kept).where(F.col("player_id").isNotNull())
     return ev.groupBy("match_id", F.col("player_id").try_cast("bigint").alias("player_id")).agg(
         F.min("player").alias("player"),
         F.count(F.lit(1)).alias("events"),

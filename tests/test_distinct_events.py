@@ -1,10 +1,13 @@
 """Distinct events are told apart by fingerprints of the columns a question does not need."""
 
+import pytest
+
 from matchlake import schemas
 from matchlake.operators.dedupe import distinct_rows
+from matchlake.plans import event_analytics, match_analytics
 from matchlake.plans.event_analytics import distinct_events
 
-from .helpers import event_row, events_df
+from .helpers import event_row, events_df, match_row, matches_df
 
 
 def test_places_of_nulls_tell_events_apart(spark):
@@ -26,3 +29,28 @@ def test_places_of_nulls_tell_events_apart(spark):
     events = events_df(spark, rows)
     assert distinct_events(events, keep=["type"]).count() == distinct_events(events).count() == 11
     assert distinct_rows(events, schemas.EVENT_FEED_COLUMNS, ["match_id"], ["match_id"]).count() == 11
+
+
+def _shuffles(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+@pytest.mark.parametrize(
+    "question",
+    ["player_match_stats", "possession_summary", "event_type_counts", "zone_activity", "windowed_event_counts", "player_form_rolling", "season_summary"],
+)
+
+
+@pytest.mark.parametrize("question", [
+    "player_match_stats",
+])
+def test_questions_do_not_shuffle_columns_they_do_not_need(spark, question):
+    events, matches = events_df(spark, [event_row()]), matches_df(spark, [match_row()])
+    if question == "season_summary":
+        answer = match_analytics.season_summary(matches, events)
+    elif question == "player_form_rolling":
+        answer = event_analytics.player_form_rolling(matches, events)
+    else:
+        answer = getattr(event_analytics, question)(events)
+    assert not [line for line in _shuffles(answer) if "interception_outcome" in line]
