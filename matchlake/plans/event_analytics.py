@@ -94,13 +94,13 @@ def player_match_stats(events: DataFrame) -> DataFrame:
 def possession_summary(events: DataFrame) -> DataFrame:
     """One row per possession sequence of a match.
 
-    The distinct events are aggregated per possession and (owning team, play
-    pattern), and that small table is shuffled once on the possession; the
-    totals and both most frequent values, ties to the smallest text, need no
-    further shuffle.
+    The distinct events of a match come to one task and are aggregated per
+    possession and (owning team, play pattern); the totals and both most frequent
+    values, ties to the smallest text, need no further shuffle.
     """
     keys = ["match_id", "possession"]
-    fine = distinct_events(events).groupBy(*keys, "possession_team", "play_pattern").agg(
+    kept = [*keys, "possession_team", "play_pattern", "type", "minute"]
+    fine = distinct_events(events, keep=kept).groupBy(*keys, "possession_team", "play_pattern").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_type("Pass")).alias("passes"),
         F.min("minute").alias("start_minute"),
@@ -108,7 +108,7 @@ def possession_summary(events: DataFrame) -> DataFrame:
         F.max(is_type("Shot")).alias("has_shot"),
     )
     owners = ["possession_team", "play_pattern"]
-    counted = fine.repartition(*keys)
+    counted = fine
     for col in owners:
         counted = counted.withColumn(f"{col}_n", F.sum("n").over(Window.partitionBy(*keys, col)))
     most_frequent = [F.min_by(c, F.struct((-F.col(f"{c}_n")).alias("n"), F.col(c).alias("v"))).alias(c) for c in owners]
