@@ -174,11 +174,11 @@ def shot_zones(events: DataFrame) -> DataFrame:
 
 def event_type_counts(events: DataFrame) -> DataFrame:
     """Distribution of event types with player and location coverage."""
-    ev = feed_events(events)
+    ev = distinct_events(events.withColumn("located", F.col("location").isNotNull()), keep=["type", "player_id", "located"])
     per = ev.groupBy("type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count("player_id").alias("with_player"),
-        F.count("location").alias("with_location"),
+        F.count_if("located").alias("with_location"),
     )
     # One row per event type reaches this window.
     total = F.sum("events").over(Window.partitionBy())

@@ -45,6 +45,7 @@ def _shuffles(df) -> list[str]:
 @pytest.mark.parametrize("question", [
     "player_match_stats",
     "possession_summary",
+    "event_type_counts",
 ])
 def test_questions_do_not_shuffle_columns_they_do_not_need(spark, question):
     events, matches = events_df(spark, [event_row()]), matches_df(spark, [match_row()])
