@@ -256,7 +256,7 @@ def player_form_rolling(matches: DataFrame, events: DataFrame, length: int = PLA
     from matchlake.operators.rolling import trailing_sums
 
     per_match = (
-        distinct_events(events)
+        distinct_events(events, keep=["match_id", "player_id", "type", "shot_outcome"])
         .where(F.col("player_id").isNotNull())
         .groupBy("match_id", F.col("player_id").try_cast("bigint").alias("player_id"))
         .agg(F.count_if(is_goal()).alias("goals"), F.count_if(is_type("Shot")).alias("shots"))
