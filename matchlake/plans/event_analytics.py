@@ -49,29 +49,34 @@ def is_red():
 
 
 def team_match_stats(events: DataFrame) -> DataFrame:
-    """Per match and acting team: events, passes, shots, goals, fouls, cards, possessions."""
-    ev = distinct_events(events, absent_as_null=True)
-    stats = ev.groupBy("match_id", "team").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(is_type("Pass")).alias("passes"),
-        F.count_if(is_type("Pass") & F.col("pass_outcome").isNull()).alias("completed_passes"),
-        F.count_if(is_type("Shot")).alias("shots"),
-        F.count_if(is_goal()).alias("goals"),
-        F.count_if(is_type("Foul Committed")).alias("fouls"),
-        F.count_if(is_yellow()).alias("yellow_cards"),
-        F.count_if(is_red()).alias("red_cards"),
-    )
-    owned = ev.groupBy("match_id", F.col("possession_team").alias("team")).agg(
-        F.count_distinct("possession").alias("possessions")
-    )
-    s, o = stats.alias("s"), owned.alias("o")
-    joined = s.join(
-        o,
-        (F.col("s.match_id") == F.col("o.match_id")) & F.col("s.team").eqNullSafe(F.col("o.team")),
-        "left",
+    """Per match and acting team: events, passes, shots, goals, fouls, cards, possessions.
+
+    The distinct events are shuffled once and folded per possession; each fold
+    then counts for its acting team and marks a possession of its owner.
+    """
+    kept = ["match_id", "team", "type", "pass_outcome", "shot_outcome", "foul_committed_card", "possession_team", "possession"]
+    measures = {
+        "events": F.lit(True),
+        "passes": is_type("Pass"),
+        "completed_passes": is_type("Pass") & F.col("pass_outcome").isNull(),
+        "shots": is_type("Shot"),
+        "goals": is_goal(),
+        "fouls": is_type("Foul Committed"),
+        "yellow_cards": is_yellow(),
+        "red_cards": is_red(),
+    }
+    folded = (
+        distinct_events(events, absent_as_null=True, keep=kept)
+        .groupBy("match_id", "team", "possession_team", "possession")
+        .agg(*[F.count_if(measure).alias(name) for name, measure in measures.items()])
     )
-    return joined.select(
-        "s.*", F.coalesce(F.col("o.possessions"), F.lit(0)).alias("possessions")
+    acting = F.struct("team", *measures, F.lit(None).cast("bigint").alias("possession"))
+    owning = F.struct(F.col("possession_team").alias("team"), *[F.lit(0).cast("bigint").alias(m) for m in measures], "possession")
+    return (
+        folded.select("match_id", F.inline(F.array(acting, owning)))
+        .groupBy("match_id", "team")
+        .agg(*[F.sum(m).alias(m) for m in measures], F.count_distinct("possession").alias("possessions"))
+        .where(F.col("events") > 0)
     )
 
 

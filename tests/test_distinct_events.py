@@ -57,3 +57,11 @@ def test_questions_do_not_shuffle_columns_they_do_not_need(spark, question):
     else:
         answer = getattr(event_analytics, question)(events)
     assert not [line for line in _shuffles(answer) if "interception_outcome" in line]
+
+
+def test_team_stats_shuffle_events_once(spark):
+    events = events_df(spark, [event_row(), event_row(team="B", possession_team=None, possession=2), event_row(team=None)])
+    stats = event_analytics.team_match_stats(events)
+    assert len(_shuffles(stats)) == 1
+    got = {r["team"]: (r["events"], r["possessions"]) for r in stats.collect()}
+    assert got == {"A": (1, 1), "B": (1, 0), None: (1, 1)}
