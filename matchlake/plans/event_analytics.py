@@ -129,8 +129,9 @@ def possession_summary(events: DataFrame) -> DataFrame:
 
 def zone_activity(events: DataFrame) -> DataFrame:
     """Share of each team's player events in each third of the pitch."""
-    ev = distinct_events(events).where(F.col("player_id").isNotNull())
-    per = ev.groupBy("team", pitch_zone(F.col("location")).alias("zone")).agg(
+    players = events.where(F.col("player_id").isNotNull())
+    ev = distinct_events(players.withColumn("zone", pitch_zone(F.col("location"))), keep=["team", "zone"])
+    per = ev.groupBy("team", "zone").agg(
         F.count(F.lit(1)).alias("events")
     )
     # At most three rows per team reach this window.

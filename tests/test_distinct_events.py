@@ -47,6 +47,7 @@ def _shuffles(df) -> list[str]:
     "possession_summary",
     "event_type_counts",
     "player_form_rolling",
+    "zone_activity",
 ])
 def test_questions_do_not_shuffle_columns_they_do_not_need(spark, question):
     events, matches = events_df(spark, [event_row()]), matches_df(spark, [match_row()])
