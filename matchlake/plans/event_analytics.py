@@ -196,7 +196,7 @@ WINDOW_MINUTES = 15
 
 def windowed_event_counts(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Events, passes, shots and goals per match in fixed windows of match time."""
-    ev = distinct_events(events).where(F.col("minute").isNotNull())
+    ev = distinct_events(events, keep=["match_id", "minute", "type", "shot_outcome"]).where(F.col("minute").isNotNull())
     start = (F.floor(F.col("minute") / minutes) * minutes).cast("bigint")
     return ev.groupBy("match_id", start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("events"),
