@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake import schemas
 from matchlake.functions.dates import parse_date
 from matchlake.functions.football import GROUP_STAGE, points, side_outcome
 from matchlake.operators.dedupe import latest_deliveries, smallest_per_key
 from matchlake.operators.rolling import trailing_sums
+from matchlake.sources.feeds import feed_events
 
 SEASON = ["competition_id", "season_id"]
 
@@ -245,7 +245,7 @@ def season_summary(matches: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(*SEASON)
         .agg(F.count_distinct("team").alias("teams"))
     )
-    ev = events.select(*schemas.EVENT_FEED_COLUMNS).distinct()
+    ev = feed_events(events, keep=["match_id", "player_id"])
     per_event = ev.join(m.select("match_id", *SEASON), "match_id", "inner").groupBy(*SEASON).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("player_id").alias("players")
     )

@@ -49,6 +49,7 @@ def _shuffles(df) -> list[str]:
     "player_form_rolling",
     "zone_activity",
     "windowed_event_counts",
+    "season_summary",
 ])
 def test_questions_do_not_shuffle_columns_they_do_not_need(spark, question):
     events, matches = events_df(spark, [event_row()]), matches_df(spark, [match_row()])
