@@ -76,12 +76,10 @@ def _apply(
     failed = F.filter(
         F.array(*[F.when(rules[n], F.lit(n)) for n in names]), lambda r: r.isNotNull()
     )
-    tagged = df.select(*keep, failed.alias("failed_rules")).persist()
-    try:
-        tagged.where(F.size("failed_rules") > 0).write.mode("errorifexists").parquet(quarantine_path)
-        accept(tagged.where(F.size("failed_rules") == 0).drop("failed_rules"))
-    finally:
-        tagged.unpersist()
+    # The rules are checked once for each output: keeping the checked rows would hold the whole feed uncompressed.
+    tagged = df.select(*keep, failed.alias("failed_rules"))
+    tagged.where(F.size("failed_rules") > 0).write.mode("errorifexists").parquet(quarantine_path)
+    accept(tagged.where(F.size("failed_rules") == 0).drop("failed_rules"))
     quarantined = spark.read.parquet(quarantine_path)
     per_rule = (
         quarantined.select("match_id", F.explode("failed_rules").alias("rule"))

@@ -88,3 +88,10 @@ def test_event_rules(spark, scratch):
         "team_not_in_match": 1,
     }
     assert spark.read.parquet(f"{scratch}/a").count() == 1
+
+
+def test_checked_events_are_not_held_in_memory(spark, scratch):
+    plans = []
+    accept = lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString())
+    validation.validate_match_events(matches_df(spark, [match_row()]), events_df(spark, [event_row()]), f"{scratch}/q", accept)
+    assert "InMemoryTableScan" not in plans[0]
