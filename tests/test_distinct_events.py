@@ -36,12 +36,6 @@ def _shuffles(df) -> list[str]:
     return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
 
 
-@pytest.mark.parametrize(
-    "question",
-    ["player_match_stats", "possession_summary", "event_type_counts", "zone_activity", "windowed_event_counts", "player_form_rolling", "season_summary"],
-)
-
-
 @pytest.mark.parametrize("question", [
     "player_match_stats",
     "possession_summary",
