@@ -51,6 +51,10 @@ class PartStore:
                 current[r["part"]] = r["folder"]
         return {part: folder for part, folder in current.items() if folder is not None}
 
+    def pieces(self, parts: Iterable[str]) -> list[str]:
+        """Names of the current parts that are pieces of ``parts``, as ``a/1`` and ``a/2`` are of ``a``."""
+        return sorted(name for name in self.folders() if name.split("/")[0] in parts)
+
     def new_folder(self) -> str:
         """A folder no commit names yet."""
         return f"{self.path}/data/{uuid.uuid4().hex}"
@@ -70,14 +74,16 @@ class PartStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*chosen)
 
-    def write_parts(self, rows: DataFrame, part: Column) -> dict[str, str]:
+    def write_parts(self, rows: DataFrame, part: Column, dealt: bool = False) -> dict[str, str]:
         """Write ``rows`` into new folders by ``part``, a text that is never null; nothing is committed.
 
-        Large parts are split over several tasks and files, small ones share a task.
+        Large parts are split over several tasks and files, small ones share a
+        task. Rows that are ``dealt`` to tasks by part already are written from there.
         """
         folder = self.new_folder()
         placed = rows.withColumn(PART, part)
-        placed.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(folder)
+        placed = placed if dealt else placed.hint("rebalance", F.col(PART))
+        placed.write.partitionBy(PART).parquet(folder)
         written = self.spark.read.schema(StructType().add(PART, StringType())).parquet(folder).distinct()
         return {r[PART]: f"{folder}/{PART}={r[PART]}" for r in written.collect()}
 

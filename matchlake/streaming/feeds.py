@@ -1,32 +1,32 @@
 """Structured Streaming jobs over the event feed.
 
 Every job reads landed event files as a stream with a declared schema,
-keeps its state in a checkpoint folder (so a stop and restart neither loses
-nor double-counts rows), and writes through ``foreachBatch`` into a table
-whose changes are committed only after they are written, so a re-executed
-micro-batch leaves the same rows instead of adding to them.
-
-Running counts remove repeats with a streaming ``dropDuplicates`` on a
-fingerprint of the 27 feed columns without a watermark, because a re-delivery
-may arrive weeks later; their state therefore holds a short row for every
-distinct event seen. At scale
-run these jobs with the RocksDB state store provider so that state lives on
-local disk of the executors and in the checkpoint, not on the JVM heap.
+keeps its progress in a checkpoint folder and writes through ``foreachBatch``
+into a ``PartStore``, which takes on each micro-batch whole or not at all. A
+stop and restart neither loses nor double-counts rows.
+
+A re-delivery of an event may come weeks later, so no watermark bounds what
+must be remembered. The memory is the stored table itself, not streaming
+state: a micro-batch is compared with the fingerprints of the events stored for
+the parts its matches belong to, in one shuffle, and adds only what is new.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchlake import schemas
 from matchlake.functions.keys import row_fingerprint
 from matchlake.plans.incremental import match_part
 from matchlake.sources.feeds import conform_events
 from matchlake.sources.lake import VersionedTable
-from matchlake.sources.parts import PartStore
+from matchlake.sources.parts import PART, PartStore
 
 FILES_PER_TRIGGER = 4
 
@@ -58,9 +58,9 @@ def keyed_upsert(table: VersionedTable, keys: Sequence[str]) -> Callable[[DataFr
     return sink
 
 
-def _run(query_df: DataFrame, mode: str, sink, checkpoint_dir: str, name: str) -> None:
+def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str, name: str, mode: str = "append") -> None:
     q = (
-        query_df.writeStream.outputMode(mode)
+        rows.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)
         .trigger(availableNow=True)
@@ -72,6 +72,37 @@ def _run(query_df: DataFrame, mode: str, sink, checkpoint_dir: str, name: str) -
         raise RuntimeError(str(q.exception()))
 
 
+PRINTS = ["__print_0", "__print_1"]
+KNOWN = "__known"
+# A part kept in more folders than this is written anew as one.
+MOST_PIECES = 50
+
+
+def fingerprinted(events: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The part, match and fingerprint over the 27 feed columns of each event, and the columns ``keep``."""
+    prints = row_fingerprint(events, schemas.EVENT_FEED_COLUMNS)
+    return events.select(match_part().alias(PART), "match_id", *[p.alias(n) for p, n in zip(prints, PRINTS)], *keep)
+
+
+def unseen_events(arrived: DataFrame, seen: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
+    """Each event of ``arrived`` once, but for those ``seen`` has; both are ``fingerprinted``.
+
+    With an ``order``, the first row of an event under it counts, and an event
+    that comes before the seen one is returned too, marked as ``KNOWN``. Rows
+    are dealt to tasks by part, ready to be written.
+    """
+    known = F.col(KNOWN)
+    both = seen.withColumn(KNOWN, F.lit(True)).unionByName(arrived.withColumn(KNOWN, F.lit(False)), allowMissingColumns=True)
+    rows = Window.partitionBy(PART, *PRINTS, "match_id").orderBy(*order, known.desc())
+    again = F.max(known).over(rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = both.repartition(PART).withColumns({"__first": F.row_number().over(rows) == 1, "__again": again})
+    return ranked.where(F.col("__first") & ~known).withColumn(KNOWN, F.col("__again")).drop("__first", "__again")
+
+
+def _parts(rows: DataFrame) -> set[str]:
+    return {r[0] for r in rows.select(match_part()).distinct().collect()}
+
+
 def distinct_event_stream(stream: DataFrame, absent_as_null: bool) -> DataFrame:
     """Every distinct feed event once; optionally with ``'NA'`` read as null first.
 
@@ -99,7 +130,7 @@ def stream_player_counts(
         F.count_if(F.col("foul_committed_card") == "Red Card").alias("red_cards"),
     )
     table = VersionedTable(spark, table_dir)
-    _run(counts, "update", keyed_upsert(table, ["player_id"]), checkpoint_dir, "player_counts")
+    _run(counts, keyed_upsert(table, ["player_id"]), checkpoint_dir, "player_counts", "update")
     return table.read()
 
 
@@ -115,7 +146,7 @@ def stream_live_scores(
         F.count(F.lit(1)).alias("events"),
     )
     table = VersionedTable(spark, table_dir)
-    _run(tallies, "update", keyed_upsert(table, ["match_id", "team"]), checkpoint_dir, "live_scores")
+    _run(tallies, keyed_upsert(table, ["match_id", "team"]), checkpoint_dir, "live_scores", "update")
     return table.read()
 
 
@@ -152,7 +183,7 @@ def ingest_rate_windows(
         day = F.col("window_start").cast("date").cast("string")
         store.merge(updates, day, lambda rows: rows.groupBy(*keys).agg(F.max("rows").alias("rows")), f"batch-{batch_id}")
 
-    _run(counts, "update", sink, checkpoint_dir, "ingest_rate")
+    _run(counts, sink, checkpoint_dir, "ingest_rate", "update")
     return rows_per_hour(store.read(counts.schema))
 
 
@@ -166,15 +197,34 @@ def stream_events_to_lake(
 ) -> DataFrame:
     """Each distinct event landed once with its earliest load time, in parts by match range.
 
-    The landed table is the memory of what has been seen, so the stream itself
-    keeps no state. A micro-batch rewrites only the parts of its matches and
-    is committed whole; run again after a stop, it leaves the same rows.
+    A micro-batch adds its new events to the parts of its matches. Only where
+    an event comes again with an earlier load time, or a part lies in many
+    folders, is the part written anew. Run again after a stop, a micro-batch
+    leaves the same rows.
     """
     store = PartStore(spark, table_dir)
+    columns = schemas.MATCH_EVENTS.fieldNames()
+    earliest = [F.col("ingested_at").asc_nulls_last()]
 
     def sink(arrived: DataFrame, batch_id: int) -> None:
-        store.merge(keep_earliest_load(arrived), match_part(), keep_earliest_load, f"batch-{batch_id}")
+        pieces = store.pieces(_parts(arrived))
+        landed = fingerprinted(store.read(schemas.MATCH_EVENTS, pieces), ["ingested_at"])
+        new = unseen_events(fingerprinted(arrived, [c for c in columns if c != "match_id"]), landed, earliest)
+        written = store.write_parts(new.drop(*PRINTS), F.col(PART), dealt=True)
+        if not written:
+            return
+        added = spark.read.schema(StructType([*schemas.MATCH_EVENTS.fields]).add(KNOWN, "boolean")).parquet(*written.values())
+        held = Counter(piece.split("/")[0] for piece in pieces)
+        anew = _parts(added.where(KNOWN)) | {part for part in written if held[part] >= MOST_PIECES}
+        changes = {}
+        if anew:
+            replaced = [piece for piece in pieces if piece.split("/")[0] in anew]
+            both = store.read(schemas.MATCH_EVENTS, replaced).unionByName(added.where(match_part().isin(*anew)).drop(KNOWN))
+            written |= store.write_parts(keep_earliest_load(both), match_part())
+            changes = dict.fromkeys(replaced)
+        changes |= {f"{part}/{uuid.uuid4().hex}": folder for part, folder in written.items()}
+        store.commit(f"batch-{batch_id}", changes)
 
     arriving = conform_events(read_event_stream(spark, source_dir, files_per_trigger)).withColumn("source", F.lit("match_events"))
-    _run(arriving, "append", sink, checkpoint_dir, "events_to_lake")
+    _run(arriving, sink, checkpoint_dir, "events_to_lake")
     return store.read(schemas.MATCH_EVENTS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchlake import schemas
 from matchlake.plans.event_analytics import distinct_events
 from matchlake.sources import feeds
+from matchlake.sources.parts import PartStore
 from matchlake.streaming import feeds as streams
 
 
@@ -52,3 +53,30 @@ def test_events_land_once_with_earliest_load_time(spark, small_lake, scratch):
     want = feeds.conform_events(events).groupBy(*schemas.EVENT_FEED_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
     assert got.count() == want.count()
     assert got.columns == schemas.MATCH_EVENTS.fieldNames()
+
+
+def test_an_earlier_copy_that_comes_late_sets_the_load_time(spark, small_lake, scratch):
+    events = feeds.read_match_events(spark, small_lake)
+    src, ckpt, table = f"{scratch}/src", f"{scratch}/ckpt", f"{scratch}/table"
+    _stage(events, src, 2)
+    streams.stream_events_to_lake(spark, src, ckpt, table)
+    # Made up for the test: one match is delivered again with older load times.
+    match = events.agg(F.min("match_id")).first()[0]
+    again = events.where(F.col("match_id") == match).withColumn("ingested_at", F.col("ingested_at") - F.expr("INTERVAL 400 DAYS"))
+    _stage(again, src, 1)
+    got = streams.stream_events_to_lake(spark, src, ckpt, table)
+    want = feeds.conform_events(events.unionByName(again)).groupBy(*schemas.EVENT_FEED_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
+    assert Counter(map(str, got.select(*want.columns).collect())) == Counter(map(str, want.collect()))
+
+
+def test_a_micro_batch_adds_to_what_has_landed_without_rewriting_it(spark, small_lake, scratch):
+    events = feeds.read_match_events(spark, small_lake)
+    src, ckpt, table = f"{scratch}/src", f"{scratch}/ckpt", f"{scratch}/table"
+    _stage(events.where(F.col("minute") < 45), src, 1)
+    streams.stream_events_to_lake(spark, src, ckpt, table)
+    store = PartStore(spark, table)
+    first = store.folders()
+    _stage(events, src, 1)
+    got = streams.stream_events_to_lake(spark, src, ckpt, table)
+    assert first.items() <= store.folders().items()
+    assert got.count() == feeds.conform_events(events).select(*schemas.EVENT_FEED_COLUMNS).distinct().count()
