@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,6 @@ from matchlake import schemas
 from matchlake.functions.keys import row_fingerprint
 from matchlake.plans.incremental import match_part
 from matchlake.sources.feeds import conform_events
-from matchlake.sources.lake import VersionedTable
 from matchlake.sources.parts import PART, PartStore
 
 FILES_PER_TRIGGER = 4
@@ -41,23 +40,6 @@ def read_event_stream(spark: SparkSession, source_dir: str, files_per_trigger: i
     )
 
 
-def keyed_upsert(table: VersionedTable, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink replacing rows of ``keys`` with the micro-batch's updated rows."""
-
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        previous = [v for v, _, _ in table.commits() if v < version]
-        current = table.read(previous[-1]) if previous else None
-        if current is None:
-            merged = updates
-        else:
-            kept = current.join(updates.select(*keys), list(keys), "left_anti")
-            merged = kept.unionByName(updates)
-        table.commit(merged, version, f"batch-{batch_id}")
-
-    return sink
-
-
 def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str, name: str, mode: str = "append") -> None:
     q = (
         rows.writeStream.outputMode(mode)
@@ -103,51 +85,83 @@ def _parts(rows: DataFrame) -> set[str]:
     return {r[0] for r in rows.select(match_part()).distinct().collect()}
 
 
-def distinct_event_stream(stream: DataFrame, absent_as_null: bool) -> DataFrame:
-    """Every distinct feed event once; optionally with ``'NA'`` read as null first.
+def _running_table(
+    stream: DataFrame,
+    tally: Callable[[DataFrame], DataFrame],
+    totals: Mapping[str, Callable[[str], Column]],
+    keep: Sequence[str],
+    store: PartStore,
+    checkpoint_dir: str,
+    name: str,
+) -> DataFrame:
+    """Keep ``tally`` over the distinct events of ``stream`` up to date; returns the table after the stream.
 
-    The state holds a match and a fingerprint of 16 bytes per event, not its 27 columns.
+    ``totals`` says how to add up each column of two tallies; the other columns
+    are their keys. New events are stored with the columns ``keep`` and put in
+    place together with the table that counts them, so a micro-batch that runs
+    again finds nothing new.
     """
-    stream = conform_events(stream) if absent_as_null else stream
-    first, second = row_fingerprint(stream, schemas.EVENT_FEED_COLUMNS)
-    seen = ["match_id", "__print_0", "__print_1"]
-    return stream.withColumns({seen[1]: first, seen[2]: second}).dropDuplicates(seen).drop(*seen[1:])
+    columns = fingerprinted(stream, keep).drop(PART).schema
+    table = tally(store.spark.createDataFrame([], columns)).schema
+    keys = [c for c in table.fieldNames() if c not in totals]
+
+    def sink(arrived: DataFrame, batch_id: int) -> None:
+        seen = store.read(StructType([columns[c] for c in ["match_id", *PRINTS]]), store.pieces(_parts(arrived)))
+        new = unseen_events(fingerprinted(arrived, keep), seen.withColumn(PART, match_part()))
+        written = store.write_parts(new.drop(KNOWN), F.col(PART), dealt=True)
+        if written:
+            tallied = tally(store.spark.read.schema(columns).parquet(*written.values()))
+            both = store.read(table, ["table"]).unionByName(tallied)
+            folder = store.new_folder()
+            both.groupBy(*keys).agg(*[add(c).alias(c) for c, add in totals.items()]).write.parquet(folder)
+            pieces = {f"{part}/{uuid.uuid4().hex}": where for part, where in written.items()}
+            store.commit(f"batch-{batch_id}", {"table": folder, **pieces})
+
+    _run(stream, sink, checkpoint_dir, name)
+    return store.read(table, ["table"])
 
 
 def stream_player_counts(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Running per-player counts of distinct events; returns the table after the stream."""
-    ev = distinct_event_stream(read_event_stream(spark, source_dir, files_per_trigger), absent_as_null=True)
-    ev = ev.where(F.col("player_id").isNotNull())
-    counts = ev.groupBy(F.col("player_id").cast("bigint").alias("player_id")).agg(
-        F.min("player").alias("player"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("type") == "Pass").alias("passes"),
-        F.count_if(F.col("type") == "Shot").alias("shots"),
-        F.count_if(F.col("shot_outcome") == "Goal").alias("goals"),
-        F.count_if(F.col("foul_committed_card").isin("Yellow Card", "Second Yellow")).alias("yellow_cards"),
-        F.count_if(F.col("foul_committed_card") == "Red Card").alias("red_cards"),
-    )
-    table = VersionedTable(spark, table_dir)
-    _run(counts, keyed_upsert(table, ["player_id"]), checkpoint_dir, "player_counts", "update")
-    return table.read()
+    counted = {
+        "events": F.lit(True),
+        "passes": F.col("type") == "Pass",
+        "shots": F.col("type") == "Shot",
+        "goals": F.col("shot_outcome") == "Goal",
+        "yellow_cards": F.col("foul_committed_card").isin("Yellow Card", "Second Yellow"),
+        "red_cards": F.col("foul_committed_card") == "Red Card",
+    }
+
+    def tally(events: DataFrame) -> DataFrame:
+        return events.groupBy(F.col("player_id").cast("bigint").alias("player_id")).agg(
+            F.min("player").alias("player"), *[F.count_if(what).alias(name) for name, what in counted.items()]
+        )
+
+    events = conform_events(read_event_stream(spark, source_dir, files_per_trigger)).where(F.col("player_id").isNotNull())
+    totals = {"player": F.min, **dict.fromkeys(counted, F.sum)}
+    keep = ["player_id", "player", "type", "shot_outcome", "foul_committed_card"]
+    return _running_table(events, tally, totals, keep, PartStore(spark, table_dir), checkpoint_dir, "player_counts")
 
 
 def stream_live_scores(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Running goals per match and acting team; returns the final tallies."""
-    ev = distinct_event_stream(read_event_stream(spark, source_dir, files_per_trigger), absent_as_null=False)
     goal = F.col("shot_outcome") == "Goal"
-    tallies = ev.groupBy("match_id", "team").agg(
-        F.count_if(goal).alias("goals"),
-        F.max(F.when(goal, F.col("minute"))).alias("last_goal_minute"),
-        F.count(F.lit(1)).alias("events"),
-    )
-    table = VersionedTable(spark, table_dir)
-    _run(tallies, keyed_upsert(table, ["match_id", "team"]), checkpoint_dir, "live_scores", "update")
-    return table.read()
+
+    def tally(events: DataFrame) -> DataFrame:
+        return events.groupBy("match_id", "team").agg(
+            F.count_if(goal).alias("goals"),
+            F.max(F.when(goal, F.col("minute"))).alias("last_goal_minute"),
+            F.count(F.lit(1)).alias("events"),
+        )
+
+    events = read_event_stream(spark, source_dir, files_per_trigger)
+    totals = {"goals": F.sum, "last_goal_minute": F.max, "events": F.sum}
+    keep = ["team", "minute", "shot_outcome"]
+    return _running_table(events, tally, totals, keep, PartStore(spark, table_dir), checkpoint_dir, "live_scores")
 
 
 def rows_per_hour(windows: DataFrame) -> DataFrame:

@@ -80,3 +80,10 @@ def test_a_micro_batch_adds_to_what_has_landed_without_rewriting_it(spark, small
     got = streams.stream_events_to_lake(spark, src, ckpt, table)
     assert first.items() <= store.folders().items()
     assert got.count() == feeds.conform_events(events).select(*schemas.EVENT_FEED_COLUMNS).distinct().count()
+
+
+def test_running_counts_keep_no_streaming_state(spark, small_lake, scratch):
+    src, ckpt = f"{scratch}/src", f"{scratch}/ckpt"
+    _stage(feeds.read_match_events(spark, small_lake), src, 2)
+    streams.stream_player_counts(spark, src, ckpt, f"{scratch}/table")
+    assert not os.path.exists(f"{ckpt}/state")
