@@ -40,9 +40,9 @@ def read_event_stream(spark: SparkSession, source_dir: str, files_per_trigger: i
     )
 
 
-def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str, name: str, mode: str = "append") -> None:
+def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str, name: str) -> None:
     q = (
-        rows.writeStream.outputMode(mode)
+        rows.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)
         .trigger(availableNow=True)
@@ -178,27 +178,28 @@ def ingest_rate_windows(
 ) -> DataFrame:
     """Rows, matches and players landed per hour of load time; late rows are never dropped.
 
-    The stream counts rows per hour, match and player, so a state row is a key
-    and a number however much is landed in an hour. Counts only grow, so the
-    largest one seen is the current one, also when a micro-batch runs again.
-    The stored counts are kept by day.
+    Each micro-batch stores its own counts per hour, match and player, and the
+    hours are added up from all of them, so nothing is held in memory between
+    micro-batches. One that runs again replaces its counts, and a stream that
+    starts from a new checkpoint replaces all of them.
     """
-    keys = ["window_start", "window_end", "match_id", "player_id"]
-    hour = F.window("ingested_at", "1 hour")
-    counts = (
-        read_event_stream(spark, source_dir, files_per_trigger)
-        .groupBy(hour.alias("hour"), "match_id", "player_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), *keys[2:], "rows")
-    )
     store = PartStore(spark, table_dir)
+    stream = read_event_stream(spark, source_dir, files_per_trigger)
+    hour = F.window("ingested_at", "1 hour").alias("hour")
+
+    def hourly(events: DataFrame) -> DataFrame:
+        counts = events.groupBy(hour, "match_id", "player_id").agg(F.count(F.lit(1)).alias("rows"))
+        start, end = F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end")
+        return counts.select(start, end, "match_id", "player_id", "rows")
 
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        day = F.col("window_start").cast("date").cast("string")
-        store.merge(updates, day, lambda rows: rows.groupBy(*keys).agg(F.max("rows").alias("rows")), f"batch-{batch_id}")
+    def sink(arrived: DataFrame, batch_id: int) -> None:
+        folder = store.new_folder()
+        hourly(arrived).write.parquet(folder)
+        outdated = {part: None for part in store.folders() if int(part) >= batch_id}
+        store.commit(f"batch-{batch_id}", outdated | {str(batch_id): folder})
 
-    _run(counts, sink, checkpoint_dir, "ingest_rate", "update")
-    return rows_per_hour(store.read(counts.schema))
+    _run(stream, sink, checkpoint_dir, "ingest_rate")
+    return rows_per_hour(store.read(hourly(stream).schema))
 
 
 def keep_earliest_load(rows: DataFrame) -> DataFrame:

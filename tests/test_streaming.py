@@ -87,3 +87,17 @@ def test_running_counts_keep_no_streaming_state(spark, small_lake, scratch):
     _stage(feeds.read_match_events(spark, small_lake), src, 2)
     streams.stream_player_counts(spark, src, ckpt, f"{scratch}/table")
     assert not os.path.exists(f"{ckpt}/state")
+
+
+def test_hourly_counts_keep_no_streaming_state_and_go_on_after_a_stop(spark, small_lake, scratch):
+    events = feeds.read_match_events(spark, small_lake)
+    src, ckpt, table = f"{scratch}/src", f"{scratch}/ckpt", f"{scratch}/table"
+    _stage(events, src, 2)
+    streams.ingest_rate_windows(spark, src, ckpt, table, 1)
+    _stage(events.limit(50), src, 1)
+    got = streams.ingest_rate_windows(spark, src, ckpt, table, 1)
+    assert got.agg(F.sum("rows")).first()[0] == events.count() + 50
+    assert not os.path.exists(f"{ckpt}/state")
+    # A new checkpoint reads the feed from its start and counts anew.
+    again = streams.ingest_rate_windows(spark, src, f"{scratch}/other", table, 4)
+    assert Counter(map(str, again.collect())) == Counter(map(str, got.collect()))
