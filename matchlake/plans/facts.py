@@ -61,15 +61,23 @@ def event_candidates(events: DataFrame, teams: Dimension, carry: Sequence[str] =
     )
 
 
+# Events one task sorts at a time: about 400 MB in memory.
+EVENTS_PER_TASK = 250_000
+
+
 def event_fact(events: DataFrame, teams: Dimension, in_match_order: bool = False) -> DataFrame:
     """One row per event key: of rows sharing it, the smallest on the output columns.
 
     The match is part of the key, so the feed's rows are shuffled once by match
     and keyed after that; a match has a few thousand. With ``in_match_order``
-    every task gets a range of matches, ready to be written by match.
+    every task gets a range of matches, ready to be written by match. Shaped
+    rows take many times the room of shuffled ones, so a large feed is dealt to
+    tasks by its number of events, few enough to be sorted in memory.
     """
     feed = events.where(F.col("player_id").isNotNull()).drop("player", "counter_press", "pass_type", "source", "ingested_at")
-    dealt = feed.repartitionByRange("match_id") if in_match_order else feed.repartition("match_id")
+    tasks = feed.count() // EVENTS_PER_TASK
+    by = [tasks, "match_id"] if tasks > feed.sparkSession.sparkContext.defaultParallelism else ["match_id"]
+    dealt = feed.repartitionByRange(*by) if in_match_order else feed.repartition(*by)
     candidates = event_candidates(dealt, teams, carry=["match_id"])
     return smallest_per_key(candidates, ["carried_match_id", "event_id"]).drop("carried_match_id")
 

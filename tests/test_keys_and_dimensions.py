@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from matchlake.operators.ids import dense_index, name_ordered_ids
 from matchlake.operators.lookup import Dimension, materialize
 from matchlake.plans import dimensions, facts
+from matchlake.plans.model import FeedModel
 
 from .helpers import event_row, events_df, match_row, matches_df
 
@@ -107,3 +108,10 @@ def test_event_fact_is_shuffled_once_by_match(spark):
         plan = fact._jdf.queryExecution().executedPlan().toString()
         shuffles = [line for line in plan.splitlines() if "partitioning(" in line and "Exchange" in line]
         assert len(shuffles) == 1 and f"{kind}(match_id" in shuffles[0]
+
+
+def test_a_large_feed_is_dealt_to_tasks_by_its_number_of_events(spark, small_lake, monkeypatch):
+    model = FeedModel(spark, small_lake)
+    monkeypatch.setattr(facts, "EVENTS_PER_TASK", 200, raising=False)
+    rows = model.events.where("player_id is not null").count()
+    assert model.event_fact().rdd.getNumPartitions() == rows // 200 > 8
