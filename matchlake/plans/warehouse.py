@@ -61,12 +61,13 @@ def write_table(df: DataFrame, database: str, name: str, partition_by: list[str]
 
     The rows are written completely into a new folder first; only then is the
     catalog entry switched to it (the table is external, so dropping the old
-    entry leaves earlier files untouched).
+    entry leaves earlier files untouched). Event keys are hexadecimal text, which
+    zstd stores in half the room and Parquet's usual codec in full.
     """
     spark = df.sparkSession
     target = f"`{database}`.`{name}`"
     folder = work_path(spark, "warehouse", database, name, f"v-{uuid.uuid4().hex}")
-    writer = df.write.mode("errorifexists").format("parquet")
+    writer = df.write.mode("errorifexists").format("parquet").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)

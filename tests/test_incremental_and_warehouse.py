@@ -89,3 +89,12 @@ def test_view_reflects_rebuilt_tables_but_stored_table_does_not(spark, small_lak
     warehouse.write_table(spark.createDataFrame([], schema), db, "match_fact")
     assert warehouse.read_table(spark, db, "match_fact_reporting").count() == 0
     assert warehouse.read_table(spark, db, "event_fact_reporting").count() == stored
+
+
+def test_hexadecimal_keys_are_stored_in_little_more_than_their_bits(spark):
+    db = "matchlake_test_size"
+    warehouse.ensure_database(spark, db)
+    keys = spark.range(0, 50_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("event_id"))
+    assert warehouse.write_table(keys, db, "keys") == 50_000
+    [stored] = warehouse.read_table(spark, db, "keys").select("_metadata.file_size").distinct().collect()
+    assert stored[0] < 20 * 50_000  # a key has 32 digits and 16 bytes of content
