@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,6 +133,18 @@ def _dim(spark: SparkSession, database: str, name: str) -> Dimension:
     return materialize(read_table(spark, database, name))
 
 
+def build_dimensions(model: FeedModel, database: str, names: Sequence[str]) -> dict[str, int]:
+    """Write the named dimensions."""
+    members = {
+        "team_dim": lambda: model.teams,
+        "stadium_dim": lambda: model.stadiums,
+        "referee_dim": lambda: model.referees,
+        "manager_dim": lambda: model.managers,
+        "player_dim": lambda: model.players,
+    }
+    return {name: write_table(members[name]().frame, database, name) for name in names}
+
+
 def build_dimensions_and_event_fact(
     spark: SparkSession,
     root: str,
@@ -142,13 +155,7 @@ def build_dimensions_and_event_fact(
 ) -> dict[str, int]:
     """Write the five dimensions, then the event fact keyed against the written team_dim."""
     model = FeedModel(spark, root)
-    counts = {
-        "team_dim": write_table(model.teams.frame, database, "team_dim"),
-        "stadium_dim": write_table(model.stadiums.frame, database, "stadium_dim"),
-        "referee_dim": write_table(model.referees.frame, database, "referee_dim"),
-        "manager_dim": write_table(model.managers.frame, database, "manager_dim"),
-        "player_dim": write_table(model.players.frame, database, "player_dim"),
-    }
+    counts = build_dimensions(model, database, DIMENSIONS)
     teams = _dim(spark, database, "team_dim")
     ef = facts.event_fact(model.events, teams, in_match_order=True)
     counts["event_fact"] = write_range_partitioned(ef, database, "event_fact", "match_id", start, end, interval)
@@ -232,10 +239,21 @@ def build_reporting_layer(spark: SparkSession, database: str) -> DataFrame:
 
 
 def _ensure_upstream(spark: SparkSession, root: str, database: str, needed: list[str]) -> None:
+    """Write the ``needed`` tables if one is missing, and no table that nobody needs.
+
+    The event fact takes nearly all of the work, so it is not built for the
+    dimensions' sake, nor again when only match tables are missing. Facts hold
+    ids of the dimensions and are written anew along with them.
+    """
     ensure_database(spark, database)
-    if any(not table_exists(spark, database, n) for n in needed):
+    missing = {n for n in needed if not table_exists(spark, database, n)}
+    anew = not missing.isdisjoint([*DIMENSIONS, "event_fact"])
+    if anew and ("event_fact" in needed or table_exists(spark, database, "event_fact")):
         build_dimensions_and_event_fact(spark, root, database)
-    if any(n in ("match_dim", "match_fact") and not table_exists(spark, database, n) for n in needed):
+    elif anew:
+        build_dimensions(FeedModel(spark, root), database, [n for n in DIMENSIONS if n in needed])
+    match_tables = {"match_dim", "match_fact"}.intersection(needed)
+    if match_tables and (anew or match_tables & missing):
         build_match_models(spark, root, database)
 
 

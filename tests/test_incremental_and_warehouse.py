@@ -98,3 +98,16 @@ def test_hexadecimal_keys_are_stored_in_little_more_than_their_bits(spark):
     assert warehouse.write_table(keys, db, "keys") == 50_000
     [stored] = warehouse.read_table(spark, db, "keys").select("_metadata.file_size").distinct().collect()
     assert stored[0] < 20 * 50_000  # a key has 32 digits and 16 bytes of content
+
+
+def test_missing_tables_are_built_without_the_others(spark, small_lake):
+    db = "matchlake_test_upstream"
+    warehouse.match_models(spark, small_lake, db)
+    assert not warehouse.table_exists(spark, db, "event_fact")
+    warehouse.player_fact(spark, small_lake, db)
+    spark.sql(f"DROP TABLE {db}.match_dim")
+    files = set(warehouse.read_table(spark, db, "event_fact").inputFiles())
+    reports = {r["table_name"]: r["rows"] for r in warehouse.reporting_layer(spark, small_lake, db).collect()}
+    assert set(warehouse.read_table(spark, db, "event_fact").inputFiles()) == files
+    assert reports["event_fact_reporting"] == jobs.event_fact_reporting(spark, small_lake).count()
+    assert reports["match_fact_reporting"] == jobs.match_fact_reporting(spark, small_lake).count()
