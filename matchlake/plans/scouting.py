@@ -31,6 +31,8 @@ def playing_profiles(player_fact: DataFrame) -> DataFrame:
     players = one_row_per_player(player_fact)
     total = reduce(add, [F.col(m) for m in MEASURES])
     shares = players.where(total > 0).select("player_id", "player", *[(F.col(m) / total).alias(m) for m in MEASURES])
+    ensure_checkpoint_dir(player_fact.sparkSession)
+    shares = shares.checkpoint()  # read twice; a row per player, made from all events
     spread = shares.agg(
         *[F.avg(m).alias(f"{m}_mean") for m in MEASURES],
         *[F.when(F.max(m) > F.min(m), F.stddev_pop(m)).alias(f"{m}_spread") for m in MEASURES],

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.plans import scouting
@@ -34,6 +35,20 @@ def test_nearest_players_equal_a_full_comparison(spark):
     assert {r["player_id"] for r in got} == {3, 17}
 
 
+def test_nearest_players_read_the_player_counts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(player_id):
+        read.add(1)
+        return player_id
+
+    fact = _fact(spark, [(i, f"p{i}", i, 5) for i in range(1, 21)])
+    found = scouting.similar_players(fact.withColumn("player_id", counted("player_id")), [3], k=2)
+    assert found.count() == 2
+    assert read.value == 20
+
+
 def test_report_ranks_players_of_one_position(spark):
     # Passes per match in attack: 2, 2 and 5; the last player changes position once.
     fact = _fact(spark, [(1, "a", 4), (2, "b", 2), (3, "c", 5), (3, "b2", 5), (4, "d", 9), (5, "none", 1)])
