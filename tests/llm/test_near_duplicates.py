@@ -73,6 +73,18 @@ def test_one_row_of_each_group_stays(spark):
     assert one_of_each_group(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_whole_rows_are_shuffled_once_to_keep_one_of_each_group(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = one_of_each_group(spark.createDataFrame([(1, "a b c", "x"), (2, "a b c", "y")], SCHEMA))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One shuffle of the rows and one of the keys that go.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_columns_may_have_any_names(spark):
     names = ["doc_id", "text", "source", "group", "id", "key", "f_key", "line", "count", "band"]
     docs = spark.createDataFrame([tuple("abcdefghij"), tuple("abcdefghij")], names)
